@@ -23,8 +23,9 @@ def parse_libsvm(
     """
     stripped = F.regexp_replace(F.col(line_col), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
     parts = F.split(stripped, f"{WHITESPACE_CLASS}+", -1)
+    tail = F.slice(F.col("_p"), 2, F.greatest(F.size("_p") - 1, F.lit(0)))
     pairs = F.transform(
-        F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))),
+        tail,
         lambda p: F.struct(
             (F.split(p, ":", 2)[0].cast("int") - 1).alias("i"),
             F.split(p, ":", 2)[1].cast("double").alias("v"),
