@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from sparkworks.operators.graph import connected_components, degrees, endpoint_ids, pagerank
 from sparkworks.operators.ranking import top_k
-from sparkworks.session import read_table
+from sparkworks.session import new_scratch_path, read_table
+from sparkworks.sources.text import read_tuple_text, write_tuple_text
 
 # Name used in sentences for users without a profile name.
 UNKNOWN_NAME = "unknown"
@@ -196,3 +197,13 @@ def top_ranked_profiles(spark: SparkSession, data_dir: str, k: int = 5, tol: flo
         _name(F.col("attrs"), 1).alias("full_name"),
         "rank",
     )
+
+
+def follower_tuple_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write follow pairs as '(src,dst)' lines to a new folder and parse them back."""
+    path = path or new_scratch_path(spark, "follower-tuples")
+    write_tuple_text(followers(spark, data_dir), path, ["src", "dst"])
+    return read_tuple_text(spark, path, [("src", "long"), ("dst", "long")])
+
+
+FOLLOWER_TUPLE_ROUNDTRIP_SQL = "SELECT src, dst FROM followers"

@@ -6,9 +6,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.operators.features import categorical_slots, train_test_split
+from sparkworks.operators.features import categorical_slots, project_pca, train_test_split
 from sparkworks.operators.models import fit_decision_tree, fit_linear_svm, tree_rules
-from sparkworks.session import read_table
+from sparkworks.operators.neighbours import approximate_neighbours, nearest_neighbours
+from sparkworks.session import checkpoint_root, read_table
 from sparkworks.sources.libsvm import parse_libsvm, with_feature_vector
 
 
@@ -82,3 +83,41 @@ def sparse_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split rules of the sparse-line decision tree, one per row in tree order."""
     model, _ = decision_tree_model(spark, data_dir)
     return spark.createDataFrame(list(enumerate(tree_rules(model), start=1)), "rule_no int, rule string")
+
+
+def projected_split(spark: SparkSession, data_dir: str, k: int = 50, seed: int = 1234) -> tuple[DataFrame, DataFrame]:
+    """Keyed 70/30 split, projected on ``k`` components fitted on the training rows.
+
+    Returns ``(train, test)`` as ``id, label, vec`` rows.
+    """
+    checkpoint_root(spark)
+    data = sparse_vectors(spark, data_dir)
+    train, test = train_test_split(data, [0.7, 0.3], seed, key="line_id")
+    model = project_pca(train, k, "features", "pca")
+
+    def points(df: DataFrame) -> DataFrame:
+        # Frozen once: the searches read the projected points several times.
+        projected = model.transform(df).select(F.col("line_id").alias("id"), "label", vector_to_array("pca").alias("vec"))
+        return projected.checkpoint(eager=True)
+
+    return points(train), points(test)
+
+
+def _knn_rows(test: DataFrame, found: DataFrame) -> DataFrame:
+    return test.select(F.col("id").alias("line_id"), "label").join(
+        found.withColumnRenamed("qid", "line_id"), "line_id", "inner"
+    )
+
+
+def sparse_pca_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 1-nearest-neighbour labels in the 50-component projection."""
+    train, test = projected_split(spark, data_dir)
+    found = nearest_neighbours(test, train)
+    return _knn_rows(test, found).select("line_id", "label", "neighbour_id", "distance", "prediction")
+
+
+def sparse_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate neighbour labels from bucketed candidates (exact for rows without one)."""
+    train, test = projected_split(spark, data_dir)
+    found = approximate_neighbours(test, train)
+    return _knn_rows(test, found).select("line_id", "neighbour_id", "distance", "prediction")
