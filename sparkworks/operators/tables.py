@@ -125,11 +125,11 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
 
 
 def arg_max(df: DataFrame, id_col: str, value_col: str) -> DataFrame:
-    """The row with the largest value; ties go to the smallest id.
+    """The row with the largest non-null value; ties go to the smallest id.
 
     One aggregate of ``min(struct(-value, id))``: no sort, no single task.
     """
-    best = df.agg(F.min(F.struct((-F.col(value_col)).alias("v"), F.col(id_col).alias("i"))).alias("b"))
+    best = df.filter(F.col(value_col).isNotNull()).agg(F.min(F.struct((-F.col(value_col)).alias("v"), F.col(id_col).alias("i"))).alias("b"))
     return best.select(F.col("b.i").alias(id_col), (-F.col("b.v")).alias(value_col))
 
 
