@@ -2,6 +2,7 @@
 
 from sparkworks.functions.text import (
     WHITESPACE_CLASS,
+    array_parts,
     explode_tokens,
     format_sentence,
     has_substring,
@@ -21,6 +22,7 @@ from sparkworks.functions.text import (
 
 __all__ = [
     "WHITESPACE_CLASS",
+    "array_parts",
     "explode_tokens",
     "format_sentence",
     "has_substring",

@@ -144,6 +144,22 @@ def is_decimal_text(c: Column | str) -> Column:
     return _col(c).rlike(DECIMAL_PATTERN)
 
 
+def array_parts(array_col: Column | str, position: int | None = None) -> dict[str, Column]:
+    """Head, tail, size and (optionally) the element at a 0-based position.
+
+    Positions past the end give null rather than an error.
+    """
+    a = _col(array_col)
+    parts = {
+        "head": F.get(a, 0),
+        "tail": F.slice(a, 2, F.greatest(F.size(a) - 1, F.lit(0))),
+        "size": F.size(a),
+    }
+    if position is not None:
+        parts["at"] = F.get(a, position)
+    return parts
+
+
 def parse_or_sentinel(c: Column | str, sentinel: float = -1.0, marker: str = ".") -> Column:
     """A missing marker or blank field becomes ``sentinel``; else a double.
 

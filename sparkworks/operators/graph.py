@@ -102,6 +102,42 @@ def degrees(edges: DataFrame) -> DataFrame:
     ).withColumn("degree", F.col("in_degree") + F.col("out_degree"))
 
 
+def max_degree(edges: DataFrame, direction: str = "in") -> DataFrame:
+    """The vertex of highest in, out or total degree (ties: smallest id)."""
+    from sparkworks.operators.tables import arg_max
+
+    col = {"in": "in_degree", "out": "out_degree", "total": "degree"}[direction]
+    return arg_max(degrees(edges), "id", col)
+
+
+def outer_join_vertices(g: Graph, table: DataFrame, defaults: Mapping[str, object]) -> Graph:
+    """Attach ``table`` columns to every vertex; unmatched vertices get ``defaults``.
+
+    Rows of ``table`` whose id is not a vertex are ignored.  ``matched`` tells
+    whether a vertex found a row.
+    """
+    cols = [c for c in table.columns if c != "id"]
+    joined = g.vertices.join(table.withColumn("_hit", F.lit(True)), "id", "left")
+    filled = {
+        c: F.when(F.col("_hit"), F.col(c)).otherwise(F.lit(defaults.get(c)).cast(dict(table.dtypes)[c]))
+        for c in cols
+    }
+    out = joined.withColumns(filled).withColumn("matched", F.coalesce("_hit", F.lit(False))).drop("_hit")
+    return Graph(out, g.edges)
+
+
+def relationship_facts(g: Graph, template: str, src_attr: str, edge_attr: str, dst_attr: str) -> DataFrame:
+    """One sentence per edge from its source, edge and destination attributes."""
+    from sparkworks.functions.text import format_sentence
+
+    t = triplets(g, {src_attr: src_attr, dst_attr: dst_attr})
+    return t.select(
+        "src",
+        "dst",
+        format_sentence(template, f"src_{src_attr}", edge_attr, f"dst_{dst_attr}").alias("sentence"),
+    )
+
+
 def triplets(g: Graph, attrs: Mapping[str, str]) -> DataFrame:
     """Each edge with attributes of both endpoints.
 

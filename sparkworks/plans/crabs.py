@@ -110,3 +110,11 @@ def crab_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     items += list(zip(MEASUREMENTS, model.coefficients.toArray()))
     items += [("r2", metrics["r2"]), ("rmse", metrics["rmse"]), ("iterations", model.summary.totalIterations)]
     return _term_rows(spark, items)
+
+
+def crab_elastic_net_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objective value of the penalised age model after each iteration."""
+    from sparkworks.operators.metrics import training_history
+
+    model, _ = elastic_net_model(spark, data_dir)
+    return training_history(spark, model)

@@ -153,6 +153,12 @@ WHERE n = 17
 )
 
 
+def flight_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines the ingest refuses, with their file position and the reason."""
+    _, quarantine = ingest_flight_lines(flight_lines(spark, data_dir))
+    return quarantine
+
+
 def flight_lines_to_maps(
     spark: SparkSession, data_dir: str, excluded: str = DEFAULT_EXCLUDED_CARRIER
 ) -> DataFrame:

@@ -17,7 +17,10 @@ from sparkworks.operators.graph import (
     connected_components,
     degrees,
     mask_graph,
+    max_degree,
+    outer_join_vertices,
     pagerank,
+    relationship_facts,
     subgraph,
     triplets,
 )
@@ -171,3 +174,18 @@ def test_subgraph_and_mask_keep_edges_between_kept_vertices(spark):
     assert rows_of(sub.edges) == [(1, 3), (3, 4), (4, 4)]
     masked = mask_graph(g, sub)
     assert rows_of(masked.vertices) == [(1, 1), (3, 1), (4, 1)]
+
+
+def test_outer_join_vertices_and_relationship_facts(spark):
+    vertices = spark.createDataFrame([(3, "rxin"), (7, "jgonzal"), (5, "franklin"), (2, "istoica")], "id long, name string")
+    roles = spark.createDataFrame([(3, "student"), (7, "postdoc"), (99, "ghost")], "id long, role string")
+    edges = spark.createDataFrame([(3, 7, "collab"), (5, 3, "advisor"), (2, 5, "colleague")], "src long, dst long, rel string")
+    g = outer_join_vertices(Graph(vertices, edges), roles, {"role": "none"})
+    assert rows_of(g.vertices) == sorted(
+        [(3, "rxin", "student", True), (7, "jgonzal", "postdoc", True), (5, "franklin", "none", False), (2, "istoica", "none", False)],
+        key=repr,
+    )
+    facts = rows_of(relationship_facts(g, "%s is the %s of %s", "name", "rel", "name"))
+    assert (5, 3, "franklin is the advisor of rxin") in facts and len(facts) == 3
+    top = max_degree(edges, "total").collect()[0]
+    assert (top["id"], top["degree"]) == (3, 2)

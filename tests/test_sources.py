@@ -7,7 +7,14 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from sparkworks.sources.delimited import header_keyed_maps, parse_whitespace_table, read_csv, write_csv
+from sparkworks.sources.delimited import (
+    header_keyed_maps,
+    parse_whitespace_table,
+    read_csv,
+    read_dense_vectors,
+    read_padded_csv,
+    write_csv,
+)
 from sparkworks.sources.json_lines import parse_json_objects
 from sparkworks.sources.libsvm import parse_libsvm
 from sparkworks.sources.records import FLIGHT_FIELDS, parse_records_default, validate_records
@@ -153,3 +160,18 @@ def test_whitespace_table(spark):
     df = spark.createDataFrame([(x,) for x in lines], "value string")
     out = rows_of(parse_whitespace_table(df, ["x", "y", "z"]))
     assert out == sorted([(-1.0, -1.0, -1.0), (1.0, 2.0, -1.0), (3.0, 4.0, 5.0), (6.0, 7.0, -1.0)], key=repr)
+
+
+def test_padded_csv_and_dense_vectors_from_files(spark, scratch):
+    csv_dir = os.path.join(scratch, "padded")
+    os.makedirs(csv_dir)
+    with open(os.path.join(csv_dir, "part-0.csv"), "w") as fh:
+        fh.write("user, position ,age\n me , boss, 40\nyou,\tclerk ,31\nuser,position,age\n\n")
+    maps = sorted((r["fields"] for r in read_padded_csv(spark, csv_dir).collect()), key=lambda m: m["user"])
+    assert maps == [{"user": "me", "position": "boss", "age": "40"}, {"user": "you", "position": "clerk", "age": "31"}]
+    vec_dir = os.path.join(scratch, "vectors")
+    os.makedirs(vec_dir)
+    with open(os.path.join(vec_dir, "v.txt"), "w") as fh:
+        fh.write("0.0 0.0 0.0\n0.1 0.1 0.1\n\n9.0 9.0 9.0\n")
+    vecs = [list(r["features"]) for r in read_dense_vectors(spark, vec_dir).collect()]
+    assert sorted(vecs) == [[0.0, 0.0, 0.0], [0.1, 0.1, 0.1], [9.0, 9.0, 9.0]]
