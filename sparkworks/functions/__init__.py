@@ -9,7 +9,9 @@ from sparkworks.functions.text import (
     has_token,
     is_decimal_text,
     is_integer_text,
+    keyed_map,
     lower_text,
+    next_repeat,
     pair_with_one,
     parse_or_sentinel,
     shift_scale,
@@ -29,7 +31,9 @@ __all__ = [
     "has_token",
     "is_decimal_text",
     "is_integer_text",
+    "keyed_map",
     "lower_text",
+    "next_repeat",
     "pair_with_one",
     "parse_or_sentinel",
     "shift_scale",

@@ -46,20 +46,17 @@ def split_text(c: Column | str, pattern: str) -> Column:
     """Split on a regular expression and drop trailing empty pieces.
 
     ``""`` gives ``[""]``; a text made only of separators gives ``[]``;
-    leading and inner empty pieces are kept.
+    leading and inner empty pieces are kept.  Trailing separators are cut
+    first, so one plain split does the rest (no per-element lambdas).
     """
     s = _col(c)
-    parts = F.split(s, pattern, -1)
-    # 1-based position, in the reversed array, of the last non-empty piece.
-    last_from_end = F.array_position(
-        F.transform(F.reverse(parts), lambda x: x != F.lit("")), True
+    trimmed = F.regexp_replace(s, f"(?:{pattern})+\\z", "")
+    return (
+        F.when(s.isNull(), F.lit(None).cast("array<string>"))
+        .when(s == F.lit(""), F.array(F.lit("")))
+        .when(trimmed == F.lit(""), F.array().cast("array<string>"))
+        .otherwise(F.split(trimmed, pattern, -1))
     )
-    kept = F.when(
-        last_from_end == 0, F.array().cast("array<string>")
-    ).otherwise(F.slice(parts, 1, F.size(parts) - last_from_end + 1))
-    return F.when(s.isNull(), F.lit(None).cast("array<string>")).when(
-        s == F.lit(""), F.array(F.lit(""))
-    ).otherwise(kept)
 
 
 def explode_tokens(
@@ -79,11 +76,13 @@ def explode_tokens(
     return df.select(*keep, F.explode(split_text(c, pattern)).alias(token_col))
 
 
+# The characters up to and including U+0020, as one string for btrim.
+_CONTROL_OR_SPACE_CHARS = "".join(chr(i) for i in range(0x21))
+
+
 def strip_control(c: Column | str) -> Column:
     """Remove characters up to U+0020 from both ends (the JVM's trim)."""
-    return F.regexp_replace(
-        _col(c), f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", ""
-    )
+    return F.btrim(_col(c), F.lit(_CONTROL_OR_SPACE_CHARS))
 
 
 def trim_fields(array_col: Column | str) -> Column:
@@ -134,6 +133,43 @@ def zip_to_map(keys: Column | str, values: Column | str) -> Column:
     return F.map_from_entries(kept)
 
 
+def next_repeat(names: Column | str) -> Column:
+    """For each position, the position of the same name's next occurrence.
+
+    Positions are 0-based; a name that does not occur again gets the array's
+    size.  Computed once per header, it lets ``keyed_map`` pick the last
+    occurrence of each name in a single pass over a record.
+    """
+    a = _col(names)
+    return F.transform(
+        a,
+        lambda x, j: F.when(
+            F.array_position(F.slice(a, j + 2, F.greatest(F.size(a) - j - 1, F.lit(0))), x) > 0,
+            j + F.array_position(F.slice(a, j + 2, F.greatest(F.size(a) - j - 1, F.lit(0))), x),
+        ).otherwise(F.size(a)),
+    )
+
+
+def keyed_map(names: Column | str, values: Column | str, repeats: Column | str) -> Column:
+    """Names paired with values by position, cut to the shorter side; the later of a repeated name wins.
+
+    ``repeats`` is ``next_repeat(names)``.  A position survives when its
+    name does not occur again before the cut.
+    """
+    k, v, r = _col(names), _col(values), _col(repeats)
+    n = F.least(F.size(k), F.size(v))
+    kept = F.filter(
+        F.sequence(F.lit(0), n - 1),
+        lambda j: (n > 0) & (F.get(r, j) >= n) & F.get(k, j).isNotNull(),
+    )
+    general = F.map_from_arrays(F.transform(kept, lambda j: F.get(k, j)), F.transform(kept, lambda j: F.get(v, j)))
+    # Names without repeats or nulls (the usual header) need no per-position work.
+    plain = F.coalesce(F.array_min(r), F.size(k)) >= F.size(k)
+    simple = F.map_from_arrays(F.slice(k, 1, n), F.slice(v, 1, n))
+    no_null = F.size(F.array_compact(k)) == F.size(k)
+    return F.when(plain & no_null, simple).otherwise(general)
+
+
 def is_integer_text(c: Column | str) -> Column:
     """Whether the text is an optional sign followed by digits only."""
     return _col(c).rlike(INTEGER_PATTERN)

@@ -125,8 +125,17 @@ def sparse_entries(vector_col: str, index_col: str = "bucket", value_col: str =
 
 
 def project_pca(df: DataFrame, k: int, col: str = "features", out_col: str = "pca"):
-    """Fit Spark's PCA (components of the covariance; rows are not centred)."""
-    return PCA(k=k, inputCol=col, outputCol=out_col).fit(df)
+    """Fit Spark's PCA (components of the covariance; rows are not centred).
+
+    The input is persisted during the fit, which reads it more than once.
+    """
+    from pyspark.storagelevel import StorageLevel
+
+    kept = df.select(col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return PCA(k=k, inputCol=col, outputCol=out_col).fit(kept)
+    finally:
+        kept.unpersist()
 
 
 def keyed_share(key: Column | str, seed: int) -> Column:

@@ -96,9 +96,12 @@ FOLLOWER_DEGREES_SQL = _FOLLOWER_DEGREES_SQL + "SELECT id, in_degree, out_degree
 def most_followed_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` users with most followers (ties: smallest id), with usernames."""
     best = top_k(follower_degrees(spark, data_dir), [F.col("in_degree").desc(), F.col("id").asc()], k, "rank")
-    names = read_table(spark, data_dir, "profiles")
-    # At most k rows: safe to broadcast into the profile lookup.
-    named = attach_profiles(F.broadcast(best.select("id")), names)
+    # At most k rows: safe to broadcast, and only their profile rows are read on.
+    ids = F.broadcast(best.select("id"))
+    profiles = read_table(spark, data_dir, "profiles").join(
+        ids.withColumnRenamed("id", "user_id"), "user_id", "left_semi"
+    )
+    named = attach_profiles(ids, profiles)
     return best.join(F.broadcast(named), "id", "left").select(
         F.col("rank").cast("int"), "id", _name(F.col("attrs"), 0).alias("username"), "in_degree"
     )

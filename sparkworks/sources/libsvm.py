@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from sparkworks.functions.text import WHITESPACE_CLASS
 
@@ -53,21 +54,55 @@ def parse_libsvm(
 
 
 def dense_features(size: Column | str, indices: Column | str, values: Column | str) -> Column:
-    """A dense ``array<double>`` of width ``size`` from sparse parts (absent = 0)."""
-    size = F.col(size) if isinstance(size, str) else size
-    lookup = F.map_from_arrays(
-        F.col(indices) if isinstance(indices, str) else indices,
-        F.col(values) if isinstance(values, str) else values,
+    """A dense ``array<double>`` of width ``size`` from ascending sparse parts.
+
+    Each entry contributes the run of zeros before it and its value; a final
+    run of zeros fills the width.  Linear in the width, no lookups.
+    """
+
+    def c(x):
+        return F.col(x) if isinstance(x, str) else x
+
+    idx, vals = c(indices), c(values)
+    # The index before each entry (-1 before the first), same length as idx.
+    prev = F.slice(F.concat(F.array(F.lit(-1)), idx), 1, F.size(idx))
+    pieces = F.transform(
+        F.arrays_zip(idx.alias("i"), prev.alias("p"), vals.alias("v")),
+        lambda e: F.concat(F.array_repeat(F.lit(0.0), e["i"] - e["p"] - 1), F.array(e["v"].cast("double"))),
     )
-    return F.transform(
-        F.sequence(F.lit(0), size - 1),
-        lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0)),
+    last = F.coalesce(F.array_max(idx), F.lit(-1))
+    return F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), c(size) - last - 1))
+
+
+_VECTOR_FIELD = StructType([StructField("v", VectorUDT())])
+
+
+def sparse_vector(size: Column | str, indices: Column | str, values: Column | str) -> Column:
+    """An ML sparse vector from its parts, built inside the JVM in O(entries).
+
+    Spark SQL has no vector constructor, but its JSON reader accepts the
+    vector type through the type's storage form (type 0 = sparse), so the
+    parts go through ``to_json`` and ``from_json`` without a Python UDF.
+    Indices must be ascending and unique.
+    """
+
+    def c(x):
+        return F.col(x) if isinstance(x, str) else x
+
+    parts = F.struct(
+        F.struct(
+            F.lit(0).alias("type"),
+            c(size).cast("int").alias("size"),
+            c(indices).cast("array<int>").alias("indices"),
+            c(values).cast("array<double>").alias("values"),
+        ).alias("v")
     )
+    return F.from_json(F.to_json(parts), _VECTOR_FIELD)["v"]
 
 
 def with_feature_vector(df: DataFrame, out_col: str = "features") -> DataFrame:
-    """Add an ML vector column built from ``size``, ``indices`` and ``values``."""
-    return df.withColumn(out_col, array_to_vector(dense_features("size", "indices", "values")))
+    """Add an ML sparse vector column built from ``size``, ``indices`` and ``values``."""
+    return df.withColumn(out_col, sparse_vector("size", "indices", "values"))
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:

@@ -105,6 +105,27 @@ def _parse_strict(raw: Column, kind: str) -> Column:
     return raw
 
 
+# Field shapes for the whole-line pattern of a strict record: any text
+# without the separator, or an optional integer or decimal.
+_FIELD_SHAPE = {
+    "string": "[^{sep}]*",
+    "int": "([+-]?[0-9]+)?",
+    "long": "([+-]?[0-9]+)?",
+    "double": "([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)?",
+}
+
+
+def strict_line_pattern(fields: Sequence[tuple[str, str]], sep: str = ",") -> str:
+    """A regular expression matching exactly the well-formed lines.
+
+    One pattern per line keeps validation to a single scan of the text; the
+    per-field checks are only needed to explain a rejected line.
+    """
+    quoted = "\\Q" + sep + "\\E"
+    shapes = [_FIELD_SHAPE[t].format(sep=quoted) for _, t in fields]
+    return "^" + quoted.join(shapes) + "\\z"
+
+
 def validate_records(
     lines: DataFrame,
     fields: Sequence[tuple[str, str]] = FLIGHT_FIELDS,
@@ -118,9 +139,9 @@ def validate_records(
 
     One trailing carriage return is removed.  Blank lines and header lines
     (equal, ignoring case, to line 0 of some file, or to a row of
-    ``headers[header]`` when given) are skipped.  A remaining line is valid
+    ``headers[_header]`` when given) are skipped.  A remaining line is valid
     when it has exactly ``len(fields)`` fields and every numeric field is
-    empty or well formed; empty fields become null.  Returns
+    empty or well formed (and in range); empty fields become null.  Returns
     ``(valid, quarantine)``; the quarantine holds ``keep``, the line and a
     ``reason``.
     """
@@ -134,28 +155,33 @@ def validate_records(
         F.regexp_replace("_text", f"{WHITESPACE_CLASS}+", "") != F.lit("")
     ).withColumn("_header", F.lower("_text"))
     body = size_checked_join(body, headers, "_header", "left_anti")
+    shaped = body.select(
+        *keep, "_line", F.col("_text").rlike(strict_line_pattern(fields, sep)).alias("_shape"),
+        F.split(F.col("_text"), sep, -1).alias("_parts"),
+    )
 
-    parts = F.split(F.col("_text"), sep, -1)
     n = len(fields)
-    cols = []
-    problems = [F.when(F.col("_n") != n, F.concat(F.lit("field_count:"), F.col("_n").cast("string")))]
+    typed_cols = []
+    in_range = F.lit(True)
     for i, (name, t) in enumerate(fields):
         raw = F.get(F.col("_parts"), i)
-        value = F.when(raw == F.lit(""), F.lit(None).cast(t if t != "string" else "string"))
-        value = value.otherwise(_parse_strict(raw, t))
-        cols.append(value.alias(name))
+        value = F.when(raw != F.lit(""), raw if t == "string" else raw.try_cast(t))
+        typed_cols.append(value.alias(name))
+        if t in ("int", "long"):
+            # The shape allows any digit count; the cast rejects values out of range.
+            in_range = in_range & ((raw == F.lit("")) | raw.try_cast(t).isNotNull())
+    typed = shaped.select(*keep, "_line", "_parts", (F.col("_shape") & in_range).alias("_ok"), *typed_cols)
+    valid = typed.filter("_ok").select(*keep, *[name for name, _ in fields])
+
+    rejected = typed.filter(~F.col("_ok")).withColumn("_n", F.size("_parts"))
+    problems = [F.when(F.col("_n") != n, F.concat(F.lit("field_count:"), F.col("_n").cast("string")))]
+    for i, (name, t) in enumerate(fields):
         if t in _NUMERIC:
+            raw = F.get(F.col("_parts"), i)
             problems.append(
-                F.when(
-                    (F.col("_n") == n) & (raw != F.lit("")) & _parse_strict(raw, t).isNull(),
-                    F.lit(f"bad_number:{name}"),
-                )
+                F.when((raw != F.lit("")) & _parse_strict(raw, t).isNull(), F.lit(f"bad_number:{name}"))
             )
-    parsed = body.select(*keep, "_line", parts.alias("_parts")).select(
-        *keep, "_line", "_parts", F.size("_parts").alias("_n")
-    ).select(*keep, "_line", *cols, F.coalesce(*problems).alias("reason"))
-    valid = parsed.filter(F.col("reason").isNull()).select(*keep, *[name for name, _ in fields])
-    quarantine = parsed.filter(F.col("reason").isNotNull()).select(
-        *keep, F.col("_line").alias(line_col), "reason"
+    quarantine = rejected.select(
+        *keep, F.col("_line").alias(line_col), F.coalesce(*problems, F.lit("malformed")).alias("reason")
     )
     return valid, quarantine

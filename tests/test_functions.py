@@ -94,3 +94,20 @@ def test_split_then_lower_matches_tokenizer(spark):
     rows = ours.join(theirs, "i").collect()
     assert all(r["a"] == r["b"] for r in rows)
     assert F is not None
+
+
+def test_keyed_map_matches_zip_to_map(spark):
+    from sparkworks.functions.text import keyed_map, next_repeat
+
+    rows = [
+        (["a", "b", "a"], ["1", "2", "3"]),
+        (["a", "b", "a"], ["1", "2"]),
+        (["a", "b", "c"], ["1"]),
+        (["k"], ["1", "2"]),
+        ([], []),
+        (["x", "x", "x"], ["1", "2", "3"]),
+    ]
+    df = spark.createDataFrame(rows, "k array<string>, v array<string>")
+    out = df.select(zip_to_map("k", "v").alias("z"), keyed_map("k", "v", next_repeat("k")).alias("m")).collect()
+    assert [r["m"] for r in out] == [r["z"] for r in out]
+    assert out[1]["m"] == {"a": "1", "b": "2"} and out[5]["m"] == {"x": "3"}

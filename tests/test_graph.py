@@ -177,15 +177,35 @@ def test_subgraph_and_mask_keep_edges_between_kept_vertices(spark):
 
 
 def test_outer_join_vertices_and_relationship_facts(spark):
-    vertices = spark.createDataFrame([(3, "rxin"), (7, "jgonzal"), (5, "franklin"), (2, "istoica")], "id long, name string")
+    # Made-up users for the test.
+    vertices = spark.createDataFrame([(3, "ana"), (7, "bo"), (5, "cy"), (2, "di")], "id long, name string")
     roles = spark.createDataFrame([(3, "student"), (7, "postdoc"), (99, "ghost")], "id long, role string")
     edges = spark.createDataFrame([(3, 7, "collab"), (5, 3, "advisor"), (2, 5, "colleague")], "src long, dst long, rel string")
     g = outer_join_vertices(Graph(vertices, edges), roles, {"role": "none"})
     assert rows_of(g.vertices) == sorted(
-        [(3, "rxin", "student", True), (7, "jgonzal", "postdoc", True), (5, "franklin", "none", False), (2, "istoica", "none", False)],
+        [(3, "ana", "student", True), (7, "bo", "postdoc", True), (5, "cy", "none", False), (2, "di", "none", False)],
         key=repr,
     )
     facts = rows_of(relationship_facts(g, "%s is the %s of %s", "name", "rel", "name"))
-    assert (5, 3, "franklin is the advisor of rxin") in facts and len(facts) == 3
+    assert (5, 3, "cy is the advisor of ana") in facts and len(facts) == 3
     top = max_degree(edges, "total").collect()[0]
     assert (top["id"], top["degree"]) == (3, 2)
+
+
+def test_follower_pagerank_on_the_table_matches_exact_ranks(spark, sf001):
+    import os
+
+    import pandas as pd
+
+    from sparkworks.plans.followers import follower_pagerank, top_ranked_profiles
+
+    edges = [tuple(x) for x in pd.read_parquet(os.path.join(sf001, "followers.parquet"))[["src", "dst"]].to_numpy()]
+    vertices = {v for e in edges for v in e}
+    exact = exact_pagerank(edges, vertices)
+    got = {r["id"]: r["rank"] for r in follower_pagerank(spark, sf001).collect()}
+    assert got.keys() == exact.keys()
+    for v, x in exact.items():
+        assert abs(got[v] - x) <= max(0.01 * x, 0.005), (v, got[v], x)
+    top = top_ranked_profiles(spark, sf001).collect()
+    assert [r["position"] for r in top] == [1, 2, 3, 4, 5]
+    assert all(a["rank"] >= b["rank"] for a, b in zip(top, top[1:]))

@@ -175,3 +175,19 @@ def test_padded_csv_and_dense_vectors_from_files(spark, scratch):
         fh.write("0.0 0.0 0.0\n0.1 0.1 0.1\n\n9.0 9.0 9.0\n")
     vecs = [list(r["features"]) for r in read_dense_vectors(spark, vec_dir).collect()]
     assert sorted(vecs) == [[0.0, 0.0, 0.0], [0.1, 0.1, 0.1], [9.0, 9.0, 9.0]]
+
+
+def test_sparse_and_dense_vectors_agree(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from sparkworks.sources.libsvm import dense_features, sparse_vector
+
+    rows = [(5, [0, 3], [1.5, 2.0]), (5, [], []), (5, [4], [7.0])]
+    df = spark.createDataFrame(rows, "size int, indices array<int>, values array<double>")
+    out = df.select(
+        vector_to_array(sparse_vector("size", "indices", "values")).alias("s"),
+        dense_features("size", "indices", "values").alias("d"),
+    ).collect()
+    want = [[1.5, 0.0, 0.0, 2.0, 0.0], [0.0] * 5, [0.0, 0.0, 0.0, 0.0, 7.0]]
+    assert [r["s"] for r in out] == want
+    assert [r["d"] for r in out] == want
