@@ -101,6 +101,39 @@ def batch_top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     ).select("batch_start", F.col("rank").cast("int"), "word", "n")
 
 
+def start_interval_word_count(
+    lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    interval: str = "5 seconds",
+    line_col: str = "line",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Word counts of each micro-batch, fired every ``interval`` of processing time.
+
+    Single-space tokens, case kept, empty tokens ignored; counts restart in
+    every micro-batch and an empty batch writes nothing.  Works on any line
+    stream, including a socket (``line_col="value"``).
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        words = batch.select(F.explode(split_text(line_col, " ")).alias("word")).filter(F.col("word") != "")
+        counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        counts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    return _start(lines, handle, checkpoint, "append", trigger or {"processingTime": interval})
+
+
+def read_interval_word_count(spark: SparkSession, sink: str) -> DataFrame:
+    """``batch_id, word, n`` for every micro-batch written so far."""
+    return spark.read.parquet(sink).select("batch_id", "word", F.col("n").cast("long"))
+
+
+def interval_preview(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` words of each micro-batch, most frequent first (ties: word)."""
+    return top_k_per_group(counts, ["batch_id"], [F.col("n").desc(), F.col("word").asc()], n, "rank")
+
+
 def _words(lines: DataFrame, *keep: str) -> DataFrame:
     """Lower-cased runs of non-white-space characters."""
     return lines.select(*keep, F.explode(F.split(F.lower("line"), f"{WHITESPACE_CLASS}+", -1)).alias("word")).filter(

@@ -104,3 +104,17 @@ def test_flight_ingest_restart_has_no_duplicates(spark, scratch):
     got = read_ingested(spark, table)
     assert sorted(r["line_id"] for r in got.collect()) == [2, 5]
     assert sorted(r["line_id"] for r in spark.read.parquet(bad).collect()) == [3]
+
+
+def test_interval_counts_restart_every_micro_batch(spark, scratch):
+    from sparkworks.streaming.feed import interval_preview, read_interval_word_count, start_interval_word_count
+
+    landing, sink, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    glob = os.path.join(landing, "*", "*.parquet")
+    land(spark, [(1, T0, T0, "x y x"), (2, T0, T0, "")], FEED, landing, "c1")
+    land(spark, [(3, T0, T0, "x  z")], FEED, landing, "c2")
+    run(start_interval_word_count(read_line_stream(spark, glob), sink, ckpt, trigger={"availableNow": True}))
+    got = rows_of(read_interval_word_count(spark, sink))
+    assert got == sorted([(0, "x", 2), (0, "y", 1), (1, "x", 1), (1, "z", 1)], key=repr)
+    top = rows_of(interval_preview(read_interval_word_count(spark, sink), 1).select("batch_id", "word", "n"))
+    assert top == sorted([(0, "x", 2), (1, "x", 1)], key=repr)
