@@ -11,12 +11,16 @@ from sparkworks.session import new_scratch_path, read_table
 
 
 def labelled_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(labelled, unlabelled) documents; the label is the smallest quality per doc."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    """(labelled, unlabelled) documents; the label is the smallest quality per doc.
+
+    Documents whose labels rows carry no quality are neither trained on nor
+    scored.  A missing text counts as an empty text.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
         F.min("quality").cast("double").alias("label")
     )
-    labelled = docs.join(labels, "doc_id", "inner")
+    labelled = docs.join(labels.filter(F.col("label").isNotNull()), "doc_id", "inner")
     unlabelled = docs.join(labels, "doc_id", "left_anti")
     return labelled, unlabelled
 

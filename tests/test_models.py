@@ -180,7 +180,7 @@ def test_text_classifier_reload_and_quality(spark, sf001, scratch):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference 32-bit MurmurHash3 (x86), returned as a signed integer."""
+    """Plain 32-bit MurmurHash3 (x86 variant), returned as a signed integer."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
     h = seed & 0xFFFFFFFF
     n = len(data) // 4 * 4

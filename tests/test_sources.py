@@ -71,6 +71,7 @@ def test_json_objects_and_quarantine(spark):
         (7, "   "),
         (8, "[1, 2]"),
         (9, '{"name": "Fé", "age": 2.5}'),
+        (10, '{"name": "Gus"} trailing'),
     ]
     df = spark.createDataFrame(lines, "line_id long, value string")
     people, bad = parse_json_objects(df, "name string, age long, job string")
@@ -81,7 +82,7 @@ def test_json_objects_and_quarantine(spark):
         (4, "Di", None, None),
         (9, "Fé", None, None),
     ]
-    assert sorted(r["line_id"] for r in bad.collect()) == [5, 6, 7, 8]
+    assert sorted(r["line_id"] for r in bad.collect()) == [5, 6, 7, 8, 10]
 
 
 def test_libsvm_parse(spark):
