@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from sparkworks.sources.records import FLIGHT_FIELDS, validate_records
 
@@ -32,9 +33,14 @@ def start_flight_ingest(
     """Validate each micro-batch and append it to the flights table and the quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid, bad = validate_records(batch, FLIGHT_FIELDS, "line", "line_no", ["line_id", "file", "line_no"])
-        valid.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        # Read the batch's files once for the header lookup and both outputs.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid, bad = validate_records(batch, FLIGHT_FIELDS, "line", "line_no", ["line_id", "file", "line_no"])
+            valid.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+            bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     return writer.foreachBatch(handle).start()
