@@ -246,37 +246,58 @@ def pagerank(
     ``delta / out_degree`` along each out-edge (parallel edges and loops
     count); a receiver's new delta is ``(1 - reset) * messages`` and is added
     to its rank.  It stops when nothing is sent.  Ranks are then scaled to sum
-    to the number of vertices.  Edges are partitioned by source once and
-    reused every round; only the active deltas move.
+    to the number of vertices.  Edges are partitioned by (source, salt) once
+    and reused every round; only the active deltas move, each repeated once
+    per salt of its vertex.
     """
     _ensure_checkpoint_dir(edges)
     spark = edges.sparkSession
     ids = endpoint_ids(edges)
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id")).distinct()
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
+    # A source whose out-edges exceed a partition's fair share is split over
+    # several salts (by destination), so no task holds a hot source whole.
+    total = edges.count()
+    share = max(1, -(-total // n_parts))
+    salts = out_deg.select(
+        "src", "_out", F.least(F.lit(n_parts), F.ceil(F.col("_out") / F.lit(share))).cast("int").alias("_salts")
+    )
     weighted = (
         edges.select("src", "dst")
-        .join(out_deg, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("w"))
-        .repartition(n_parts, "src")
+        .join(salts, "src")
+        .select(
+            "src",
+            F.pmod(F.xxhash64("dst"), F.col("_salts")).cast("int").alias("_salt"),
+            "dst",
+            (F.lit(1.0) / F.col("_out")).alias("w"),
+        )
+        .repartition(n_parts, "src", "_salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    state = _freeze(ids.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")))
+    start = ids.join(salts.select(F.col("src").alias("id"), "_salts"), "id", "left").select(
+        "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"), F.coalesce("_salts", F.lit(1)).alias("_salts")
+    )
+    state = _freeze(start)
     try:
         for _ in range(max_rounds):
-            active = state.filter(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
+            active = state.filter(F.col("delta") > tol)
             if active.isEmpty():
                 break
+            senders = active.select(
+                F.col("id").alias("src"), "delta", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+            )
             msgs = (
-                weighted.join(active, "src")
+                weighted.join(senders, ["src", "_salt"])
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.sum(F.col("delta") * F.col("w")).alias("_msg"))
             )
             step = F.coalesce(F.col("_msg"), F.lit(0.0)) * F.lit(1.0 - reset)
             state = _freeze(
-                state.join(msgs, "id", "left").select("id", (F.col("rank") + step).alias("rank"), step.alias("delta"))
+                state.join(msgs, "id", "left").select(
+                    "id", (F.col("rank") + step).alias("rank"), step.alias("delta"), "_salts"
+                )
             )
         else:
             raise NotConverged(f"PageRank did not converge in {max_rounds} rounds")

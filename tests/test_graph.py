@@ -209,3 +209,14 @@ def test_follower_pagerank_on_the_table_matches_exact_ranks(spark, sf001):
     top = top_ranked_profiles(spark, sf001).collect()
     assert [r["position"] for r in top] == [1, 2, 3, 4, 5]
     assert all(a["rank"] >= b["rank"] for a, b in zip(top, top[1:]))
+
+
+def test_pagerank_with_a_hot_source_matches_exact_ranks(spark):
+    # One source holds a third of all edges, so it is split over several salts.
+    edges = [(0, d) for d in range(1, 301)] + random_edges(11, 300, 600)
+    vertices = {v for e in edges for v in e}
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r["id"]: r["rank"] for r in pagerank(df, tol=0.001).collect()}
+    exact = exact_pagerank(edges, vertices)
+    for v, x in exact.items():
+        assert abs(got[v] - x) <= max(0.01 * x, 0.005), (v, got[v], x)
