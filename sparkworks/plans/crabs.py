@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparkworks.operators.features import keyed_share
 from sparkworks.operators.metrics import regression_metrics
 from sparkworks.operators.models import fit_elastic_net, fit_least_squares
-from sparkworks.session import read_table
+from sparkworks.session import new_scratch_path, read_table
 
 MEASUREMENTS = [
     "length",
@@ -73,9 +73,14 @@ def least_squares_model(spark: SparkSession, data_dir: str):
     return fit_least_squares(rows, MEASUREMENTS, "label"), rows
 
 
-def crab_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intercept, seven weights, then R squared and RMSE on the training rows."""
+def crab_least_squares(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Intercept, seven weights, then R squared and RMSE on the training rows.
+
+    The fitted pipeline is kept: saved to ``model_path`` (by default a new
+    folder under the checkpoint root) for later scoring.
+    """
     model, rows = least_squares_model(spark, data_dir)
+    model.write().save(model_path or new_scratch_path(spark, "crab-least-squares"))
     lr = model.stages[-1]
     metrics = regression_metrics(model.transform(rows), "label", "prediction").collect()[0]
     items = [("intercept", lr.intercept)]

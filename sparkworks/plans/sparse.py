@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparkworks.operators.features import categorical_slots, project_pca, train_test_split
 from sparkworks.operators.models import fit_decision_tree, fit_linear_svm, tree_rules
 from sparkworks.operators.neighbours import approximate_neighbours, nearest_neighbours
-from sparkworks.session import checkpoint_root, read_table
+from sparkworks.session import checkpoint_root, new_scratch_path, read_table
 from sparkworks.sources.libsvm import parse_libsvm, with_feature_vector
 
 
@@ -69,11 +69,14 @@ def decision_tree_model(spark: SparkSession, data_dir: str, seed: int = 2024):
 
 
 def sparse_decision_tree(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
-    """Decoded tree predictions for the test lines; rules written when a path is given."""
+    """Decoded tree predictions for the test lines.
+
+    The tree's split rules are written as text, one rule per line, to
+    ``rules_path`` (by default a new folder under the checkpoint root).
+    """
     model, test = decision_tree_model(spark, data_dir)
-    if rules_path is not None:
-        rules = spark.createDataFrame([(r,) for r in tree_rules(model)], "value string")
-        rules.coalesce(1).write.mode("errorifexists").text(rules_path)
+    rules = spark.createDataFrame([(r,) for r in tree_rules(model)], "value string")
+    rules.coalesce(1).write.mode("errorifexists").text(rules_path or new_scratch_path(spark, "tree-rules"))
     return model.transform(test).select(
         "line_id", F.col("label_text").alias("label"), F.col("predictedLabel").alias("predicted_label")
     )

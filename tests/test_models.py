@@ -219,3 +219,17 @@ def test_term_hashing_matches_murmur3(spark, sf001):
             want[key] = want.get(key, 0.0) + 1.0
     got = {(r["line_id"], r["bucket"]): r["tf"] for r in feed.feed_term_hashing(spark, sf001).collect()}
     assert got == want
+
+
+def test_tree_rules_and_least_squares_model_are_written(spark, sf001, scratch):
+    from pyspark.ml import PipelineModel
+
+    rules_dir = os.path.join(scratch, "rules")
+    sparse.sparse_decision_tree(spark, sf001, rules_path=rules_dir)
+    lines = [r["value"] for r in spark.read.text(rules_dir).collect()]
+    assert lines and all(line.strip() for line in lines)
+    model_dir = os.path.join(scratch, "ls")
+    crabs.crab_least_squares(spark, sf001, model_path=model_dir)
+    reloaded = PipelineModel.load(model_dir)
+    out = reloaded.transform(crabs._training_rows(spark, sf001)).select("prediction").count()
+    assert out == len(table(sf001, "crabs"))
