@@ -66,6 +66,7 @@ def graph_size(g: Graph) -> DataFrame:
 
 
 def filter_edges(g: Graph, cond: Column | str) -> Graph:
+    """Keep the edges passing ``cond``; vertices are left as they are."""
     return Graph(g.vertices, g.edges.filter(cond))
 
 
@@ -75,10 +76,12 @@ def filter_vertices(g: Graph, cond: Column | str) -> Graph:
 
 
 def map_edges(g: Graph, exprs: Mapping[str, Column]) -> Graph:
+    """Add or replace edge attributes from column expressions."""
     return Graph(g.vertices, g.edges.withColumns(dict(exprs)))
 
 
 def map_vertices(g: Graph, exprs: Mapping[str, Column]) -> Graph:
+    """Add or replace vertex attributes from column expressions."""
     return Graph(g.vertices.withColumns(dict(exprs)), g.edges)
 
 

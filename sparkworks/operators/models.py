@@ -198,6 +198,7 @@ def text_classifier_pipeline(text: str = "text", label: str = "label", num_featu
 
 
 def fit_text_classifier(df: DataFrame, text: str = "text", label: str = "label", num_features: int = 1000) -> PipelineModel:
+    """Fit the tokenize, hash and logistic pipeline on labelled text rows."""
     with _Persisted(df) as d:
         return text_classifier_pipeline(text, label, num_features).fit(d)
 

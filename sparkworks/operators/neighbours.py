@@ -30,6 +30,7 @@ _SLACK = 1e-9
 
 
 def squared_distance(a: Column, b: Column) -> Column:
+    """Squared Euclidean distance between two equal-length double arrays."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
 

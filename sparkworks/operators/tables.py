@@ -11,6 +11,7 @@ from sparkworks.operators.ranking import top_k
 
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep only the listed columns, in order."""
     return df.select(*cols)
 
 
@@ -27,6 +28,7 @@ def filter_rows(df: DataFrame, *conds: Column) -> DataFrame:
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns by an old-to-new mapping; other columns stay."""
     return df.withColumnsRenamed(dict(mapping))
 
 
@@ -50,6 +52,7 @@ def cast_columns(df: DataFrame, spec: Mapping[str, tuple[str, str]]) -> DataFram
 
 
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Remove the listed columns."""
     return df.drop(*cols)
 
 
@@ -102,6 +105,7 @@ def share_view(df: DataFrame, name: str) -> None:
 
 
 def count_rows(df: DataFrame, out_col: str = "n") -> DataFrame:
+    """One row with the number of rows."""
     return df.agg(F.count(F.lit(1)).alias(out_col))
 
 
@@ -116,6 +120,7 @@ def sum_column(df: DataFrame, col: str, out_col: str | None = None) -> DataFrame
 
 
 def sum_by_key(df: DataFrame, key: str, value: str, out_col: str = "n") -> DataFrame:
+    """Sum of ``value`` per key (a keyed reduce by addition)."""
     return df.groupBy(key).agg(F.sum(value).alias(out_col))
 
 

@@ -31,6 +31,7 @@ MALIGNANT = 4
 
 
 def biopsies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The biopsy table."""
     return read_table(spark, data_dir, "biopsies")
 
 
@@ -55,6 +56,7 @@ def prepare_biopsies(df: DataFrame) -> DataFrame:
 
 
 def biopsy_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Biopsies ready for learning: no '?' rows, no id, double scores, 0/1 label."""
     return prepare_biopsies(biopsies(spark, data_dir))
 
 

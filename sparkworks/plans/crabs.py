@@ -23,6 +23,7 @@ MEASUREMENTS = [
 
 
 def crabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crab table."""
     return read_table(spark, data_dir, "crabs")
 
 
@@ -101,6 +102,7 @@ def crab_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elastic_net_model(spark: SparkSession, data_dir: str):
+    """The fitted penalised age model and its training vectors."""
     vectors = crab_feature_vectors(spark, data_dir).select(
         "crab_id", F.col("label").cast("double").alias("label"), array_to_vector("features").alias("features")
     )

@@ -12,6 +12,7 @@ from sparkworks.session import read_table
 
 
 def exoplanets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exoplanet signal table."""
     return read_table(spark, data_dir, "exoplanets")
 
 
@@ -31,6 +32,7 @@ def prepare_exoplanets(df: DataFrame) -> DataFrame:
 
 
 def exoplanet_features_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete exoplanet rows with an integer label and three float features."""
     return prepare_exoplanets(exoplanets(spark, data_dir))
 
 

@@ -20,6 +20,7 @@ DEFAULT_WORD = "jintata"
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed table (redelivered copies included)."""
     return read_table(spark, data_dir, "feed_lines")
 
 
@@ -35,6 +36,7 @@ def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def feed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-insensitive word totals over all feed lines, each line counted once."""
     return word_count(unique_lines(feed_lines(spark, data_dir)))
 
 
@@ -56,6 +58,7 @@ def space_tokens(lines: DataFrame) -> DataFrame:
 
 
 def feed_token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every single-space token of each line with its position and length."""
     return space_tokens(unique_lines(feed_lines(spark, data_dir)))
 
 
@@ -118,6 +121,7 @@ def term_hashing(tokens: DataFrame, num_features: int = 1000) -> DataFrame:
 
 
 def feed_term_hashing(spark: SparkSession, data_dir: str, num_features: int = 1000) -> DataFrame:
+    """Hashed term frequencies (1000 buckets) of each line's tokens."""
     return term_hashing(feed_tokenize(spark, data_dir), num_features)
 
 

@@ -15,6 +15,7 @@ DEFAULT_EXCLUDED_CARRIER = "NT"
 
 
 def flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed flight lines table."""
     return read_table(spark, data_dir, "flight_lines")
 
 

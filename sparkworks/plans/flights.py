@@ -18,6 +18,7 @@ FLIGHT_SCHEMA = (
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight table."""
     return read_table(spark, data_dir, "flights")
 
 
@@ -41,6 +42,7 @@ SELECT (SELECT count(*) FROM flights) AS n,
 
 
 def flights_total_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the distance of every flight row, as a 64-bit integer."""
     return flights(spark, data_dir).agg(F.sum(F.col("dist").cast("long")).alias("total_dist"))
 
 
@@ -48,6 +50,7 @@ FLIGHTS_TOTAL_DISTANCE_SQL = "SELECT CAST(sum(dist) AS BIGINT) AS total_dist FRO
 
 
 def carrier_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, delayed flights and total departure delay minutes per carrier."""
     return (
         flights(spark, data_dir)
         .groupBy("carrier")
@@ -68,6 +71,7 @@ FROM flights GROUP BY carrier
 
 
 def airports_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (origin id, origin code) pairs."""
     return distinct_rows(flights(spark, data_dir), ["org_id", "origin"])
 
 
@@ -78,6 +82,7 @@ DESCRIBED_COLUMNS = ["depdelaymins", "arrdelay", "crselapsedtime", "dist"]
 
 
 def flight_delay_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of the delay, duration and distance columns."""
     return describe_columns(flights(spark, data_dir), DESCRIBED_COLUMNS)
 
 
@@ -90,6 +95,7 @@ FROM flights"""
 
 
 def flights_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct flight row once (nulls equal nulls)."""
     return distinct_rows(flights(spark, data_dir))
 
 

@@ -15,6 +15,7 @@ MEASUREMENTS = ["sepal_length_cm", "sepal_width_cm", "petal_length_cm", "petal_w
 
 
 def flowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flower table."""
     return read_table(spark, data_dir, "flowers")
 
 
@@ -40,6 +41,7 @@ def _rule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flower_rule_weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted F1 of the petal-length species rule."""
     return weighted_f1(_rule_rows(spark, data_dir), "label", "prediction")
 
 
@@ -69,6 +71,7 @@ FROM f
 
 
 def flower_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and error of the petal-length species rule."""
     return accuracy(_rule_rows(spark, data_dir), "label", "prediction")
 
 

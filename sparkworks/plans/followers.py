@@ -20,6 +20,7 @@ UNKNOWN_NAME = "unknown"
 
 
 def followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The follow-edge table."""
     return read_table(spark, data_dir, "followers")
 
 
@@ -38,6 +39,7 @@ def attach_profiles(ids: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def follower_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users appearing in follow edges, with their profile attributes."""
     ids = endpoint_ids(followers(spark, data_dir))
     return attach_profiles(ids, read_table(spark, data_dir, "profiles"))
 
@@ -79,6 +81,7 @@ FROM followers
 
 
 def follower_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In, out and total degree of every user."""
     return degrees(followers(spark, data_dir))
 
 
@@ -142,6 +145,7 @@ def valid_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_subgraph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow edges whose two users both have two-field profiles."""
     ids = valid_vertices(spark, data_dir).select("id")
     edges = followers(spark, data_dir)
     return edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
@@ -158,6 +162,7 @@ WHERE src IN (SELECT id FROM valid) AND dst IN (SELECT id FROM valid)
 
 
 def follower_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weakly connected components of the follower graph, labelled by smallest id."""
     return connected_components(followers(spark, data_dir))
 
 
@@ -185,6 +190,7 @@ MASKED_COMPONENTS_SQL = _VALID_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + _COM
 
 
 def follower_pagerank(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFrame:
+    """PageRank of every user, run to the tolerance."""
     return pagerank(followers(spark, data_dir), tol=tol)
 
 

@@ -24,10 +24,12 @@ DEFAULT_AIRPORT = "nowhere"
 
 
 def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that arrived on time, the rows the route graph is built from."""
     return read_table(spark, data_dir, "flights").filter(F.col("arrdelay") == 0)
 
 
 def route_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The on-time route graph: airport vertices and distinct route edges."""
     rows = route_rows(spark, data_dir)
     origins = rows.groupBy(F.col("org_id").alias("id")).agg(F.min("origin").alias("code"))
     dest_only = (
@@ -60,6 +62,7 @@ d AS (
 
 
 def route_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport vertices of the route graph with their codes."""
     return route_graph(spark, data_dir).vertices
 
 
@@ -67,6 +70,7 @@ ROUTE_GRAPH_VERTICES_SQL = _ROUTES_SQL + "SELECT id, code, is_default FROM v"
 
 
 def route_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (origin, destination, distance) route edges."""
     return route_graph(spark, data_dir).edges
 
 
@@ -74,6 +78,7 @@ ROUTE_GRAPH_EDGES_SQL = _ROUTES_SQL + "SELECT src, dst, distance FROM e"
 
 
 def route_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertex and edge counts of the route graph."""
     g = route_graph(spark, data_dir)
     return counts_side_by_side({"vertices": g.vertices, "edges": g.edges})
 
@@ -82,6 +87,7 @@ ROUTE_GRAPH_SIZE_SQL = _ROUTES_SQL + "SELECT (SELECT count(*) FROM v) AS vertice
 
 
 def route_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route edges with the codes of both airports."""
     g = route_graph(spark, data_dir)
     return triplets(g, {"code": "code"}).select("src", "dst", "distance", "src_code", "dst_code")
 
@@ -117,6 +123,7 @@ WHERE e.distance > 1000
 
 
 def route_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In, out and total degree of every airport in the route graph."""
     return degrees(route_graph(spark, data_dir).edges)
 
 
@@ -171,6 +178,7 @@ def fares(edges: DataFrame) -> DataFrame:
 
 
 def route_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route edges with their fares."""
     return fares(route_graph(spark, data_dir).edges)
 
 

@@ -14,6 +14,7 @@ from sparkworks.sources.libsvm import parse_libsvm, with_feature_vector
 
 
 def sparse_libsvm_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LIBSVM lines parsed into label, width and sparse 0-based entries."""
     return parse_libsvm(read_table(spark, data_dir, "sparse_lines"), "line", "line_id")
 
 

@@ -158,6 +158,7 @@ def start_running_word_count(
 
 
 def read_running_word_count(spark: SparkSession, sink: str) -> DataFrame:
+    """Each word's latest running total from the per-batch updates."""
     return spark.read.parquet(sink).groupBy("word").agg(F.max_by("n", "batch_id").cast("long").alias("n"))
 
 
@@ -187,6 +188,7 @@ def start_windowed_word_count(
 
 
 def read_windowed_word_count(spark: SparkSession, sink: str) -> DataFrame:
+    """Each (window, word)'s latest count from the per-batch updates."""
     return (
         spark.read.parquet(sink)
         .groupBy("window_start", "word")

@@ -19,6 +19,7 @@ LANDED_LINE_SCHEMA = "line_id bigint, file string, line_no int, line string"
 
 
 def read_landed_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A streaming frame over landed line files, `max_files_per_trigger` files per micro-batch."""
     return (
         spark.readStream.format("parquet")
         .schema(LANDED_LINE_SCHEMA)
