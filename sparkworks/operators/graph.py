@@ -283,27 +283,30 @@ def pagerank(
         "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"), F.coalesce("_salts", F.lit(1)).alias("_salts")
     )
     state = _freeze(start)
+
+    def one_round(current: DataFrame) -> DataFrame:
+        senders = current.filter(F.col("delta") > tol).select(
+            F.col("id").alias("src"), "delta", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+        )
+        msgs = (
+            weighted.join(senders, ["src", "_salt"])
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("delta") * F.col("w")).alias("_msg"))
+        )
+        step = F.coalesce(F.col("_msg"), F.lit(0.0)) * F.lit(1.0 - reset)
+        return current.join(msgs, "id", "left").select(
+            "id", (F.col("rank") + step).alias("rank"), step.alias("delta"), "_salts"
+        )
+
     try:
-        for _ in range(max_rounds):
-            active = state.filter(F.col("delta") > tol)
-            if active.isEmpty():
-                break
-            senders = active.select(
-                F.col("id").alias("src"), "delta", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
-            )
-            msgs = (
-                weighted.join(senders, ["src", "_salt"])
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("delta") * F.col("w")).alias("_msg"))
-            )
-            step = F.coalesce(F.col("_msg"), F.lit(0.0)) * F.lit(1.0 - reset)
-            state = _freeze(
-                state.join(msgs, "id", "left").select(
-                    "id", (F.col("rank") + step).alias("rank"), step.alias("delta"), "_salts"
-                )
-            )
-        else:
-            raise NotConverged(f"PageRank did not converge in {max_rounds} rounds")
+        done = 0
+        while not state.filter(F.col("delta") > tol).isEmpty():
+            if done >= max_rounds:
+                raise NotConverged(f"PageRank did not converge in {max_rounds} rounds")
+            # Two rounds per checkpoint: a round after convergence sends nothing
+            # and changes no rank, so the pairing never alters the result.
+            state = _freeze(one_round(one_round(state)))
+            done += 2
     finally:
         weighted.unpersist()
     totals = state.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).collect()[0]
