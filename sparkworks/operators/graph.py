@@ -334,27 +334,25 @@ def cheapest_paths(
     if low is not None and low < 0:
         raise ValueError("cheapest_paths needs non-negative weights")
     ids = vertices.select("id").distinct()
-    best = _freeze(ids.select("id", F.when(F.col("id") == F.lit(source), F.lit(0.0)).alias("cost")))
-    frontier = best.filter(F.col("cost").isNotNull())
+    start = F.col("id") == F.lit(source)
+    best = _freeze(ids.select("id", F.when(start, F.lit(0.0)).alias("cost"), start.alias("improved")))
     cap = max_rounds if max_rounds is not None else ids.count() + 1
     for _ in range(cap):
+        frontier = best.filter("improved").select(F.col("id").alias("src"), "cost")
+        if frontier.isEmpty():
+            break
         offers = (
-            weighted.join(frontier.select(F.col("id").alias("src"), "cost"), "src")
+            weighted.join(frontier, "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min(F.col("cost") + F.col("w")).alias("offer"))
         )
-        improved = _freeze(
-            offers.join(best, "id").filter(F.col("cost").isNull() | (F.col("offer") < F.col("cost")))
-            .select("id", F.col("offer").alias("cost"))
-        )
-        if improved.isEmpty():
-            break
+        better = F.col("offer").isNotNull() & (F.col("cost").isNull() | (F.col("offer") < F.col("cost")))
+        # One frame per round holds the new costs and which of them improved.
         best = _freeze(
-            best.join(improved.withColumnRenamed("cost", "_new"), "id", "left").select(
-                "id", F.coalesce("_new", "cost").alias("cost")
+            best.join(offers, "id", "left").select(
+                "id", F.when(better, F.col("offer")).otherwise(F.col("cost")).alias("cost"), better.alias("improved")
             )
         )
-        frontier = improved
     else:
         raise NotConverged(f"cheapest paths did not converge in {cap} rounds")
-    return best
+    return best.select("id", "cost")
