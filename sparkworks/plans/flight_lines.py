@@ -154,12 +154,61 @@ WHERE n = 17
 )
 
 
+_INGEST_STEPS_SQL = FLIGHT_FEED_INGEST_SQL[: FLIGHT_FEED_INGEST_SQL.index("\nSELECT line_id, file, line_no, dofm")]
+
+FLIGHT_FEED_QUARANTINE_SQL = _INGEST_STEPS_SQL + """
+SELECT line_id, file, line_no, line, reason FROM (
+  SELECT c.line_id, c.file, c.line_no, b.line,
+         CASE WHEN c.n <> 17 THEN 'field_count:' || c.n
+{checks}
+         END AS reason
+  FROM checked c JOIN body b ON b.line_id = c.line_id
+) WHERE reason IS NOT NULL
+""".format(
+    checks="\n".join(
+        f"              WHEN {name}_t IS NOT NULL AND {name} IS NULL THEN 'bad_number:{name}'"
+        for name, kind in FLIGHT_FIELDS
+        if kind != "string"
+    )
+)
+
+
 def flight_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the ingest refuses, with their file position and the reason."""
     _, quarantine = ingest_flight_lines(flight_lines(spark, data_dir))
     return quarantine
 
 
+# Characters up to U+0020, trimmed from both ends of every field.
+_CONTROL_CHARS_SQL = "(" + " || ".join(f"chr({i})" for i in range(0x21)) + ")"
+
+# Split on commas with trailing empty fields dropped ('' stays ['']), then trim.
+_FIELDS_SQL = """
+  list_transform(
+    CASE WHEN line = '' THEN [''] ELSE
+      string_split(line, ',')[1:coalesce((SELECT max(i) FROM range(1, len(string_split(line, ',')) + 1) t(i)
+                                          WHERE string_split(line, ',')[i] <> ''), 0)] END,
+    lambda f: trim(f, {chars}))
+""".format(chars=_CONTROL_CHARS_SQL)
+
+FLIGHT_LINES_TO_MAPS_SQL = f"""
+WITH f AS (
+  SELECT line_id, file, line_no, line, {_FIELDS_SQL} AS fields FROM flight_lines
+), h AS (
+  SELECT file, fields AS names FROM f WHERE line_no = 0
+), b AS (
+  SELECT f.line_id, f.fields, h.names FROM f JOIN h ON h.file = f.file
+  WHERE f.line_no <> 0 AND trim(f.line, {_CONTROL_CHARS_SQL}) <> '' AND f.fields <> h.names
+), m AS (
+  SELECT line_id,
+         map_from_entries(list_filter(list_zip(names, fields), lambda p: p[1] IS NOT NULL AND p[2] IS NOT NULL)) AS fields
+  FROM b
+)
+SELECT line_id, fields FROM m
+WHERE (fields['carrier'] IS NULL OR fields['carrier'] <> '{DEFAULT_EXCLUDED_CARRIER}')
+"""
+
+
 def flight_lines_to_maps(
     spark: SparkSession, data_dir: str, excluded: str = DEFAULT_EXCLUDED_CARRIER
 ) -> DataFrame:

@@ -42,6 +42,27 @@ def sparse_categorical_slots(spark: SparkSession, data_dir: str, max_categories:
     return categorical_slots(parsed, width, max_categories).select("slot", "value", "category")
 
 
+SPARSE_CATEGORICAL_SLOTS_SQL = """
+WITH parsed AS (""" + SPARSE_LIBSVM_PARSE_SQL + """),
+e AS (SELECT unnest(indices) AS slot, unnest("values") AS value FROM parsed),
+rows_n AS (SELECT count(*) AS n FROM parsed),
+width AS (SELECT max(size) AS size FROM parsed),
+slots AS (SELECT range::INTEGER AS slot FROM range(0, (SELECT coalesce(size, 0) FROM width))),
+explicit AS (SELECT slot, value, count(*) AS c FROM e GROUP BY slot, value),
+present AS (SELECT slot, sum(c) AS p FROM explicit GROUP BY slot),
+vals AS (
+  SELECT slot, value FROM explicit
+  UNION
+  SELECT s.slot, 0.0 FROM slots s LEFT JOIN present p ON p.slot = s.slot
+  WHERE coalesce(p.p, 0) < (SELECT n FROM rows_n)
+),
+kept AS (SELECT slot FROM vals GROUP BY slot HAVING count(*) <= 4)
+SELECT slot, value,
+       (row_number() OVER (PARTITION BY slot ORDER BY value <> 0, value) - 1)::INTEGER AS category
+FROM vals WHERE slot IN (SELECT slot FROM kept)
+"""
+
+
 def sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed lines with an ML ``features`` vector."""
     return with_feature_vector(sparse_libsvm_parse(spark, data_dir))

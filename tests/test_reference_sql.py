@@ -24,6 +24,8 @@ CASES = [
     (flights.airport_delay_report, flights.AIRPORT_DELAY_REPORT_SQL),
     (flight_lines.flight_lines_default_parse, flight_lines.FLIGHT_LINES_DEFAULT_PARSE_SQL),
     (flight_lines.flight_feed_ingest, flight_lines.FLIGHT_FEED_INGEST_SQL),
+    (flight_lines.flight_feed_quarantine, flight_lines.FLIGHT_FEED_QUARANTINE_SQL),
+    (flight_lines.flight_lines_to_maps, flight_lines.FLIGHT_LINES_TO_MAPS_SQL),
     (people.people_json_ingest, people.PEOPLE_JSON_INGEST_SQL),
     (people.people_over_21, people.PEOPLE_OVER_21_SQL),
     (people.people_count_by_age, people.PEOPLE_COUNT_BY_AGE_SQL),
@@ -40,6 +42,7 @@ CASES = [
     (flowers.flower_rule_accuracy, flowers.FLOWER_RULE_ACCURACY_SQL),
     (flowers.flower_centre_cost, flowers.FLOWER_CENTRE_COST_SQL),
     (sparse.sparse_libsvm_parse, sparse.SPARSE_LIBSVM_PARSE_SQL),
+    (sparse.sparse_categorical_slots, sparse.SPARSE_CATEGORICAL_SLOTS_SQL),
     (routes.route_graph_vertices, routes.ROUTE_GRAPH_VERTICES_SQL),
     (routes.route_graph_edges, routes.ROUTE_GRAPH_EDGES_SQL),
     (routes.route_graph_size, routes.ROUTE_GRAPH_SIZE_SQL),
