@@ -1,8 +1,9 @@
 """Text, array and map column functions.
 
-All functions return ``Column`` expressions built from Spark's built-in
-functions, so they run inside whole-stage code generation and never leave the
-JVM.  Splitting follows the classic line-splitting convention of the JVM:
+The functions build ``Column`` expressions (two helpers wrap them into a
+DataFrame step) from Spark's built-in functions only, so rows never leave the
+JVM.  Plain expressions are preferred over array lambdas, which Spark
+evaluates without code generation.  Splitting follows the classic line-splitting convention of the JVM:
 a regular-expression split whose trailing empty pieces are removed, where a
 text with no separator at all (including the empty text) stays one piece.
 """
@@ -16,10 +17,6 @@ from pyspark.sql import functions as F
 # vertical tab, form feed and carriage return.
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
-# Characters up to and including U+0020 (controls and the space), which the
-# JVM's String.trim removes from both ends.
-_CONTROL_OR_SPACE = "[\\x00-\\x20]"
-
 # A plain decimal number with an optional sign, fraction and exponent.  The
 # patterns end in \z: the JVM's $ would also match before a final line break.
 DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
