@@ -220,3 +220,21 @@ def test_pagerank_with_a_hot_source_matches_exact_ranks(spark):
     exact = exact_pagerank(edges, vertices)
     for v, x in exact.items():
         assert abs(got[v] - x) <= max(0.01 * x, 0.005), (v, got[v], x)
+
+
+def test_top_ranked_profiles_match_exact_subgraph_ranks(spark, sf001):
+    import os
+
+    import pandas as pd
+
+    from sparkworks.plans.followers import top_ranked_profiles, valid_vertices
+
+    valid = {r["id"] for r in valid_vertices(spark, sf001).select("id").collect()}
+    edges = pd.read_parquet(os.path.join(sf001, "followers.parquet"))
+    sub = [(s, d) for s, d in edges[["src", "dst"]].to_numpy() if s in valid and d in valid]
+    exact = exact_pagerank(sub, valid)
+    top = top_ranked_profiles(spark, sf001).collect()
+    for r in top:
+        assert abs(r["rank"] - exact[r["id"]]) <= max(0.01 * exact[r["id"]], 0.005)
+    best = sorted(exact.values(), reverse=True)[:5]
+    assert all(abs(r["rank"] - b) <= max(0.02 * b, 0.01) for r, b in zip(top, best))
