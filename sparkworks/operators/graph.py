@@ -5,7 +5,8 @@ ids.  Structure operators are joins, filters and aggregates.  The iterative
 algorithms (components, PageRank, cheapest paths) are loops of joins and
 aggregates driven from Python; each round's state is cut from its lineage
 with a reliable ``checkpoint`` (in the session's checkpoint folder), so plans
-stay small and a lost executor only recomputes one round.  Loops stop on
+stay small and a lost executor only recomputes the rounds since the last
+checkpoint.  Loops stop on
 convergence and raise when a round cap is reached, so a partial answer is
 never returned as final.
 """
@@ -19,12 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from sparkworks.functions.text import format_sentence
 from sparkworks.operators.joins import size_checked_join
+from sparkworks.operators.tables import arg_max, counts_side_by_side
 from sparkworks.session import checkpoint_root
 
 
 @dataclass(frozen=True)
 class Graph:
+    """A directed property multigraph: ``vertices[id, ...]`` and ``edges[src, dst, ...]``."""
+
     vertices: DataFrame
     edges: DataFrame
 
@@ -60,8 +65,6 @@ def build_graph(vertices: DataFrame, edges: DataFrame, defaults: Mapping[str, ob
 
 def graph_size(g: Graph) -> DataFrame:
     """``vertices, edges`` counts in one row."""
-    from sparkworks.operators.tables import counts_side_by_side
-
     return counts_side_by_side({"vertices": g.vertices, "edges": g.edges})
 
 
@@ -107,8 +110,6 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def max_degree(edges: DataFrame, direction: str = "in") -> DataFrame:
     """The vertex of highest in, out or total degree (ties: smallest id)."""
-    from sparkworks.operators.tables import arg_max
-
     col = {"in": "in_degree", "out": "out_degree", "total": "degree"}[direction]
     return arg_max(degrees(edges), "id", col)
 
@@ -131,8 +132,6 @@ def outer_join_vertices(g: Graph, table: DataFrame, defaults: Mapping[str, objec
 
 def relationship_facts(g: Graph, template: str, src_attr: str, edge_attr: str, dst_attr: str) -> DataFrame:
     """One sentence per edge from its source, edge and destination attributes."""
-    from sparkworks.functions.text import format_sentence
-
     t = triplets(g, {src_attr: src_attr, dst_attr: dst_attr})
     return t.select(
         "src",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.operators.features import keyed_share
-from sparkworks.operators.metrics import regression_metrics
+from sparkworks.operators.metrics import regression_metrics, training_history
 from sparkworks.operators.models import fit_elastic_net, fit_least_squares
 from sparkworks.session import new_scratch_path, read_table
 
@@ -121,7 +121,5 @@ def crab_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crab_elastic_net_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective value of the penalised age model after each iteration."""
-    from sparkworks.operators.metrics import training_history
-
     model, _ = elastic_net_model(spark, data_dir)
     return training_history(spark, model)
