@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from sparkworks.operators.graph import connected_components, degrees, endpoint_ids, pagerank
 from sparkworks.operators.ranking import top_k
@@ -195,17 +196,29 @@ def follower_pagerank(spark: SparkSession, data_dir: str, tol: float = 0.001) ->
 
 
 def top_ranked_profiles(spark: SparkSession, data_dir: str, k: int = 5, tol: float = 0.001) -> DataFrame:
-    """The ``k`` highest-ranked users of the two-field-profile subgraph."""
-    valid = valid_vertices(spark, data_dir)
-    ranks = pagerank(profile_subgraph_edges(spark, data_dir), vertices=valid.select("id"), tol=tol)
-    best = top_k(ranks, [F.col("rank").desc(), F.col("id").asc()], k, "position")
-    return best.join(valid, "id", "left").select(
-        F.col("position").cast("int"),
-        "id",
-        _name(F.col("attrs"), 0).alias("username"),
-        _name(F.col("attrs"), 1).alias("full_name"),
-        "rank",
-    )
+    """The ``k`` highest-ranked users of the two-field-profile subgraph.
+
+    The valid users are computed once and kept for the subgraph, the ranking
+    and the name lookup; the k result rows are checkpointed before release.
+    """
+    valid = valid_vertices(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ids = valid.select("id")
+        edges = followers(spark, data_dir).join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
+            ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
+        )
+        ranks = pagerank(edges, vertices=ids, tol=tol)
+        best = top_k(ranks, [F.col("rank").desc(), F.col("id").asc()], k, "position")
+        result = best.join(valid, "id", "left").select(
+            F.col("position").cast("int"),
+            "id",
+            _name(F.col("attrs"), 0).alias("username"),
+            _name(F.col("attrs"), 1).alias("full_name"),
+            "rank",
+        )
+        return result.checkpoint(eager=True)
+    finally:
+        valid.unpersist()
 
 
 def follower_tuple_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
