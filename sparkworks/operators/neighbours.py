@@ -11,8 +11,10 @@ and computed with array functions inside the JVM.
 * ``exact_neighbours``: given any upper bound ``d`` on a query's nearest
   distance (such as a candidate's true distance), the true neighbour lies
   within ``d`` in every coordinate, so a band join on one coordinate, widened
-  to cover ``[x - d, x + d]``, finds it.  Queries without a bound search the
-  whole coordinate range.  The result is exact: ties go to the smaller id.
+  to cover ``[x - d, x + d]``, finds it.  A query without a candidate is
+  bounded by its distance to the nearest of a few fixed anchor rows (any
+  training row is an upper bound).  The result is exact: ties go to the
+  smaller id.
 
 Both keep every query row: no query is dropped or capped.
 """
@@ -93,13 +95,31 @@ def candidate_neighbours(
     return _best(pairs.select("qid", "tid", "tlabel", squared_distance(F.col("qvec"), F.col("tvec")).alias("d2")))
 
 
+# Number of fixed training rows whose distances bound queries without candidates.
+ANCHOR_ROWS = 16
+
+
+def _anchor_bound(train: DataFrame, anchors: int = ANCHOR_ROWS) -> Column:
+    """Distance from ``qvec`` to the nearest of a few fixed training rows.
+
+    The anchors (the rows with the smallest id hashes) are brought to the
+    driver as ``anchors`` short vectors and inlined as literals: a fixed-size
+    set, whatever the size of the training data.
+    """
+    rows = train.orderBy(F.xxhash64("id"), "id").limit(anchors).select("vec").collect()
+    if not rows:
+        return F.lit(None).cast("double")
+    dists = [squared_distance(F.col("qvec"), F.array(*[F.lit(float(x)) for x in r["vec"]])) for r in rows]
+    return F.sqrt(F.least(*dists) if len(dists) > 1 else dists[0])
+
+
 def exact_neighbours(
     test: DataFrame, train: DataFrame, bounds: DataFrame | None = None, coord: int = 0, rows_per_bucket: int = 64
 ) -> DataFrame:
     """Exact nearest training row per query: ``qid, neighbour_id, distance, prediction``.
 
-    ``bounds[qid, bound]`` holds upper bounds on each query's nearest distance
-    (missing or null means unbounded).
+    ``bounds[qid, bound]`` holds upper bounds on each query's nearest distance;
+    queries missing from it are bounded by the anchor rows.
     """
     w = _bucket_widths(train, [coord], rows_per_bucket)[coord]
     t = _train(train).withColumn("bucket", F.floor(F.get("tvec", coord) / F.lit(w)).cast("long"))
@@ -109,6 +129,7 @@ def exact_neighbours(
         q = q.join(bounds.select("qid", "bound"), "qid", "left")
     else:
         q = q.withColumn("bound", F.lit(None).cast("double"))
+    q = q.withColumn("bound", F.coalesce(F.col("bound"), _anchor_bound(train)))
     x = F.get("qvec", coord)
     reach = F.col("bound") * F.lit(1 + _SLACK) + F.lit(1e-12)
     lo = F.when(F.col("bound").isNull(), F.lit(span["lo"])).otherwise(F.floor((x - reach) / F.lit(w)).cast("long"))

@@ -233,3 +233,22 @@ def test_tree_rules_and_least_squares_model_are_written(spark, sf001, scratch):
     reloaded = PipelineModel.load(model_dir)
     out = reloaded.transform(crabs._training_rows(spark, sf001)).select("prediction").count()
     assert out == len(table(sf001, "crabs"))
+
+
+def test_exact_neighbours_for_far_queries_without_candidates(spark):
+    import random
+
+    from sparkworks.operators.neighbours import candidate_neighbours, exact_neighbours
+
+    rnd = random.Random(3)
+    train_rows = [(i, float(i % 2), [rnd.uniform(0, 1) for _ in range(4)]) for i in range(300)]
+    # A query far outside the training range gets no bucketed candidate.
+    test_rows = [(1000, 0.0, [50.0, -40.0, 3.0, 9.0]), (1001, 1.0, [0.5, 0.5, 0.5, 0.5])]
+    train = spark.createDataFrame(train_rows, "id long, label double, vec array<double>")
+    test = spark.createDataFrame(test_rows, "id long, label double, vec array<double>")
+    assert 1000 not in {r["qid"] for r in candidate_neighbours(test, train, coords=(0, 1)).collect()}
+    got = {r["qid"]: r for r in exact_neighbours(test, train).collect()}
+    for qid, _, q in test_rows:
+        d = sorted(((sum((a - b) ** 2 for a, b in zip(q, v)) ** 0.5, i) for i, _, v in train_rows))
+        assert got[qid]["neighbour_id"] == d[0][1]
+        assert got[qid]["distance"] == pytest.approx(d[0][0])
