@@ -238,3 +238,23 @@ def test_top_ranked_profiles_match_exact_subgraph_ranks(spark, sf001):
         assert abs(r["rank"] - exact[r["id"]]) <= max(0.01 * exact[r["id"]], 0.005)
     best = sorted(exact.values(), reverse=True)[:5]
     assert all(abs(r["rank"] - b) <= max(0.02 * b, 0.01) for r, b in zip(top, best))
+
+
+def test_masked_components_keep_labels_of_removed_bridges(spark, scratch):
+    import os
+
+    from sparkworks.plans.followers import masked_components, profile_subgraph_edges
+
+    # Made-up users: 1 is the smallest id but has a one-field profile, so it is
+    # masked out; 2 and 3 are linked only through it.  User 9 has no profile.
+    follows = [(2, 1), (1, 3), (4, 5), (5, 9), (6, 6)]
+    profiles = [(1, ["one"]), (2, ["two", "Two"]), (3, ["three", "Three"]), (4, ["four", ""]),
+                (5, ["five", "Five"]), (6, ["six", "Six"]), (6, ["six", "Six"]), (7, ["seven", "Seven"])]
+    spark.createDataFrame(follows, "src long, dst long").write.parquet(os.path.join(scratch, "followers.parquet"))
+    spark.createDataFrame(profiles, "user_id long, attrs array<string>").write.parquet(
+        os.path.join(scratch, "profiles.parquet")
+    )
+    got = {r["id"]: r["component"] for r in masked_components(spark, scratch).collect()}
+    assert got == {2: 1, 3: 1, 4: 4, 5: 4, 6: 6}
+    edges = sorted(tuple(r) for r in profile_subgraph_edges(spark, scratch).collect())
+    assert edges == [(4, 5), (6, 6)]
