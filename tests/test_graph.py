@@ -258,3 +258,47 @@ def test_masked_components_keep_labels_of_removed_bridges(spark, scratch):
     assert got == {2: 1, 3: 1, 4: 4, 5: 4, 6: 6}
     edges = sorted(tuple(r) for r in profile_subgraph_edges(spark, scratch).collect())
     assert edges == [(4, 5), (6, 6)]
+
+
+def test_route_graph_from_made_up_flights(spark, scratch):
+    import os
+
+    from sparkworks.plans.flights import FLIGHT_SCHEMA
+    from sparkworks.plans.routes import (
+        busiest_airports,
+        cheapest_fares,
+        long_routes,
+        route_graph_edges,
+        route_graph_vertices,
+    )
+
+    def flight(org, origin, dest, code, arrdelay, dist):
+        return ("1", "3", "AA", "N1", 10, org, origin, dest, code, 1305.0, 1310.0, 5.0, 1500.0, 1500.0, arrdelay, 115.0, dist)
+
+    # Made-up flights: 10->20 on time twice with two distances, 20->30 on time
+    # (30 only ever a destination), a loop at 40, a late and a cancelled flight.
+    rows = [
+        flight(10, "AAA", 20, "BBB", 0.0, 1200),
+        flight(10, "AAA", 20, "BBB", 0.0, 1250),
+        flight(10, None, 20, "BBB", 0.0, 1200),
+        flight(20, "BBB", 30, "CCC", 0.0, 1500),
+        flight(40, "DDD", 40, "DDD", 0.0, 100),
+        flight(20, "ABB", 10, "AAA", 0.0, 900),
+        flight(10, "AAA", 50, "EEE", 7.0, 2000),
+        flight(10, "AAA", 60, "FFF", None, 2000),
+    ]
+    spark.createDataFrame(rows, FLIGHT_SCHEMA).write.parquet(os.path.join(scratch, "flights.parquet"))
+    vertices = sorted(tuple(r) for r in route_graph_vertices(spark, scratch).collect())
+    assert vertices == [(10, "AAA", False), (20, "ABB", False), (30, "nowhere", True), (40, "DDD", False)]
+    edges = sorted(tuple(r) for r in route_graph_edges(spark, scratch).collect())
+    assert edges == [(10, 20, 1200), (10, 20, 1250), (20, 10, 900), (20, 30, 1500), (40, 40, 100)]
+    ranked = [(r["rank"], r["src"], r["dst"], r["sentence"]) for r in long_routes(spark, scratch).orderBy("rank").collect()]
+    assert ranked == [
+        (1, 20, 30, "Distance 1500 from ABB to nowhere."),
+        (2, 10, 20, "Distance 1250 from AAA to ABB."),
+        (3, 10, 20, "Distance 1200 from AAA to ABB."),
+    ]
+    busiest = {r["direction"]: (r["id"], r["degree"]) for r in busiest_airports(spark, scratch).collect()}
+    assert busiest == {"in": (20, 2), "out": (10, 2), "total": (20, 4)}
+    fares = {r["id"]: r["cost"] for r in cheapest_fares(spark, scratch, source=10).collect()}
+    assert fares == {10: 0.0, 20: 110.0, 30: 110.0 + 125.0, 40: None}
