@@ -90,8 +90,9 @@ def candidate_neighbours(
     qs, ts = q_parts[0], t_parts[0]
     for a, b in zip(q_parts[1:], t_parts[1:]):
         qs, ts = qs.unionByName(a), ts.unionByName(b)
-    # The same pair can meet in several coordinates; keep it once.
-    pairs = qs.join(ts, ["j", "bucket"]).select("qid", "tid", "tlabel", "qvec", "tvec").dropDuplicates(["qid", "tid"])
+    # A pair meeting in several buckets is scored more than once; that cannot
+    # change the minimum, and skipping a dedup avoids shuffling the vectors.
+    pairs = qs.join(ts, ["j", "bucket"])
     return _best(pairs.select("qid", "tid", "tlabel", squared_distance(F.col("qvec"), F.col("tvec")).alias("d2")))
 
 
