@@ -195,6 +195,30 @@ def follower_pagerank(spark: SparkSession, data_dir: str, tol: float = 0.001) ->
     return pagerank(followers(spark, data_dir), tol=tol)
 
 
+# The delta iteration as a keyed recursive query: each step sees only the
+# vertices updated in the step before, which are exactly the possible senders.
+_PAGERANK_STEPS_SQL = """
+, outdeg AS (SELECT src, count(*) AS n FROM g_edges GROUP BY src),
+e AS (SELECT f.src, f.dst, 1.0 / o.n AS w FROM g_edges f JOIN outdeg o ON o.src = f.src),
+pr(id, rank, delta) USING KEY (id) AS (
+  SELECT id, 0.15::DOUBLE, 0.15::DOUBLE FROM g_ids
+  UNION
+  SELECT e.dst, r.rank + 0.85 * sum(p.delta * e.w), 0.85 * sum(p.delta * e.w)
+  FROM pr p JOIN e ON e.src = p.id JOIN recurring.pr r ON r.id = e.dst
+  WHERE p.delta > 0.001
+  GROUP BY e.dst, r.rank
+),
+ranked AS (SELECT id, rank * (SELECT count(*) FROM pr) / (SELECT sum(rank) FROM pr) AS rank FROM pr)
+"""
+
+FOLLOWER_PAGERANK_SQL = (
+    "WITH RECURSIVE g_edges AS (SELECT src, dst FROM followers),\n"
+    "g_ids AS (SELECT src AS id FROM followers UNION SELECT dst FROM followers)"
+    + _PAGERANK_STEPS_SQL
+    + "SELECT id, rank FROM ranked"
+)
+
+
 def top_ranked_profiles(spark: SparkSession, data_dir: str, k: int = 5, tol: float = 0.001) -> DataFrame:
     """The ``k`` highest-ranked users of the two-field-profile subgraph.
 
@@ -229,3 +253,18 @@ def follower_tuple_roundtrip(spark: SparkSession, data_dir: str, path: str | Non
 
 
 FOLLOWER_TUPLE_ROUNDTRIP_SQL = "SELECT src, dst FROM followers"
+
+TOP_RANKED_PROFILES_SQL = (
+    _FOLLOWER_VERTICES_SQL.replace("WITH ", "WITH RECURSIVE ", 1)
+    + """, valid AS (SELECT id, attrs FROM fv WHERE len(attrs) = 2),
+g_edges AS (SELECT src, dst FROM followers WHERE src IN (SELECT id FROM valid) AND dst IN (SELECT id FROM valid)),
+g_ids AS (SELECT id FROM valid)"""
+    + _PAGERANK_STEPS_SQL
+    + """
+SELECT position, id, username, full_name, rank FROM (
+  SELECT (row_number() OVER (ORDER BY r.rank DESC, r.id))::INTEGER AS position, r.id,
+         v.attrs[1] AS username, v.attrs[2] AS full_name, r.rank
+  FROM ranked r JOIN valid v ON v.id = r.id
+) WHERE position <= 5
+"""
+)

@@ -62,6 +62,8 @@ CASES = [
     (followers.follower_components, followers.FOLLOWER_COMPONENTS_SQL),
     (followers.masked_components, followers.MASKED_COMPONENTS_SQL),
     (followers.follower_tuple_roundtrip, followers.FOLLOWER_TUPLE_ROUNDTRIP_SQL),
+    (followers.follower_pagerank, followers.FOLLOWER_PAGERANK_SQL),
+    (followers.top_ranked_profiles, followers.TOP_RANKED_PROFILES_SQL),
     (feed.feed_word_count, feed.FEED_WORD_COUNT_SQL),
     (feed.feed_token_lengths, feed.FEED_TOKEN_LENGTHS_SQL),
     (feed.feed_tokens_containing, feed.FEED_TOKENS_CONTAINING_SQL),
