@@ -59,3 +59,16 @@ def test_counts_side_by_side_and_preview(spark):
     from pyspark.sql import functions as F
 
     assert [r["id"] for r in preview(spark.range(100).repartition(4), 3, [F.col("id").desc()]).collect()] == [99, 98, 97]
+
+
+def test_people_ingest_writes_table_and_quarantine(spark, sf001, scratch):
+    import os
+
+    from sparkworks.plans.people import people_json_ingest, people_quarantine
+
+    table = os.path.join(scratch, "people")
+    people = people_json_ingest(spark, sf001, table_path=table)
+    quarantine = spark.read.parquet(table + "-quarantine")
+    assert rows_of(quarantine) == rows_of(people_quarantine(spark, sf001))
+    lines = spark.read.parquet(os.path.join(sf001, "person_lines.parquet")).count()
+    assert people.count() + quarantine.count() == lines
