@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+MAX_ROWS = 1 << 16
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -53,7 +54,7 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     row = 0
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1
-        end = min(max(end, row + 1), len(texts))
+        end = min(max(end, row + 1), row + MAX_ROWS, len(texts))
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
