@@ -35,11 +35,13 @@ from sparkworks.session import read_table
 SHINGLE_WORDS = 5
 #: Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
+#: About as many documents share one list of an index entry and group, so that lists stay small.
+LIST_DOCUMENTS = 20_000
 
 _LOW = np.uint64(16)
 _MASK = np.uint64(0xFFFF)
 _ROUTED = "bucket int, block long, shingles binary, counts binary, about binary"
-_SETS = "doc_key long, doc_id long, n_shingles long, set_hash long, shingles binary"
+_SETS = "doc_key long, doc_id long, n_shingles long, set_hash long, typical double, shingles binary"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -64,7 +66,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.Table:
 
 
 _ROUTED_ARROW = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("shingles", pa.binary()), ("counts", pa.binary()), ("about", pa.binary())])
-_SETS_ARROW = pa.schema([("doc_key", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_hash", pa.int64()), ("shingles", pa.binary())])
+_SETS_ARROW = pa.schema([("doc_key", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_hash", pa.int64()), ("typical", pa.float64()), ("shingles", pa.binary())])
 
 
 def _route(size: int, buckets: int):
@@ -139,46 +141,62 @@ def _gather(percent: int):
                 counts.append(np.frombuffer(zstandard.decompress(number.as_py()), np.uint16))
         place, found, count = np.concatenate(places), np.concatenate(parts), np.concatenate(counts)
         order = np.lexsort((found, count, place))
-        place, found = place[order], found[order]
+        place, found, weight = place[order], found[order], np.concatenate(([0], np.cumsum(np.log(count[order]))))
         rows = np.frombuffer(about, np.int64).reshape(-1, 5)
         cuts = np.searchsorted(place, np.arange(len(rows) + 1))
         out = []
         for k, (key, doc, known, n, digest) in enumerate(rows.tolist()):
             own = found[cuts[k] : cuts[k + 1]]
             linkable = known and n and 100 * len(own) >= percent * n
-            out.append((key, doc if known else None, n, digest, own.tobytes() if linkable else None))
+            typical = (weight[cuts[k + 1]] - weight[cuts[k]]) / max(n, 1)
+            out.append((key, doc if known else None, n, digest, typical, own.tobytes() if linkable else None))
         return _batch(out, _SETS_ARROW)
 
     return run
 
 
+def _buckets(docs: DataFrame) -> int:
+    return min(max(64, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 65536)
+
+
 def shared_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Each row's set size and hash, and its shared shingles, rarest first, if it can link at all."""
-    buckets = min(max(64, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 65536)
+    buckets = _buckets(docs)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), row_key("doc_id", "text").alias("doc_key"), "doc_id", "text")
     routed = rows.mapInArrow(_route(size, buckets), _ROUTED)
     return routed.groupBy("bucket").applyInArrow(_count, _ROUTED).groupBy("block").applyInArrow(_gather(percent), _SETS)
 
 
 def _index(percent: int):
-    """A set's rarest shingles with their positions: any linked set has one of them too."""
+    """A set's rarest shingles, with how many that others share come before and after each.
+
+    Any linked set has one of them too.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(0, len(batch), 512):
                 part = batch.slice(row, 512)
                 ids, sizes = part.column("doc_id").to_numpy(), part.column("n_shingles").to_numpy()
-                found, spots = [], []
+                found, before, after = [], [], []
                 for n, own in zip(sizes.tolist(), part.column("shingles"), strict=True):
                     own = np.frombuffer(own.as_buffer(), np.int64)
                     alone = n - len(own)
                     own = own[: max(n + percent * n // -100 + 1 - alone, 0)]
                     found.append(own)
-                    spots.append(np.arange(alone, alone + len(own)))
+                    before.append(np.arange(len(own)))
+                    after.append(n - alone - 1 - before[-1])
                 counts = [len(f) for f in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found)), pa.array(np.repeat(ids, counts)), pa.array(np.repeat(sizes, counts)), pa.array(np.concatenate(spots), pa.int64())],
-                    ["shingle", "doc", "size", "spot"],
+                    [
+                        pa.array(np.concatenate(found)),
+                        pa.array(np.repeat(ids, counts)),
+                        pa.array(np.repeat(sizes, counts)),
+                        pa.array(np.concatenate(before), pa.int64()),
+                        pa.array(np.concatenate(after), pa.int64()),
+                        pa.array(np.repeat(part.column("typical").to_numpy(), counts)),
+                    ],
+                    ["shingle", "doc", "size", "before", "after", "typical"],
                 )
 
     return run
@@ -205,6 +223,61 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked(percent), "a long, b long")
 
 
+def _members(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """Each list's ``doc, size, before, after`` as the rows of an array."""
+    lists = column.combine_chunks()
+    fields = np.stack([f.to_numpy() for f in lists.flatten().flatten()])
+    return np.split(fields, np.cumsum(lists.value_lengths().to_numpy())[:-1], axis=1)
+
+
+def _crossing(percent: int):
+    """Pairs of sets from lists that meet, unless their positions rule the overlap out.
+
+    Entries common to both come before or at the last one seen here, or after it in both.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        seen = [np.zeros((4, 0), np.int64)]
+        for x, y in zip(_members(table.column("x")), _members(table.column("y")), strict=True):
+            for k in range(0, x.shape[1], 64):
+                a, b = x[:, k : k + 64, None], y[:, None, :]
+                total, after = a[1] + b[1], np.minimum(a[3], b[3])
+                i, j = np.nonzero((100 + percent) * (np.minimum(a[2], b[2]) + 1 + after) >= percent * total)
+                seen.append(np.stack([x[0, k + i], y[0, j], total[i, j], after[i, j]]))
+        pairs = np.concatenate(seen, axis=1)
+        pairs = pairs[:, np.lexsort((pairs[1], pairs[0]))]
+        first = np.flatnonzero(np.append(True, (np.diff(pairs[:2]) != 0).any(axis=0))) if pairs.size else np.zeros(0, int)
+        if len(first):
+            reach = np.diff(np.append(first, pairs.shape[1])) + np.minimum.reduceat(pairs[3], first)
+            first = first[(100 + percent) * reach >= percent * pairs[2, first]]
+        return pa.table({"a": pairs[0, first], "b": pairs[1, first]})
+
+    return run
+
+
+def _best_leaders(index: DataFrame) -> DataFrame:
+    """For each set, the leader that shares most of its index entries, as ``(a, b)``.
+
+    Every shingle's leader is the most typical of its sets: the one whose shingles
+    are the most common, as in a text that others were copied from.
+    """
+    leaders = index.groupBy("shingle").agg(F.min(F.struct(-F.col("typical"), "doc")).alias("leader"), F.count("*").alias("docs"))
+    return (
+        index.join(leaders.where("docs > 1").select("shingle", F.col("leader.doc").alias("other")), "shingle")
+        .where("doc != other")
+        .groupBy("doc", "other")
+        .count()
+        .groupBy("doc")
+        .agg(F.max(F.struct("count", "other")).alias("best"))
+        .select(F.col("doc").alias("a"), F.col("best.other").alias("b"))
+    )
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """``id, component`` of every linked set."""
+    return connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+
 def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Component of every row of ``docs`` (``doc_id, text``) in the graph of similar texts.
 
@@ -218,41 +291,39 @@ def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     usable = everything.where("shingles is not null")
     firsts = usable.groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
     sets = usable.join(broadcast_if_small(saved(firsts, "set-firsts")), ["set_hash", "doc_id"])
-    sets = saved(sets.select("doc_id", "n_shingles", "shingles"), "distinct-sets")
-    index = saved(sets.mapInArrow(_index(percent), "shingle long, doc long, size long, spot long"), "shingle-index")
-
-    leaders = index.groupBy("shingle").agg(F.min("doc").alias("leader"), F.count("*").alias("docs")).where("docs > 1")
-    best = (
-        index.join(leaders, "shingle").where("leader < doc").groupBy("doc", "leader").count()
-        .groupBy("doc").agg(F.max(F.struct("count", -F.col("leader"))).alias("best"))
-        .select(F.col("doc").alias("a"), (-F.col("best.col2")).alias("b"))
+    sets = saved(sets.select("doc_id", "n_shingles", "typical", "shingles"), "distinct-sets")
+    index = saved(sets.mapInArrow(_index(percent), "shingle long, doc long, size long, before long, after long, typical double"), "shingle-index")
+
+    links = saved(_compare(_best_leaders(index), sets, percent), "leader-links")
+    teams = saved(_components(links), "teams")
+    entries = saved(
+        index.join(broadcast_if_small(teams), F.col("doc") == F.col("id"), "left")
+        .select("shingle", "doc", "size", "before", "after", F.coalesce("component", "doc").alias("team")),
+        "grouped-index",
+    )
+
+    slices = entries.select("doc").distinct().count() // LIST_DOCUMENTS + 1
+    lists = entries.groupBy("shingle", "team", F.expr(f"pmod(xxhash64(doc), {slices})").alias("slice")).agg(
+        F.max("before").alias("before"), F.max("after").alias("after"), F.min("size").alias("size"),
+        F.collect_list(F.struct("doc", "size", "before", "after")).alias("members"),
     )
-    led = saved(_compare(best, sets, percent), "leader-links")
-    above = led.select(F.col("a").alias("b"), F.col("b").alias("top"))
-    groups = led.join(above, "b", "left").select(F.col("a").alias("doc"), F.coalesce("top", "b").alias("team"))
-    entries = saved(index.join(groups, "doc", "left").withColumn("team", F.coalesce("team", "doc")), "grouped-index")
-
-    teams = entries.groupBy("shingle", "team").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    meet = teams.alias("x").join(teams.alias("y"), "shingle").where(
-        f"x.team < y.team and 100 * x.high >= {percent} * y.low and 100 * y.high >= {percent} * x.low"
-    ).select("shingle", F.col("x.team").alias("a_team"), F.col("y.team").alias("b_team"))
-    side = lambda k: entries.select("shingle", *(F.col(c).alias(f"{k}_{c}") for c in ("team", "doc", "size", "spot")))
-    reach = F.count("*") + F.least(F.min(F.expr("a_size - a_spot - 1")), F.min(F.expr("b_size - b_spot - 1")))
+    overlap = "least(x.before, y.before) + 1 + least(x.after, y.after)"
     crossing = (
-        meet.join(side("a"), ["shingle", "a_team"]).join(side("b"), ["shingle", "b_team"])
-        .where(f"100 * a_size >= {percent} * b_size and 100 * b_size >= {percent} * a_size")
-        .groupBy(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"))
-        .agg(reach.alias("reach"), F.first(F.col("a_size") + F.col("b_size")).alias("total"))
-        .where(f"{100 + percent} * reach >= {percent} * total")
-        .select("a", "b")
+        lists.alias("x").join(lists.alias("y"), "shingle")
+        .where(f"x.team < y.team and {100 + percent} * ({overlap}) >= {percent} * (x.size + y.size)")
+        .select(
+            F.expr(f"pmod(xxhash64(x.team, x.slice, y.team, y.slice), {_buckets(docs)})").alias("bucket"),
+            F.col("x.members").alias("x"), F.col("y.members").alias("y"),
+        )
+        .groupBy("bucket").applyInArrow(_crossing(percent), "a long, b long")
     )
-    links = led.union(saved(_compare(crossing, sets, percent), "group-links"))
-    found = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    found = _components(links.union(saved(_compare(crossing, sets, percent), "group-links")))
     return (
         everything.select("doc_key", "doc_id", "n_shingles", "set_hash")
-        .join(firsts.select("set_hash", F.col("doc_id").alias("id")), "set_hash", "left")
+        .join(firsts.select("set_hash", F.col("doc_id").alias("first")), "set_hash", "left")
+        .withColumn("id", F.coalesce("first", "doc_id"))
         .join(found, "id", "left")
-        .select("doc_key", "doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
+        .select("doc_key", "doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     )
 
 
