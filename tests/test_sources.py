@@ -59,6 +59,15 @@ def test_edge_lines_skip_comments_blanks_and_extra_fields(spark):
     assert rows_of(parse_edge_lines(df)) == [(1, 2), (3, 4), (5, 6), (5, 6), (7, 8)]
 
 
+def test_only_one_valid_object_per_line(spark):
+    # Deliberately corrupted lines, made up for the test.
+    bad = ['{"name":"a"}{"name":"b"}', '{"name":"a"} x}', "{'name':'q'}", '{"name":"a"},{"name":"b"}', '["a"]', None]
+    df = spark.createDataFrame([*enumerate(bad), (9, ' {"name":"ok"} ')], "line_id long, value string")
+    people, refused = parse_json_objects(df, "name string")
+    assert [r.name for r in people.collect()] == ["ok"]
+    assert {r.line_id for r in refused.collect()} == set(range(len(bad)))
+
+
 def test_json_objects_and_quarantine(spark):
     # Made-up person records, including broken lines.
     lines = [
