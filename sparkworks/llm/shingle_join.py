@@ -8,9 +8,9 @@
 3. Each set is compared with the leader that shares most of its index entries.  A
    set that links with its leader takes over the leader's answers: pairs inside
    such a group are skipped, list by list, and never formed.
-4. What is left are index entries that meet between groups.  Positions bound the
-   overlap that a pair can still reach; pairs beyond the bound are skipped and the
-   others are compared exactly.
+4. What is left are index entries that meet between groups.  Positions, and a parity
+   bitmap of each whole set, bound the overlap that a pair can still reach; pairs
+   beyond the bound are skipped and the others are compared exactly.
 
 The links found have the same connected components as the full set of links.
 """
@@ -37,10 +37,15 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: About as many documents share one list of an index entry and group, so that lists stay small.
 LIST_DOCUMENTS = 20_000
+#: 64-bit words of a set's parity bitmap.  It tells sets of up to some hundred shingles apart;
+#: larger ones fill it, and only their positions count.
+BITMAP_WORDS = 4
 
 _LOW = np.uint64(16)
 _MASK = np.uint64(0xFFFF)
 _ROUTED = "bucket int, block long, shingles binary, counts binary, about binary"
+_BITS = [f"bits{k}" for k in range(BITMAP_WORDS)]
+_INDEX = "shingle long, doc long, size long, before long, after long, typical double, shared long, " + ", ".join(f"{b} long" for b in _BITS)
 _SETS = "doc_key long, doc_id long, n_shingles long, set_hash long, typical double, shingles binary"
 
 
@@ -167,6 +172,16 @@ def shared_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return routed.groupBy("bucket").applyInArrow(_count, _ROUTED).groupBy("block").applyInArrow(_gather(percent), _SETS)
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each of the bitmap's bits, whether an odd number of ``shingles`` falls on it.
+
+    Two sets differ in at least as many shingles as their bitmaps differ in bits.
+    """
+    size = 64 * BITMAP_WORDS
+    odd = np.bincount((shingles >> 32) & (size - 1), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _index(percent: int):
     """A set's rarest shingles, with how many that others share come before and after each.
 
@@ -178,10 +193,12 @@ def _index(percent: int):
             for row in range(0, len(batch), 512):
                 part = batch.slice(row, 512)
                 ids, sizes = part.column("doc_id").to_numpy(), part.column("n_shingles").to_numpy()
-                found, before, after = [], [], []
+                found, before, after, bits, shared = [], [], [], [], []
                 for n, own in zip(sizes.tolist(), part.column("shingles"), strict=True):
                     own = np.frombuffer(own.as_buffer(), np.int64)
                     alone = n - len(own)
+                    bits.append(parity_bitmap(own))
+                    shared.append(len(own))
                     own = own[: max(n + percent * n // -100 + 1 - alone, 0)]
                     found.append(own)
                     before.append(np.arange(len(own)))
@@ -195,8 +212,10 @@ def _index(percent: int):
                         pa.array(np.concatenate(before), pa.int64()),
                         pa.array(np.concatenate(after), pa.int64()),
                         pa.array(np.repeat(part.column("typical").to_numpy(), counts)),
+                        pa.array(np.repeat(shared, counts)),
+                        *(pa.array(np.repeat(b, counts)) for b in np.array(bits).T),
                     ],
-                    ["shingle", "doc", "size", "before", "after", "typical"],
+                    ["shingle", "doc", "size", "before", "after", "typical", "shared", *_BITS],
                 )
 
     return run
@@ -292,22 +311,25 @@ def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     firsts = usable.groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
     sets = usable.join(broadcast_if_small(saved(firsts, "set-firsts")), ["set_hash", "doc_id"])
     sets = saved(sets.select("doc_id", "n_shingles", "typical", "shingles"), "distinct-sets")
-    index = saved(sets.mapInArrow(_index(percent), "shingle long, doc long, size long, before long, after long, typical double"), "shingle-index")
+    index = saved(sets.mapInArrow(_index(percent), _INDEX), "shingle-index")
 
     links = saved(_compare(_best_leaders(index), sets, percent), "leader-links")
     teams = saved(_components(links), "teams")
     entries = saved(
         index.join(broadcast_if_small(teams), F.col("doc") == F.col("id"), "left")
-        .select("shingle", "doc", "size", "before", "after", F.coalesce("component", "doc").alias("team")),
+        .select("shingle", "doc", "size", "before", "after", F.coalesce("component", "doc").alias("team"), "shared", *_BITS),
         "grouped-index",
     )
 
     slices = entries.select("doc").distinct().count() // LIST_DOCUMENTS + 1
     lists = entries.groupBy("shingle", "team", F.expr(f"pmod(xxhash64(doc), {slices})").alias("slice")).agg(
-        F.max("before").alias("before"), F.max("after").alias("after"), F.min("size").alias("size"),
+        F.max("before").alias("before"), F.max("after").alias("after"), F.min("size").alias("size"), F.max("shared").alias("shared"),
+        *(F.bit_and(b).alias(f"all_{b}") for b in _BITS), *(F.bit_or(b).alias(f"any_{b}") for b in _BITS),
         F.collect_list(F.struct("doc", "size", "before", "after")).alias("members"),
     )
-    overlap = "least(x.before, y.before) + 1 + least(x.after, y.after)"
+    # Bits that every member of one list has and no member of the other has.
+    differing = " + ".join(f"bit_count(x.all_{b} & ~y.any_{b}) + bit_count(y.all_{b} & ~x.any_{b})" for b in _BITS)
+    overlap = f"least(least(x.before, y.before) + 1 + least(x.after, y.after), (x.shared + y.shared - ({differing})) div 2)"
     crossing = (
         lists.alias("x").join(lists.alias("y"), "shingle")
         .where(f"x.team < y.team and {100 + percent} * ({overlap}) >= {percent} * (x.size + y.size)")

@@ -3,7 +3,9 @@
 import random
 import re
 
-from sparkworks.llm.shingle_join import keep_one_of_each, similar_components
+import numpy as np
+
+from sparkworks.llm.shingle_join import keep_one_of_each, parity_bitmap, similar_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -72,3 +74,11 @@ def test_one_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert similar_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_bitmaps_differ_in_no_more_bits_than_their_sets_in_shingles():
+    rng = np.random.default_rng(5)
+    for common, own in [(0, 1), (50, 3), (200, 40), (1000, 900), (0, 0)]:
+        a, b, both = (rng.integers(-(2**63), 2**63, n) for n in (own, own // 2, common))
+        x, y = parity_bitmap(np.append(both, a)), parity_bitmap(np.append(b, both))
+        assert sum(int(v).bit_count() for v in (x ^ y).view(np.uint64)) <= len(a) + len(b)
