@@ -1,34 +1,39 @@
-"""Nearest-neighbour search as bucketed equi-joins.
-
-Rows are points ``(id, label, vec array<double>)``; distances are Euclidean
-and computed with array functions inside the JVM.
-
-* ``candidate_neighbours`` (approximate): for a few coordinates, training rows
-  are bucketed by value with a width that puts about ``rows_per_bucket``
-  rows in a bucket; each query meets the training rows of its own and the
-  adjacent bucket in any of those coordinates.  Candidates per query are
-  bounded by ``3 * len(coords) * rows_per_bucket`` on average.
-* ``exact_neighbours``: given any upper bound ``d`` on a query's nearest
-  distance (such as a candidate's true distance), the true neighbour lies
-  within ``d`` in every coordinate, so a band join on one coordinate, widened
-  to cover ``[x - d, x + d]``, finds it.  A query without a candidate is
-  bounded by its distance to the nearest of a few fixed anchor rows (any
-  training row is an upper bound).  The result is exact: ties go to the
-  smaller id.
-
-Both keep every query row: no query is dropped or capped.
+"""Nearest-neighbour search that visits only cells near a query.
+
+Rows are points ``(id, label, vec array<double>)``; distances are Euclidean.
+The training rows are dealt to cells around sampled rows, about as many cells
+as rows in a cell, so cells follow the density of the data: an outlier gets a
+cell of its own and stretches no other.  Equal vectors count as one point, the
+one of smallest id.
+
+* ``approximate_neighbours`` scores the rows of the few nearest cells.
+* ``nearest_neighbours`` takes the distance found that way as a bound and
+  then visits every cell, and in it every row, that the triangle inequality
+  does not rule out.  The result is exact: ties go to the smaller id.
+
+Every query row with a vector has a result if there is any training row.  Rows
+whose vector is null are left out on both sides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative slack when comparing a coordinate gap with a distance bound, so
-# rounding never excludes the true neighbour.
+from sparkworks.session import checkpoint_root
+
+#: Cells that the approximate search visits for each query.
+NEAR_CELLS = 16
+#: Most cells there can be; this bounds what every task holds.  Beyond its square of rows, cells grow.
+MOST_CELLS = 16_384
+
+# Relative slack when comparing distances, so rounding never excludes the true neighbour.
 _SLACK = 1e-9
+_CELLS = "array<struct<cell int, gap double>>"
 
 
 def squared_distance(a: Column, b: Column) -> Column:
@@ -36,26 +41,47 @@ def squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _bucket_widths(train: DataFrame, coords: Sequence[int], rows_per_bucket: int) -> dict[int, float]:
-    """Per coordinate, a bucket width putting about ``rows_per_bucket`` rows in a bucket.
+def _visited(centres: np.ndarray, choose):
+    """A function of ``(vec, bound)`` columns: the cells that ``choose(gaps, bound)`` picks, with the distance to their centres."""
+
+    @F.pandas_udf(_CELLS)
+    def visited(vecs: pd.Series, bounds: pd.Series) -> pd.Series:
+        out = []
+        for vec, bound in zip(vecs, bounds, strict=True):
+            gaps = np.linalg.norm(centres - vec, axis=1)
+            out.append([{"cell": int(c), "gap": float(gaps[c])} for c in choose(gaps, bound)])
+        return pd.Series(out)
+
+    return visited
+
 
-    One aggregate over the training rows gives every coordinate's range.
-    """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for j in coords:
-        aggs += [F.min(F.get("vec", j)).alias(f"lo{j}"), F.max(F.get("vec", j)).alias(f"hi{j}")]
-    stats = train.agg(*aggs).collect()[0]
-    n = max(stats["n"], 1)
-    widths = {}
-    for j in coords:
-        span = max((stats[f"hi{j}"] or 0.0) - (stats[f"lo{j}"] or 0.0), 1e-12)
-        widths[j] = max(span * rows_per_bucket / n, 1e-12)
-    return widths
+def _nearest(count: int):
+    return lambda gaps, _: np.argsort(gaps, kind="stable")[:count]
 
 
-def _best(pairs: DataFrame) -> DataFrame:
-    """Per query, the candidate of smallest (distance, id)."""
-    best = pairs.groupBy("qid").agg(F.min(F.struct("d2", "tid", "tlabel")).alias("b"))
+def _cells(train: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Distinct training points ``tid, tlabel, tvec, cell, tgap``, and the centre of each cell."""
+    checkpoint_root(train.sparkSession)
+    points = (
+        train.where("vec is not null")
+        .groupBy(F.col("vec").alias("tvec"))
+        .agg(F.min(F.struct(F.col("id").alias("tid"), F.col("label").alias("tlabel"))).alias("p"))
+        .select("p.*", "tvec")
+        .checkpoint(eager=True)
+    )
+    count = min(math.ceil(math.sqrt(points.count())), MOST_CELLS)
+    centres = np.array([r[0] for r in points.orderBy(F.xxhash64("tid"), "tid").limit(count).select("tvec").collect()])
+    if not count:
+        return points.select("*", F.lit(0).alias("cell"), F.lit(0.0).alias("tgap")), np.zeros((0, 1))
+    own = _visited(centres, _nearest(1))("tvec", F.lit(0.0))
+    return points.select("*", F.inline(own).alias("cell", "tgap")).checkpoint(eager=True), centres
+
+
+def _best(queries: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per query ``qid, qvec, bound, cell, gap``, the training point of smallest (distance, id) it meets."""
+    near = F.abs(F.col("gap") - F.col("tgap")) <= F.col("bound") * (1 + _SLACK) + _SLACK * (F.col("gap") + F.col("tgap"))
+    scored = queries.join(cells, "cell").where(near).select("qid", "tid", "tlabel", squared_distance(F.col("qvec"), F.col("tvec")).alias("d2"))
+    best = scored.groupBy("qid").agg(F.min(F.struct("d2", "tid", "tlabel")).alias("b"))
     return best.select(
         "qid",
         F.col("b.tid").alias("neighbour_id"),
@@ -64,102 +90,33 @@ def _best(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _search(queries: DataFrame, cells: DataFrame, centres: np.ndarray, choose) -> DataFrame:
+    if not len(centres):
+        return _best(queries.select("*", F.lit(0).alias("cell"), F.lit(0.0).alias("gap")), cells)
+    return _best(queries.select("*", F.inline(_visited(centres, choose)("qvec", "bound"))), cells)
+
+
 def _queries(test: DataFrame) -> DataFrame:
-    return test.select(F.col("id").alias("qid"), F.col("vec").alias("qvec"))
-
-
-def _train(train: DataFrame) -> DataFrame:
-    return train.select(F.col("id").alias("tid"), F.col("label").alias("tlabel"), F.col("vec").alias("tvec"))
-
-
-def candidate_neighbours(
-    test: DataFrame, train: DataFrame, coords: Sequence[int] = tuple(range(8)), rows_per_bucket: int = 32
-) -> DataFrame:
-    """Approximate neighbours: ``qid, neighbour_id, distance, prediction``.
-
-    Queries that meet no training row in any bucket are absent.
-    """
-    q, t = _queries(test), _train(train)
-    widths = _bucket_widths(train, coords, rows_per_bucket)
-    q_parts, t_parts = [], []
-    for j in coords:
-        w = widths[j]
-        b = F.floor(F.get("qvec", j) / F.lit(w)).cast("long")
-        q_parts.append(q.select("qid", "qvec", F.lit(j).alias("j"), F.explode(F.array(b - 1, b, b + 1)).alias("bucket")))
-        t_parts.append(t.select("tid", "tlabel", "tvec", F.lit(j).alias("j"), F.floor(F.get("tvec", j) / F.lit(w)).cast("long").alias("bucket")))
-    qs, ts = q_parts[0], t_parts[0]
-    for a, b in zip(q_parts[1:], t_parts[1:]):
-        qs, ts = qs.unionByName(a), ts.unionByName(b)
-    # A pair meeting in several buckets is scored more than once; that cannot
-    # change the minimum, and skipping a dedup avoids shuffling the vectors.
-    pairs = qs.join(ts, ["j", "bucket"])
-    return _best(pairs.select("qid", "tid", "tlabel", squared_distance(F.col("qvec"), F.col("tvec")).alias("d2")))
-
-
-# Number of fixed training rows whose distances bound queries without candidates.
-ANCHOR_ROWS = 16
-
-
-def _anchor_bound(train: DataFrame, anchors: int = ANCHOR_ROWS) -> Column:
-    """Distance from ``qvec`` to the nearest of a few fixed training rows.
-
-    The anchors (the rows with the smallest id hashes) are brought to the
-    driver as ``anchors`` short vectors and inlined as literals: a fixed-size
-    set, whatever the size of the training data.
-    """
-    rows = train.orderBy(F.xxhash64("id"), "id").limit(anchors).select("vec").collect()
-    if not rows:
-        return F.lit(None).cast("double")
-    dists = [squared_distance(F.col("qvec"), F.array(*[F.lit(float(x)) for x in r["vec"]])) for r in rows]
-    return F.sqrt(F.least(*dists) if len(dists) > 1 else dists[0])
-
-
-def exact_neighbours(
-    test: DataFrame, train: DataFrame, bounds: DataFrame | None = None, coord: int = 0, rows_per_bucket: int = 64
-) -> DataFrame:
-    """Exact nearest training row per query: ``qid, neighbour_id, distance, prediction``.
-
-    ``bounds[qid, bound]`` holds upper bounds on each query's nearest distance;
-    queries missing from it are bounded by the anchor rows.
-    """
-    w = _bucket_widths(train, [coord], rows_per_bucket)[coord]
-    t = _train(train).withColumn("bucket", F.floor(F.get("tvec", coord) / F.lit(w)).cast("long"))
-    span = t.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).collect()[0]
-    q = _queries(test)
-    if bounds is not None:
-        q = q.join(bounds.select("qid", "bound"), "qid", "left")
-    else:
-        q = q.withColumn("bound", F.lit(None).cast("double"))
-    q = q.withColumn("bound", F.coalesce(F.col("bound"), _anchor_bound(train)))
-    x = F.get("qvec", coord)
-    reach = F.col("bound") * F.lit(1 + _SLACK) + F.lit(1e-12)
-    lo = F.when(F.col("bound").isNull(), F.lit(span["lo"])).otherwise(F.floor((x - reach) / F.lit(w)).cast("long"))
-    hi = F.when(F.col("bound").isNull(), F.lit(span["hi"])).otherwise(F.floor((x + reach) / F.lit(w)).cast("long"))
-    banded = q.select(
-        "qid",
-        "qvec",
-        "bound",
-        F.explode(F.sequence(F.greatest(lo, F.lit(span["lo"])), F.least(hi, F.lit(span["hi"])))).alias("bucket"),
-    )
-    pairs = banded.join(t, "bucket").filter(
-        F.col("bound").isNull() | (F.abs(F.get("qvec", coord) - F.get("tvec", coord)) <= reach)
-    )
-    return _best(pairs.select("qid", "tid", "tlabel", squared_distance(F.col("qvec"), F.col("tvec")).alias("d2")))
+    return test.where("vec is not null").select(F.col("id").alias("qid"), F.col("vec").alias("qvec"))
+
+
+def approximate_neighbours(test: DataFrame, train: DataFrame, near_cells: int = NEAR_CELLS) -> DataFrame:
+    """The nearest training row among the ``near_cells`` nearest cells: ``qid, neighbour_id, distance, prediction``."""
+    queries = _queries(test).withColumn("bound", F.lit(math.inf))
+    return _search(queries, *_cells(train), _nearest(near_cells))
 
 
-def approximate_neighbours(
-    test: DataFrame, train: DataFrame, coords: Sequence[int] = tuple(range(8)), rows_per_bucket: int = 32
-) -> DataFrame:
-    """Bucketed candidates, with an exact search for queries that found none."""
-    found = candidate_neighbours(test, train, coords, rows_per_bucket)
-    missing = test.join(found.select(F.col("qid").alias("id")), "id", "left_anti")
-    return found.unionByName(exact_neighbours(missing, train))
+def nearest_neighbours(test: DataFrame, train: DataFrame) -> DataFrame:
+    """The exact nearest training row of each query: ``qid, neighbour_id, distance, prediction``."""
+    cells, centres = _cells(train)
+    # The nearest two cells already give a bound; the rows that it rules out are never scored.
+    first = _search(_queries(test).withColumn("bound", F.lit(math.inf)), cells, centres, _nearest(2))
+    bounds = first.select("qid", F.col("distance").alias("bound")).checkpoint(eager=True)
+    radii = np.zeros(len(centres))
+    for cell, radius in cells.groupBy("cell").agg(F.max("tgap")).collect():
+        radii[cell] = radius
 
+    def in_reach(gaps: np.ndarray, bound: float) -> np.ndarray:
+        return np.flatnonzero((gaps - radii) <= bound * (1 + _SLACK) + _SLACK * (gaps + radii))
 
-def nearest_neighbours(
-    test: DataFrame, train: DataFrame, coords: Sequence[int] = tuple(range(8)), rows_per_bucket: int = 32
-) -> DataFrame:
-    """Exact 1-nearest neighbours, bounded first by the bucketed candidates."""
-    found = candidate_neighbours(test, train, coords, rows_per_bucket)
-    bounds = found.select("qid", F.col("distance").alias("bound"))
-    return exact_neighbours(test, train, bounds)
+    return _search(_queries(test).join(bounds, "qid"), cells, centres, in_reach)

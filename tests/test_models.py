@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkworks.operators.features import assemble_features
 from sparkworks.operators.metrics import area_under_roc, weighted_f1
 from sparkworks.operators.models import fit_kmeans
-from sparkworks.operators.neighbours import exact_neighbours
+from sparkworks.operators.neighbours import approximate_neighbours, nearest_neighbours
 from sparkworks.plans import biopsies, crabs, documents, exoplanets, feed, flowers, sparse
 
 
@@ -147,7 +147,7 @@ def test_neighbours_exact_and_approximate(spark, sf001):
         order = np.lexsort((ids, d))
         assert exact[q["id"]]["neighbour_id"] == ids[order[0]]
         assert exact[q["id"]]["distance"] == pytest.approx(d[order[0]], rel=1e-9)
-    unbounded = {r["qid"]: r["neighbour_id"] for r in exact_neighbours(test, train).collect()}
+    unbounded = {r["qid"]: r["neighbour_id"] for r in nearest_neighbours(test, train).collect()}
     assert unbounded == {k: v["neighbour_id"] for k, v in exact.items()}
     approx = {r["line_id"]: r for r in sparse.sparse_knn_approx(spark, sf001).collect()}
     assert approx.keys() == exact.keys()
@@ -235,20 +235,41 @@ def test_tree_rules_and_least_squares_model_are_written(spark, sf001, scratch):
     assert out == len(table(sf001, "crabs"))
 
 
-def test_exact_neighbours_for_far_queries_without_candidates(spark):
+def test_exact_neighbours_for_far_queries(spark):
     import random
 
-    from sparkworks.operators.neighbours import candidate_neighbours, exact_neighbours
-
     rnd = random.Random(3)
     train_rows = [(i, float(i % 2), [rnd.uniform(0, 1) for _ in range(4)]) for i in range(300)]
-    # A query far outside the training range gets no bucketed candidate.
+    # The first query lies far outside the training range.
     test_rows = [(1000, 0.0, [50.0, -40.0, 3.0, 9.0]), (1001, 1.0, [0.5, 0.5, 0.5, 0.5])]
     train = spark.createDataFrame(train_rows, "id long, label double, vec array<double>")
     test = spark.createDataFrame(test_rows, "id long, label double, vec array<double>")
-    assert 1000 not in {r["qid"] for r in candidate_neighbours(test, train, coords=(0, 1)).collect()}
-    got = {r["qid"]: r for r in exact_neighbours(test, train).collect()}
+    got = {r["qid"]: r for r in nearest_neighbours(test, train).collect()}
     for qid, _, q in test_rows:
         d = sorted(((sum((a - b) ** 2 for a, b in zip(q, v)) ** 0.5, i) for i, _, v in train_rows))
         assert got[qid]["neighbour_id"] == d[0][1]
         assert got[qid]["distance"] == pytest.approx(d[0][0])
+
+
+@pytest.mark.parametrize("n", [1_000, 10_000])
+def test_neighbours_stay_close_as_training_rows_grow(spark, n):
+    rng = np.random.default_rng(n)
+    spread = np.geomspace(10, 0.5, 20)
+    points = rng.normal(size=(n, 20)) * spread
+    points[0] = 1e6  # an outlier
+    points[1 : n // 4] = points[1]  # many equal rows
+    asked = rng.normal(size=(200, 20)) * spread
+    schema = "id long, label double, vec array<double>"
+    frame = lambda a: spark.createDataFrame([(k, 0.0, v) for k, v in enumerate(a.tolist())], schema)
+    train, test = frame(points), frame(asked)
+    gaps = np.array([np.linalg.norm(points - q, axis=1) for q in asked])
+    exact = {r.qid: r for r in nearest_neighbours(test, train).collect()}
+    assert [exact[k].neighbour_id for k in range(200)] == gaps.argmin(axis=1).tolist()
+    near = {r.qid: r.distance for r in approximate_neighbours(test, train).collect()}
+    assert np.mean([near[k] <= 1.1 * gaps[k].min() for k in range(200)]) >= 0.95
+
+
+def test_neighbours_without_training_rows(spark):
+    schema = "id long, label double, vec array<double>"
+    test, train = spark.createDataFrame([(1, 0.0, [1.0]), (2, 0.0, None)], schema), spark.createDataFrame([], schema)
+    assert nearest_neighbours(test, train).count() == approximate_neighbours(test, train).count() == 0
