@@ -39,6 +39,11 @@ def shift_scale(c: Column | str, offset: float, divisor: float = 1.0) -> Column:
     return F.lit(float(offset)) + _col(c).cast("double") / F.lit(float(divisor))
 
 
+def literal(text: str) -> str:
+    """A pattern that matches exactly ``text``."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def split_text(c: Column | str, pattern: str) -> Column:
     """Split on a regular expression and drop trailing empty pieces.
 

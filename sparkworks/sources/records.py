@@ -21,6 +21,7 @@ from sparkworks.functions.text import (
     WHITESPACE_CLASS,
     is_decimal_text,
     is_integer_text,
+    literal,
     split_text,
     strip_control,
 )
@@ -81,7 +82,7 @@ def parse_records_default(
     becomes ``""`` and every number 0.
     """
     keep = list(keep)
-    parts = split_text(F.col(line_col), sep)
+    parts = split_text(F.col(line_col), literal(sep))
     staged = lines.select(
         *keep,
         F.size(parts).alias("_n"),
@@ -121,7 +122,7 @@ def strict_line_pattern(fields: Sequence[tuple[str, str]], sep: str = ",") -> st
     One pattern per line keeps validation to a single scan of the text; the
     per-field checks are only needed to explain a rejected line.
     """
-    quoted = "\\Q" + sep + "\\E"
+    quoted = literal(sep)
     shapes = [_FIELD_SHAPE[t].format(sep=quoted) for _, t in fields]
     return "^" + quoted.join(shapes) + "\\z"
 
@@ -157,7 +158,7 @@ def validate_records(
     body = size_checked_join(body, headers, "_header", "left_anti")
     shaped = body.select(
         *keep, "_line", F.col("_text").rlike(strict_line_pattern(fields, sep)).alias("_shape"),
-        F.split(F.col("_text"), sep, -1).alias("_parts"),
+        F.split(F.col("_text"), literal(sep), -1).alias("_parts"),
     )
 
     n = len(fields)

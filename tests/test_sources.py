@@ -201,3 +201,10 @@ def test_sparse_and_dense_vectors_agree(spark):
     want = [[1.5, 0.0, 0.0, 2.0, 0.0], [0.0] * 5, [0.0, 0.0, 0.0, 0.0, 7.0]]
     assert [r["s"] for r in out] == want
     assert [r["d"] for r in out] == want
+
+
+def test_separators_are_taken_literally(spark):
+    lines = spark.createDataFrame([("f", 0, "a|b"), ("f", 1, "x|2"), ("f", 2, "x|y")], "file string, line_no int, line string")
+    valid, quarantine = validate_records(lines, [("a", "string"), ("b", "int")], keep=("file", "line_no"), sep="|")
+    assert [(r.a, r.b) for r in valid.collect()] == [("x", 2)]
+    assert [r.line_no for r in quarantine.collect()] == [2]
