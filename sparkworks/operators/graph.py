@@ -157,7 +157,7 @@ def triplets(g: Graph, attrs: Mapping[str, str]) -> DataFrame:
 def subgraph(g: Graph, vertex_cond: Column | str) -> Graph:
     """Passing vertices, and the edges whose two endpoints both pass."""
     kept = g.vertices.filter(vertex_cond)
-    ids = kept.select("id")
+    ids = frozen(kept.select("id"))
     edges = g.edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
         ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
     )
@@ -171,7 +171,14 @@ def mask_graph(g: Graph, other: Graph) -> Graph:
     return Graph(vertices, edges)
 
 
-def _freeze(df: DataFrame) -> DataFrame:
+def frozen(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df``.
+
+    A lookup table that comes straight from a ``groupBy`` on the join key has no
+    shuffle of its own in the join, and adaptive execution can then not split a
+    hot key.  Freezing the lookup first gives it one.
+    """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -188,14 +195,14 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     ids = endpoint_ids(edges)
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id")).distinct()
-    pairs = _freeze(
+    pairs = frozen(
         edges.filter(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
         .distinct()
     )
     count = pairs.count()
     for _ in range(max_rounds):
-        star = _freeze(_small_star(_large_star(pairs)))
+        star = frozen(_small_star(_large_star(pairs)))
         new_count = star.count()
         changed = new_count != count or not star.join(pairs, ["a", "b"], "left_anti").isEmpty()
         pairs, count = star, new_count
@@ -219,7 +226,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     directed = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    m = _neighbour_min(directed)
+    m = frozen(_neighbour_min(directed))
     return directed.filter(F.col("v") > F.col("u")).join(m, "u").select(
         F.col("v").alias("a"), F.col("m").alias("b")
     ).distinct()
@@ -228,7 +235,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     directed = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    m = _neighbour_min(directed)
+    m = frozen(_neighbour_min(directed))
     linked = directed.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return linked.unionByName(centre).filter(F.col("a") != F.col("b")).distinct()
@@ -244,16 +251,18 @@ def pagerank(
     """Unweighted PageRank run until no rank changes by more than ``tol``: ``id, rank``.
 
     The delta form of the iteration: every vertex starts with rank and delta
-    equal to ``reset``; a vertex whose last delta exceeds ``tol`` passes
-    ``delta / out_degree`` along each out-edge (parallel edges and loops
-    count); a receiver's new delta is ``(1 - reset) * messages`` and is added
-    to its rank.  It stops when nothing is sent.  Ranks are then scaled to sum
+    equal to ``reset``; a vertex whose last delta exceeds a tenth of ``tol``
+    passes ``delta / out_degree`` along each out-edge (parallel edges and
+    loops count); a receiver's new delta is ``(1 - reset) * messages`` and is
+    added to its rank.  Sending at a tenth keeps what a much-followed vertex
+    misses from its many followers small.  It stops when nothing is sent.  Ranks are then scaled to sum
     to the number of vertices.  Edges are partitioned by (source, salt) once
     and reused every round; only the active deltas move, each repeated once
     per salt of its vertex.
     """
     _ensure_checkpoint_dir(edges)
     spark = edges.sparkSession
+    least_sent = tol / 10
     ids = endpoint_ids(edges)
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id")).distinct()
@@ -263,8 +272,10 @@ def pagerank(
     # several salts (by destination), so no task holds a hot source whole.
     total = edges.count()
     share = max(1, -(-total // n_parts))
-    salts = out_deg.select(
-        "src", "_out", F.least(F.lit(n_parts), F.ceil(F.col("_out") / F.lit(share))).cast("int").alias("_salts")
+    salts = frozen(
+        out_deg.select(
+            "src", "_out", F.least(F.lit(n_parts), F.ceil(F.col("_out") / F.lit(share))).cast("int").alias("_salts")
+        )
     )
     weighted = (
         edges.select("src", "dst")
@@ -281,10 +292,10 @@ def pagerank(
     start = ids.join(salts.select(F.col("src").alias("id"), "_salts"), "id", "left").select(
         "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"), F.coalesce("_salts", F.lit(1)).alias("_salts")
     )
-    state = _freeze(start)
+    state = frozen(start)
 
     def one_round(current: DataFrame) -> DataFrame:
-        senders = current.filter(F.col("delta") > tol).select(
+        senders = current.filter(F.col("delta") > least_sent).select(
             F.col("id").alias("src"), "delta", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
         )
         msgs = (
@@ -299,12 +310,12 @@ def pagerank(
 
     try:
         done = 0
-        while not state.filter(F.col("delta") > tol).isEmpty():
+        while not state.filter(F.col("delta") > least_sent).isEmpty():
             if done >= max_rounds:
                 raise NotConverged(f"PageRank did not converge in {max_rounds} rounds")
             # Two rounds per checkpoint: a round after convergence sends nothing
             # and changes no rank, so the pairing never alters the result.
-            state = _freeze(one_round(one_round(state)))
+            state = frozen(one_round(one_round(state)))
             done += 2
     finally:
         weighted.unpersist()
@@ -328,13 +339,13 @@ def cheapest_paths(
     well defined with negative cycles.
     """
     _ensure_checkpoint_dir(edges)
-    weighted = edges.select("src", "dst", F.col(weight).cast("double").alias("w"))
+    weighted = frozen(edges.select("src", "dst", F.col(weight).cast("double").alias("w")))
     low = weighted.agg(F.min("w")).collect()[0][0]
     if low is not None and low < 0:
         raise ValueError("cheapest_paths needs non-negative weights")
     ids = vertices.select("id").distinct()
     start = F.col("id") == F.lit(source)
-    best = _freeze(ids.select("id", F.when(start, F.lit(0.0)).alias("cost"), start.alias("improved")))
+    best = frozen(ids.select("id", F.when(start, F.lit(0.0)).alias("cost"), start.alias("improved")))
     cap = max_rounds if max_rounds is not None else ids.count() + 1
     for _ in range(cap):
         frontier = best.filter("improved").select(F.col("id").alias("src"), "cost")
@@ -347,7 +358,7 @@ def cheapest_paths(
         )
         better = F.col("offer").isNotNull() & (F.col("cost").isNull() | (F.col("offer") < F.col("cost")))
         # One frame per round holds the new costs and which of them improved.
-        best = _freeze(
+        best = frozen(
             best.join(offers, "id", "left").select(
                 "id", F.when(better, F.col("offer")).otherwise(F.col("cost")).alias("cost"), better.alias("improved")
             )

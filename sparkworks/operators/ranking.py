@@ -74,7 +74,7 @@ def _numbered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Consecutive 1-based positions under a total ``order`` (ties broken by the caller)."""
+    """Consecutive 1-based positions (``long``) under a total ``order`` (ties broken by the caller)."""
     numbered = _numbered(df, order)
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -83,7 +83,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     )
     # One row per partition: a size bound that holds at any data volume.
     ranked = numbered.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("int")).drop(
+    return ranked.withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1).drop(
         "_mid", "_pid", "_pos", "_offset"
     )
 

@@ -81,7 +81,8 @@ FEED_TOKEN_LENGTHS_SQL = _SPACE_TOKENS_SQL + "SELECT line_id, pos, token, length
 
 def feed_tokens_containing(spark: SparkSession, data_dir: str, s: str = DEFAULT_SUBSTRING) -> DataFrame:
     """Single-space tokens containing ``s`` (case-sensitive)."""
-    return feed_token_lengths(spark, data_dir).filter(has_substring("token", s)).select("line_id", "pos", "token")
+    lines = unique_lines(feed_lines(spark, data_dir).filter(has_substring("line", s)))
+    return space_tokens(lines).filter(has_substring("token", s)).select("line_id", "pos", "token")
 
 
 FEED_TOKENS_CONTAINING_SQL = _SPACE_TOKENS_SQL + f"SELECT line_id, pos, token FROM t WHERE contains(token, '{DEFAULT_SUBSTRING}')"
@@ -89,8 +90,8 @@ FEED_TOKENS_CONTAINING_SQL = _SPACE_TOKENS_SQL + f"SELECT line_id, pos, token FR
 
 def feed_lines_with_token(spark: SparkSession, data_dir: str, s: str = DEFAULT_WORD) -> DataFrame:
     """Lines having a single-space token exactly equal to ``s``."""
-    lines = unique_lines(feed_lines(spark, data_dir))
-    return lines.filter(has_token(split_text("line", " "), s)).select("line_id", "line")
+    found = feed_lines(spark, data_dir).filter(has_token(split_text("line", " "), s))
+    return unique_lines(found).select("line_id", "line")
 
 
 FEED_LINES_WITH_TOKEN_SQL = _UNIQUE_LINES_SQL + f"""

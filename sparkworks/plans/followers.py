@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from sparkworks.operators.graph import connected_components, degrees, endpoint_ids, pagerank
+from sparkworks.operators.graph import connected_components, degrees, endpoint_ids, frozen, pagerank
 from sparkworks.operators.ranking import top_k
 from sparkworks.session import new_scratch_path, read_table
 from sparkworks.sources.text import read_tuple_text, write_tuple_text
@@ -126,7 +125,7 @@ def follow_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = followers(spark, data_dir)
     vertices = follower_vertices(spark, data_dir)
     name = F.when(F.size("attrs") > 0, F.get(F.col("attrs"), 0)).otherwise(F.lit(UNKNOWN_NAME))
-    names = vertices.select("id", name.alias("name"))
+    names = frozen(vertices.select("id", name.alias("name")))
     joined = edges.join(names.select(F.col("id").alias("src"), F.col("name").alias("_s")), "src", "left").join(
         names.select(F.col("id").alias("dst"), F.col("name").alias("_d")), "dst", "left"
     )
@@ -147,7 +146,7 @@ def valid_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_subgraph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow edges whose two users both have two-field profiles."""
-    ids = valid_vertices(spark, data_dir).select("id")
+    ids = frozen(valid_vertices(spark, data_dir).select("id"))
     edges = followers(spark, data_dir)
     return edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
         ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
@@ -205,7 +204,7 @@ pr(id, rank, delta) USING KEY (id) AS (
   UNION
   SELECT e.dst, r.rank + 0.85 * sum(p.delta * e.w), 0.85 * sum(p.delta * e.w)
   FROM pr p JOIN e ON e.src = p.id JOIN recurring.pr r ON r.id = e.dst
-  WHERE p.delta > 0.001
+  WHERE p.delta > 0.0001
   GROUP BY e.dst, r.rank
 ),
 ranked AS (SELECT id, rank * (SELECT count(*) FROM pr) / (SELECT sum(rank) FROM pr) AS rank FROM pr)
@@ -222,27 +221,22 @@ FOLLOWER_PAGERANK_SQL = (
 def top_ranked_profiles(spark: SparkSession, data_dir: str, k: int = 5, tol: float = 0.001) -> DataFrame:
     """The ``k`` highest-ranked users of the two-field-profile subgraph.
 
-    The valid users are computed once and kept for the subgraph, the ranking
-    and the name lookup; the k result rows are checkpointed before release.
+    The valid users are computed once, for the subgraph, the ranking and the
+    name lookup.
     """
-    valid = valid_vertices(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ids = valid.select("id")
-        edges = followers(spark, data_dir).join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
-            ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
-        )
-        ranks = pagerank(edges, vertices=ids, tol=tol)
-        best = top_k(ranks, [F.col("rank").desc(), F.col("id").asc()], k, "position")
-        result = best.join(valid, "id", "left").select(
-            F.col("position").cast("int"),
-            "id",
-            _name(F.col("attrs"), 0).alias("username"),
-            _name(F.col("attrs"), 1).alias("full_name"),
-            "rank",
-        )
-        return result.checkpoint(eager=True)
-    finally:
-        valid.unpersist()
+    valid = frozen(valid_vertices(spark, data_dir))
+    ids = valid.select("id")
+    edges = followers(spark, data_dir).join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
+        ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
+    )
+    best = top_k(pagerank(edges, vertices=ids, tol=tol), [F.col("rank").desc(), F.col("id").asc()], k, "position")
+    return best.join(valid, "id", "left").select(
+        F.col("position").cast("int"),
+        "id",
+        _name(F.col("attrs"), 0).alias("username"),
+        _name(F.col("attrs"), 1).alias("full_name"),
+        "rank",
+    )
 
 
 def follower_tuple_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

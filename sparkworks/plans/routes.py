@@ -103,7 +103,7 @@ def long_routes(spark: SparkSession, data_dir: str, min_distance: int = 1000) ->
     longer = route_triplets(spark, data_dir).filter(F.col("distance") > min_distance)
     ranked = global_rank(longer, [F.col("distance").desc(), F.col("src").asc(), F.col("dst").asc()], "rank")
     return ranked.select(
-        "rank",
+        F.col("rank").cast("int"),
         "src",
         "dst",
         "distance",

@@ -302,3 +302,12 @@ def test_route_graph_from_made_up_flights(spark, scratch):
     assert busiest == {"in": (20, 2), "out": (10, 2), "total": (20, 4)}
     fares = {r["id"]: r["cost"] for r in cheapest_fares(spark, scratch, source=10).collect()}
     assert fares == {10: 0.0, 20: 110.0, 30: 110.0 + 125.0, 40: None}
+
+
+def test_pagerank_of_much_followed_users_stays_within_bound(spark):
+    rng = random.Random(8)
+    # Most of 3000 users follow few others, chosen from the first ids far more often.
+    edges = [(k, int(3000 * rng.random() ** 4)) for k in range(3000) for _ in range(rng.randrange(1, 6))]
+    got = {r["id"]: r["rank"] for r in pagerank(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    exact = exact_pagerank(edges, sorted({v for e in edges for v in e}))
+    assert all(abs(got[k] - exact[k]) <= max(0.01 * exact[k], 0.005) for k in exact)
