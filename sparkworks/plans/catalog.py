@@ -72,6 +72,8 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "follower_degrees": followers.follower_degrees,
         "follower_graph_size": followers.follower_graph_size,
         "follower_pagerank": followers.follower_pagerank,
+        "follower_pagerank_top": followers.follower_pagerank_top,
+        "route_components": routes.route_components,
         "follower_tuple_roundtrip": followers.follower_tuple_roundtrip,
         "follower_vertices": followers.follower_vertices,
         "long_routes": routes.long_routes,

@@ -239,6 +239,21 @@ def top_ranked_profiles(spark: SparkSession, data_dir: str, k: int = 5, tol: flo
     )
 
 
+def follower_pagerank_top(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` highest-ranked users of the whole follower graph, with or without a profile."""
+    best = frozen(top_k(follower_pagerank(spark, data_dir), [F.col("rank").desc(), F.col("id").asc()], k, "position"))
+    named = attach_profiles(best.select("id"), read_table(spark, data_dir, "profiles"))
+    return best.join(named, "id").select("position", "id", F.get("attrs", 0).alias("username"), "rank")
+
+
+FOLLOWER_PAGERANK_TOP_SQL = f"""
+SELECT (row_number() OVER (ORDER BY r.rank DESC, r.id))::INTEGER AS position, r.id, p.attrs[1] AS username, r.rank
+FROM ({FOLLOWER_PAGERANK_SQL}) r
+LEFT JOIN (SELECT user_id, min(attrs) AS attrs FROM profiles GROUP BY user_id) p ON p.user_id = r.id
+ORDER BY position LIMIT 5
+"""
+
+
 def follower_tuple_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write follow pairs as '(src,dst)' lines to a new folder and parse them back."""
     path = path or new_scratch_path(spark, "follower-tuples")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.functions.text import format_sentence, shift_scale
-from sparkworks.operators.graph import Graph, cheapest_paths, degrees, triplets
+from sparkworks.operators.graph import Graph, cheapest_paths, connected_components, degrees, frozen, max_degree, triplets
 from sparkworks.operators.joins import lookup_names
 from sparkworks.operators.ranking import global_rank, top_k
 from sparkworks.operators.tables import arg_max, counts_side_by_side
@@ -211,3 +211,20 @@ def cheapest_fares(spark: SparkSession, data_dir: str, source: int | None = None
     if source is None:
         source = busiest_source(g.edges)
     return cheapest_paths(fares(g.edges), g.vertices, source, "fare")
+
+
+def route_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of every airport, regional airfields included, and whether the busiest airport reaches it.
+
+    Components ignore the direction of routes; ``reachable`` follows it.
+    """
+    columns = ["org_id", "dest_id", "dist", "arrdelay"]
+    regional = read_table(spark, data_dir, "regional_flights").select(*columns)
+    landed = read_table(spark, data_dir, "flights").select(*columns).unionByName(regional).filter("arrdelay = 0")
+    edges = frozen(landed.select(F.col("org_id").alias("src"), F.col("dest_id").alias("dst"), "dist").distinct())
+    components = frozen(connected_components(edges))
+    hub = max_degree(edges, "total").first()
+    if hub is None:
+        return components.withColumn("reachable", F.lit(False))
+    reached = cheapest_paths(edges.withColumn("fare", F.lit(0.0)), components, hub["id"])
+    return components.join(reached, "id").select("id", "component", F.col("cost").isNotNull().alias("reachable"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.functions.text import WHITESPACE_CLASS, split_text
+from sparkworks.functions.text import literal, split_text, WHITESPACE_CLASS
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +42,7 @@ def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_vertex_attrs(lines: DataFrame, line_col: str = "value", sep: str = ",") -> DataFrame:
     """Ragged lines: the first field is a long id, the rest an attribute list."""
-    parts = split_text(F.col(line_col), sep)
+    parts = split_text(F.col(line_col), literal(sep))
     return lines.select(
         F.get(parts, 0).try_cast("long").alias("id"),
         F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))).alias("attrs"),

@@ -101,6 +101,13 @@ def batch_top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     ).select("batch_start", F.col("rank").cast("int"), "word", "n")
 
 
+def window_top_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each send-time window (ties: word ascending)."""
+    return top_k_per_group(
+        counts, ["window_start"], [F.col("n").desc(), F.col("word").asc()], k, "rank"
+    ).select("window_start", F.col("rank").cast("int"), "word", "n")
+
+
 def start_interval_word_count(
     lines: DataFrame,
     sink: str,

@@ -311,3 +311,28 @@ def test_pagerank_of_much_followed_users_stays_within_bound(spark):
     got = {r["id"]: r["rank"] for r in pagerank(spark.createDataFrame(edges, "src long, dst long")).collect()}
     exact = exact_pagerank(edges, sorted({v for e in edges for v in e}))
     assert all(abs(got[k] - exact[k]) <= max(0.01 * exact[k], 0.005) for k in exact)
+
+
+def test_route_components_match_a_plain_search(spark, sf001):
+    from sparkworks.plans.routes import route_components
+
+    rows = [r for t in ("flights", "regional_flights") for r in spark.read.parquet(f"{sf001}/{t}.parquet").where("arrdelay = 0").select("org_id", "dest_id", "dist").distinct().collect()]
+    edges = {tuple(r) for r in rows}
+    degree, out, both = {}, {}, {}
+    for a, b, _ in edges:
+        for x, y in ((a, b), (b, a)):
+            degree[x] = degree.get(x, 0) + 1
+            both.setdefault(x, set()).add(y)
+        out.setdefault(a, set()).add(b)
+
+    def reach(start, links):
+        seen, todo = {start}, [start]
+        while todo:
+            new = links.get(todo.pop(), set()) - seen
+            seen |= new
+            todo += new
+        return seen
+
+    reachable = reach(min(degree, key=lambda v: (-degree[v], v)), out)
+    want = {(v, min(reach(v, both)), v in reachable) for v in degree}
+    assert {tuple(r) for r in route_components(spark, sf001).collect()} == want
