@@ -88,8 +88,8 @@ def categorical_slots(
         .select("slot", F.lit(0.0).alias("value"))
     )
     values = explicit.select("slot", "value").unionByName(implicit_zero).distinct()
-    counted = values.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("slot")))
-    kept = counted.filter(F.col("_k") <= max_categories).drop("_k")
+    few = values.groupBy("slot").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") <= max_categories)
+    kept = values.join(few.select("slot"), "slot", "left_semi")
     order = Window.partitionBy("slot").orderBy((F.col("value") != 0).asc(), F.col("value").asc())
     return kept.withColumn("category", (F.row_number().over(order) - 1).cast("int"))
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from sparkworks.functions.text import format_sentence
-from sparkworks.operators.joins import size_checked_join
 from sparkworks.operators.tables import arg_max, counts_side_by_side
 from sparkworks.session import checkpoint_root
 
@@ -150,8 +149,7 @@ def triplets(g: Graph, attrs: Mapping[str, str]) -> DataFrame:
     v = g.vertices.select("id", *attrs.keys())
     src_v = v.select(F.col("id").alias("src"), *[F.col(c).alias(f"src_{s}") for c, s in attrs.items()])
     dst_v = v.select(F.col("id").alias("dst"), *[F.col(c).alias(f"dst_{s}") for c, s in attrs.items()])
-    with_src = size_checked_join(g.edges, src_v, "src", "inner")
-    return size_checked_join(with_src, dst_v, "dst", "inner")
+    return g.edges.join(src_v, "src").join(dst_v, "dst")
 
 
 def subgraph(g: Graph, vertex_cond: Column | str) -> Graph:
@@ -182,6 +180,40 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """``id, triangles``: the triangles of linked vertices that each endpoint belongs to.
+
+    Direction, repeats and loops do not matter.  Every link points from its end
+    with fewer links to the one with more, so no vertex has more than
+    ``sqrt(2 * links)`` outgoing links, however popular it is.  Each triangle is
+    then found once, as a common target of the two ends of a link.
+    """
+    links = frozen(
+        edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    )
+    ends = links.select(F.explode(F.array("a", "b")).alias("id"))
+    degree = frozen(ends.groupBy("id").agg(F.count(F.lit(1)).alias("n")))
+    side = lambda k: degree.select(F.col("id").alias(k), F.struct("n", "id").alias(f"_{k}"))
+    pointed = links.join(side("a"), "a").join(side("b"), "b").select(
+        F.least("_a", "_b")["id"].alias("src"), F.greatest("_a", "_b")["id"].alias("dst")
+    )
+    pointed = frozen(pointed)
+    targets = frozen(pointed.groupBy("src").agg(F.collect_list("dst").alias("targets")))
+    closed = (
+        pointed.join(targets, "src")
+        .join(targets.select(F.col("src").alias("dst"), F.col("targets").alias("_onward")), "dst")
+        .select("src", "dst", F.array_intersect("targets", "_onward").alias("_tops"))
+        .where(F.size("_tops") > 0)
+    )
+    corner = lambda c, n: F.struct(F.col(c).alias("id"), n.alias("n"))
+    corners = F.concat(
+        F.array(corner("src", F.size("_tops").cast("long")), corner("dst", F.size("_tops").cast("long"))),
+        F.transform("_tops", lambda t: F.struct(t.alias("id"), F.lit(1).cast("long").alias("n"))),
+    )
+    found = closed.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("triangles"))
+    return endpoint_ids(edges).join(found, "id", "left").select("id", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles"))
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = 200) -> DataFrame:
     """Weakly connected components labelled by their smallest id: ``id, component``.
 

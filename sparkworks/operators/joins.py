@@ -33,11 +33,9 @@ def join_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, key, "inner")
 
 
-def lookup_names(
-    df: DataFrame, dim: DataFrame, key: str, max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def lookup_names(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Many-to-one left lookup; keys missing from ``dim`` give nulls.
 
     ``dim`` must hold at most one row per key.
     """
-    return size_checked_join(df, dim, key, "left", max_rows)
+    return df.join(dim, key, "left")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.operators.features import keyed_share
 from sparkworks.operators.metrics import regression_metrics, training_history
-from sparkworks.operators.models import fit_elastic_net, fit_least_squares
+from sparkworks.operators.models import fit_elastic_net, fit_kmeans, fit_least_squares
 from sparkworks.session import new_scratch_path, read_table
 
 MEASUREMENTS = [
@@ -123,3 +123,30 @@ def crab_elastic_net_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective value of the penalised age model after each iteration."""
     model, _ = elastic_net_model(spark, data_dir)
     return training_history(spark, model)
+
+
+def cluster_vectors(vectors: DataFrame, k: int = 2, max_iter: int = 20, seed: int = 1) -> DataFrame:
+    """Assign each row's ``features`` vector to the nearest of ``k`` k-means centres.
+
+    Returns ``features, cluster, centre, cost``, where the cost is the squared
+    distance to the centre.  Equal vectors get equal rows; ties go to the first
+    centre.  Without vectors the result is empty.
+    """
+    rows = vectors.select(vector_to_array("features").alias("features"))
+    if vectors.isEmpty():
+        centres = []
+    else:
+        centres = [[float(x) for x in c] for c in fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed).clusterCenters()]
+    choices = F.array(*[F.struct(_squared_distance("features", c).alias("cost"), F.lit(i).alias("cluster"), _numbers(c).alias("centre")) for i, c in enumerate(centres)])
+    if not centres:
+        choices = choices.cast("array<struct<cost:double,cluster:int,centre:array<double>>>")
+    nearest = rows.select("features", F.array_min(choices).alias("best"))
+    return nearest.select("features", "best.cluster", "best.centre", "best.cost")
+
+
+def _numbers(values: list[float]) -> F.Column:
+    return F.array(*[F.lit(v) for v in values])
+
+
+def _squared_distance(col: str, centre: list[float]) -> F.Column:
+    return sum(((F.get(col, F.lit(i)) - F.lit(v)) * (F.get(col, F.lit(i)) - F.lit(v)) for i, v in enumerate(centre)), F.lit(0.0))

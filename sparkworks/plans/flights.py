@@ -141,4 +141,4 @@ def flights_csv_roundtrip(
     """
     path = path or new_scratch_path(spark, "flights-csv")
     write_csv(flights(spark, data_dir), path, sep=sep)
-    return read_csv(spark, path, sep=sep, schema=FLIGHT_SCHEMA)
+    return read_csv(spark, path, sep=sep, schema=FLIGHT_SCHEMA, line_breaks=False)

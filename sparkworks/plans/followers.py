@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.operators.graph import connected_components, degrees, endpoint_ids, frozen, pagerank
+from sparkworks.operators.graph import connected_components, degrees, endpoint_ids, frozen, pagerank, triangle_counts
 from sparkworks.operators.ranking import top_k
 from sparkworks.session import new_scratch_path, read_table
 from sparkworks.sources.text import read_tuple_text, write_tuple_text
@@ -277,3 +277,19 @@ SELECT position, id, username, full_name, rank FROM (
 ) WHERE position <= 5
 """
 )
+
+
+def follower_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triangles of linked users around every user, to find close-knit groups."""
+    return triangle_counts(followers(spark, data_dir))
+
+
+FOLLOWER_TRIANGLES_SQL = """
+WITH links AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM followers WHERE src <> dst),
+t AS (
+  SELECT x.a, x.b, y.b AS c FROM links x JOIN links y ON y.a = x.b JOIN links z ON z.a = x.a AND z.b = y.b
+),
+n AS (SELECT id, count(*) AS n FROM (SELECT unnest([a, b, c]) AS id FROM t) GROUP BY id)
+SELECT id, coalesce(n, 0) AS triangles
+FROM (SELECT src AS id FROM followers UNION SELECT dst FROM followers) LEFT JOIN n USING (id)
+"""

@@ -4,7 +4,8 @@ The feed carries ``line_id``, ``sent_at`` (when the line was written),
 ``arrived_at`` (when it reached the collector) and ``line``.  Redelivered
 copies share a ``line_id`` and are dropped by a watermark-bounded
 deduplication, so they count once even when they land in different
-micro-batches.
+micro-batches.  Lines later than that bound are turned away by Spark; ``finish``
+reports them instead of letting the counts fall short unnoticed.
 """
 
 from __future__ import annotations
@@ -38,6 +39,26 @@ def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
 
 
+class LateLinesError(RuntimeError):
+    """A stream ended with fewer lines counted than it was given."""
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until ``query`` ends; raise ``LateLinesError`` if lines came too late to be counted."""
+    late: dict[int, int] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        for progress in query.recentProgress:
+            dropped = sum(s.numRowsDroppedByWatermark for s in progress.stateOperators)
+            late[progress.batchId] = max(dropped, late.get(progress.batchId, 0))
+    if any(late.values()):
+        raise LateLinesError(
+            f"{sum(late.values())} rows were later than the stream's delay and are not in its result; "
+            "run it again from a new checkpoint with a longer delay"
+        )
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, output_mode: str, trigger: dict) -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**trigger)

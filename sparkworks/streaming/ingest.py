@@ -14,18 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from sparkworks.sources.records import FLIGHT_FIELDS, validate_records
+from sparkworks.streaming.feed import read_line_stream
 
 LANDED_LINE_SCHEMA = "line_id bigint, file string, line_no int, line string"
 
 
-def read_landed_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A streaming frame over landed line files, `max_files_per_trigger` files per micro-batch."""
-    return (
-        spark.readStream.format("parquet")
-        .schema(LANDED_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .load(path)
-    )
+def read_landed_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Landed line files as a stream, so many files per micro-batch; ``None`` takes all that have landed."""
+    return read_line_stream(spark, path, schema=LANDED_LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
 
 def start_flight_ingest(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import itertools
 import random
 
 import numpy as np
@@ -22,6 +23,7 @@ from sparkworks.operators.graph import (
     pagerank,
     relationship_facts,
     subgraph,
+    triangle_counts,
     triplets,
 )
 from tests.helpers import rows_of
@@ -336,3 +338,18 @@ def test_route_components_match_a_plain_search(spark, sf001):
     reachable = reach(min(degree, key=lambda v: (-degree[v], v)), out)
     want = {(v, min(reach(v, both)), v in reachable) for v in degree}
     assert {tuple(r) for r in route_components(spark, sf001).collect()} == want
+
+
+def test_triangles_match_a_count_of_all_triples(spark):
+    rng = random.Random(5)
+    # One vertex that everybody links to, repeats, loops, both directions, and a vertex with only a loop.
+    edges = [(0, k) for k in range(1, 25)] + [(rng.randrange(25), rng.randrange(25)) for _ in range(120)] + [(0, 1), (99, 99)]
+    linked = {frozenset(e) for e in edges if e[0] != e[1]}
+    want = dict.fromkeys({v for e in edges for v in e}, 0)
+    for triple in itertools.combinations(sorted(want), 3):
+        if all(frozenset(p) in linked for p in itertools.combinations(triple, 2)):
+            for v in triple:
+                want[v] += 1
+    found = triangle_counts(spark.createDataFrame(edges, "src long, dst long"))
+    assert {r["id"]: r["triangles"] for r in found.collect()} == want
+    assert triangle_counts(spark.createDataFrame([], "src long, dst long")).count() == 0

@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
+from sparkworks.plans.crabs import cluster_vectors
+from sparkworks.plans.people import republish_people
 from sparkworks.sources.delimited import (
     header_keyed_maps,
     parse_whitespace_table,
@@ -208,3 +210,37 @@ def test_separators_are_taken_literally(spark):
     valid, quarantine = validate_records(lines, [("a", "string"), ("b", "int")], keep=("file", "line_no"), sep="|")
     assert [(r.a, r.b) for r in valid.collect()] == [("x", 2)]
     assert [r.line_no for r in quarantine.collect()] == [2]
+
+
+# Made-up text with everything that delimited files give a meaning to.
+ODD_TEXTS = [None, "", " ", "a,b;c", 'say "x"', '"', "back\\slash\\", '\\"', "two\nlines", "a\r\nb", "end\r", "\u0001", "#no comment", "É 漢", " pad "]
+
+
+def test_csv_keeps_every_text(spark, scratch):
+    path = os.path.join(scratch, "texts")
+    rows = spark.createDataFrame([(a, b) for a in ODD_TEXTS for b in ODD_TEXTS], "a string, b string")
+    write_csv(rows, path, sep=";")
+    assert rows_of(read_csv(spark, path, sep=";", schema="a string, b string")) == rows_of(rows)
+
+
+def test_people_are_republished_whole_and_never_over_a_folder(spark, scratch):
+    given, target = os.path.join(scratch, "given"), os.path.join(scratch, "target")
+    people = spark.createDataFrame([(t, n, t) for n, t in enumerate(ODD_TEXTS)] + [(None, None, None)] * 2, "name string, age long, job string")
+    write_csv(people, given, header=False)
+    published = republish_people(spark, given, target)
+    assert published.columns == ["Nombre", "age", "job"]
+    assert rows_of(published) == rows_of(people)
+    with pytest.raises(AnalysisException, match="already exists"):
+        republish_people(spark, given, target)
+    assert rows_of(published) == rows_of(people)
+
+
+def test_vectors_from_text_go_to_their_nearest_centre(spark, scratch):
+    path = os.path.join(scratch, "vectors")
+    spark.createDataFrame([("0 0",), ("0 2",), ("0 2",), ("",), ("10 0",), ("10 2",)], "value string").write.text(path)
+    got = cluster_vectors(read_dense_vectors(spark, path)).collect()
+    assert len(got) == 5
+    assert {(r.features[0], r.centre[0]) for r in got} == {(0.0, 0.0), (10.0, 10.0)}
+    for r in got:
+        assert r.cost == pytest.approx(sum((a - b) ** 2 for a, b in zip(r.features, r.centre)))
+    assert cluster_vectors(read_dense_vectors(spark, path).limit(0)).count() == 0

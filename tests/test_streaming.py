@@ -6,8 +6,12 @@ import os
 import time
 from datetime import datetime, timedelta
 
+import pytest
+
 from sparkworks.streaming.feed import (
+    LateLinesError,
     batch_top_words,
+    finish,
     read_batch_word_count,
     read_line_stream,
     read_running_word_count,
@@ -118,3 +122,18 @@ def test_interval_counts_restart_every_micro_batch(spark, scratch):
     assert got == sorted([(0, "x", 2), (0, "y", 1), (1, "x", 1), (1, "z", 1)], key=repr)
     top = rows_of(interval_preview(read_interval_word_count(spark, sink), 1).select("batch_id", "word", "n"))
     assert top == sorted([(0, "x", 2), (1, "x", 1)], key=repr)
+
+
+def test_a_stream_that_turned_lines_away_says_so(spark, scratch):
+    landing, sink, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    glob = os.path.join(landing, "*", "*.parquet")
+    land(spark, [(1, T0, T0, "a")], FEED, landing, "c1")
+    land(spark, [(2, T0, T0 + timedelta(minutes=1), "b")], FEED, landing, "c2")
+    finish(start_running_word_count(read_line_stream(spark, glob), sink, ckpt))
+    # An hour older than what has been counted.
+    land(spark, [(3, T0, T0 - timedelta(hours=1), "lost")], FEED, landing, "c3")
+    with pytest.raises(LateLinesError, match="1 rows"):
+        finish(start_running_word_count(read_line_stream(spark, glob), sink, ckpt))
+    again = [os.path.join(scratch, p) for p in ("out-2", "ckpt-2")]
+    finish(start_running_word_count(read_line_stream(spark, glob), *again, dedupe_delay="2 hours"))
+    assert rows_of(read_running_word_count(spark, again[0])) == [("a", 1), ("b", 1), ("lost", 1)]
