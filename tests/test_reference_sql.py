@@ -58,6 +58,7 @@ CASES = [
     (followers.follower_degrees, followers.FOLLOWER_DEGREES_SQL),
     (followers.most_followed_users, followers.MOST_FOLLOWED_USERS_SQL),
     (followers.follow_sentences, followers.FOLLOW_SENTENCES_SQL),
+    (followers.follower_triangles, followers.FOLLOWER_TRIANGLES_SQL),
     (followers.profile_subgraph_edges, followers.PROFILE_SUBGRAPH_EDGES_SQL),
     (followers.follower_components, followers.FOLLOWER_COMPONENTS_SQL),
     (followers.masked_components, followers.MASKED_COMPONENTS_SQL),
