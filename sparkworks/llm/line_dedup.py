@@ -113,8 +113,12 @@ def _neighbourhoods(buckets: int):
 
 
 def later_lines(entries: np.ndarray) -> np.ndarray:
-    """Hashes of the lines that have an earlier line within one edit among ``entries``."""
-    entries = entries[np.lexsort((entries["line_no"], entries["doc"], entries["gap"], entries["variant"]))]
+    """Hashes of the lines that have an earlier line within one edit among ``entries``.
+
+    Repeated rows bring equal entries, which count once.
+    """
+    entries = entries[np.lexsort((entries["line_hash"], entries["line_no"], entries["doc"], entries["gap"], entries["variant"]))]
+    entries = entries[np.concatenate(([True], entries[1:] != entries[:-1]))]
     same = entries["variant"][1:] == entries["variant"][:-1]
     replaced = np.concatenate(([False], same & (entries["gap"][1:] == entries["gap"][:-1]) & (entries["gap"][1:] >= 0)))
     start = np.maximum.accumulate(np.where(np.concatenate(([True], ~same)), np.arange(len(entries)), 0))

@@ -53,3 +53,13 @@ def test_copies_go_and_the_earliest_stays(spark):
     kept = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert kept == {2: text, 5: "no words repeat in this other line at all\nshort one", None: None}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_keep_the_earliest_line(spark):
+    """The lines are made up; the second differs from the first by one word."""
+    first, near_first = "one made up line that has nine words here", "one made up line that has nine words there"
+    rows = [(1, first), (1, first), (None, "a " + near_first), (None, "a " + near_first), (3, near_first)]
+    found = repeated_lines(spark.createDataFrame(rows[:2] + rows[4:], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.removed_lines) for r in found) == [(1, []), (1, []), (3, [0])]
+    found = repeated_lines(spark.createDataFrame(rows[2:], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.removed_lines) for r in found) == [(0, []), (0, []), (3, [0])]
