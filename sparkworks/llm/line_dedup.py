@@ -26,7 +26,7 @@ from sparkworks.llm.saved import SMALL_ROWS, row_key, saved
 from sparkworks.llm.text_arrays import LOWER, mix, powers
 from sparkworks.session import read_table
 
-#: Shorter lines (headings, greetings) repeat by nature and stay.
+#: Shorter lines are compared for equality only: one word is too much of them.
 MIN_WORDS = 8
 #: A document that keeps a smaller share of its words is a copy and goes.
 MIN_WORDS_LEFT = 0.2
@@ -51,6 +51,8 @@ def _half_keys(words: list[bytes]) -> list[int]:
 
 
 def _lines(min_words: int):
+    """Every line that has ``min_words``, and the halves of those long enough for near ones."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(0, len(batch), 200):
@@ -62,7 +64,7 @@ def _lines(min_words: int):
                         words = line.split()
                         total += len(words)
                         if len(words) >= min_words:
-                            own.append({"line_no": k, "line_hash": _hash(words), "words": len(words), "halves": _half_keys(words)})
+                            own.append({"line_no": k, "line_hash": _hash(words), "words": len(words), "halves": _half_keys(words) if len(words) >= MIN_WORDS else []})
                     totals.append(total)
                     found.append(own)
                 yield pa.RecordBatch.from_arrays(
@@ -133,11 +135,12 @@ def _later(table: pa.Table) -> pa.Table:
     return pa.table({"line_hash": pa.array(later_lines(found), pa.int64())})
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """The lines of every row of ``docs`` (``doc_id, text``) that repeat an earlier one.
 
     Returns ``doc_key, doc_id, n_words, removed_words, removed_lines`` (line numbers)
-    for each row.  Words compare with ``A-Z`` lower-cased.  Null text is empty, a null
+    for each row.  Lines of fewer than ``min_words`` words are left out, and lines of fewer
+    than ``MIN_WORDS`` repeat only when equal.  Words compare with ``A-Z`` lower-cased.  Null text is empty, a null
     ``doc_id`` comes first, and rows equal in ``doc_id`` and text keep the same lines.
     """
     buckets = min(max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 65536)
@@ -180,8 +183,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated lines, and without documents that were hardly anything else."""
-    found = repeated_lines(docs).where(f"removed_words = 0 or n_words - removed_words >= {MIN_WORDS_LEFT} * n_words")
+    """``docs`` without repeated lines, and without documents that were hardly anything else.
+
+    Lines of fewer than ``MIN_WORDS`` words (headings, greetings) repeat by nature and stay.
+    """
+    found = repeated_lines(docs, MIN_WORDS).where(f"removed_words = 0 or n_words - removed_words >= {MIN_WORDS_LEFT} * n_words")
     return rewrite_lines(docs, found.select("doc_key", "removed_lines").dropDuplicates(["doc_key"]))
 
 

@@ -15,10 +15,10 @@ def near(a, b):
 
 def brute_removed(texts, min_words=8):
     lines = [(doc, k, line.lower().split()) for doc in sorted(texts) for k, line in enumerate((texts[doc] or "").split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= min_words]
+    lines = [x for x in lines if x[2]]
     out = {doc: [] for doc in texts}
     for k, (doc, number, words) in enumerate(lines):
-        if any(near(words, other[2]) for other in lines[:k]):
+        if any(words == x or min(len(words), len(x)) >= min_words and near(words, x) for _, _, x in lines[:k]):
             out[doc].append(number)
     return out
 
@@ -40,7 +40,7 @@ def test_removed_lines_equal_brute_force(spark):
     rng = random.Random(8)
     lines = made_up_lines(rng)
     texts = {k * 3 % 101: "\n".join(rng.choices(lines, k=rng.randrange(1, 9))) for k in range(60)}
-    texts |= {500: None, 501: "", 502: "\n\n", 503: "x " * 5000}
+    texts |= {500: None, 501: "", 502: "\n\n", 503: "x " * 5000, 504: "Yes.\nno\n \nyes.", 505: "no way\nNo"}
     docs = spark.createDataFrame([(k, t, 1) for k, t in texts.items()], "doc_id long, text string, line_no int")
     found = {r.doc_id: r.removed_lines for r in repeated_lines(docs).collect()}
     assert found == brute_removed(texts)
