@@ -1,9 +1,10 @@
 """Removing lines that repeat, or nearly repeat, an earlier line of the corpus.
 
 Two lines are near when one word replaced, added or left out turns one into the
-other.  The earliest line (smallest ``doc_id``, then line number) stays.
+other; from 32 words on, one word in 16 may differ (see ``long_lines``).  The earliest
+line (smallest ``doc_id``, then line number) stays.
 
-Equal lines meet by hash.  Near lines share one half, since a single edit leaves
+Equal lines meet by hash.  Shorter near lines share one half, since a single edit leaves
 the other half as it was: only lines that share a half with another line emit
 their deletion neighbourhood, every variant with one word left out.  Variants carry
 the place of the missing word, so equal variants prove the edit distance and a
@@ -21,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkworks.llm.long_lines import LONG, later_long_lines
 from sparkworks.llm.quality import rewrite_lines, signed
 from sparkworks.llm.saved import SMALL_ROWS, row_key, saved
 from sparkworks.llm.text_arrays import LOWER, mix, powers
@@ -51,7 +53,7 @@ def _half_keys(words: list[bytes]) -> list[int]:
 
 
 def _lines(min_words: int):
-    """Every line that has ``min_words``, and the halves of those long enough for near ones."""
+    """Every line that has ``min_words``, and the halves of those that one edit makes near."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +66,7 @@ def _lines(min_words: int):
                         words = line.split()
                         total += len(words)
                         if len(words) >= min_words:
-                            own.append({"line_no": k, "line_hash": _hash(words), "words": len(words), "halves": _half_keys(words) if len(words) >= MIN_WORDS else []})
+                            own.append({"line_no": k, "line_hash": _hash(words), "words": len(words), "halves": _half_keys(words) if MIN_WORDS <= len(words) < LONG else []})
                     totals.append(total)
                     found.append(own)
                 yield pa.RecordBatch.from_arrays(
@@ -163,7 +165,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     later = (
         rows.join(by_text, "doc_key").select("doc_order", "text", "line_nos")
         .mapInArrow(_neighbourhoods(buckets), "bucket int, entries binary")
-        .groupBy("bucket").applyInArrow(_later, "line_hash long").distinct()
+        .groupBy("bucket").applyInArrow(_later, "line_hash long")
+        .union(later_long_lines(rows, firsts, buckets)).distinct()
     )
     decided = firsts.select("line_hash", F.col("doc_key").alias("first_key"), F.col("line_no").alias("first_no")).join(
         later.withColumn("near", F.lit(True)), "line_hash", "left"

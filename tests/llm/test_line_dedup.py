@@ -6,11 +6,16 @@ from sparkworks.llm.line_dedup import drop_repeated_lines, repeated_lines
 
 
 def near(a, b):
-    if abs(len(a) - len(b)) > 1:
+    """Whether the edit distance in words is within one, or a 16th of the longer line."""
+    most = max(1, max(len(a), len(b)) // 16)
+    if abs(len(a) - len(b)) > most:
         return False
-    front = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    back = next((k for k, (x, y) in enumerate(zip(a[::-1], b[::-1])) if x != y), min(len(a), len(b)))
-    return front + back >= max(len(a), len(b)) - 1
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1] <= most
 
 
 def brute_removed(texts, min_words=8):
@@ -63,3 +68,24 @@ def test_repeated_rows_keep_the_earliest_line(spark):
     assert sorted((r.doc_id, r.removed_lines) for r in found) == [(1, []), (1, []), (3, [0])]
     found = repeated_lines(spark.createDataFrame(rows[2:], "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.removed_lines) for r in found) == [(0, []), (0, []), (3, [0])]
+
+
+def test_long_lines_may_differ_in_more_words(spark):
+    """Random lines of 28 to 120 words, their edited copies, and lines that share only a passage."""
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(400)}"
+    passage = [word() for _ in range(20)]
+    pool = [[word() for _ in range(rng.randrange(28, 120))] for _ in range(12)]
+    pool += [[*(word() for _ in range(10)), *passage, *(word() for _ in range(10))] for _ in range(8)]
+    for _ in range(130):
+        line = list(rng.choice(pool))
+        for _ in range(rng.randrange(len(line) // 12 + 1)):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randrange(2)] = [word()] if rng.random() < 0.7 else []
+        pool.append(line)
+    rng.shuffle(pool)
+    texts = {k: "\n".join(map(" ".join, pool[3 * k : 3 * k + 3])) for k in range(50)}
+    expected = brute_removed(texts)
+    assert 20 < sum(map(len, expected.values())) < 130
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.removed_lines for r in repeated_lines(docs).collect()} == expected
