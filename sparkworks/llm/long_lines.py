@@ -6,7 +6,7 @@ it was, and the smallest hash among ``SPAN`` neighbouring word groups of that ru
 stands in both lines.  Lines that share an anchor are compared by length and by which words
 they hold an odd number of times, which rules pairs out exactly; the rest are compared word
 by word.  A line needs one earlier near line only, so a large group of near lines is compared
-with its first ones and not pair by pair.
+with its first ones, and pair by pair only where those are not near after all.
 """
 
 from __future__ import annotations
@@ -20,17 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.llm.quality import signed
-from sparkworks.llm.saved import saved
+from sparkworks.llm.saved import SMALL_ROWS, saved
 from sparkworks.llm.text_arrays import LOWER, find_words, hash_spans, hash_windows, text_blocks
 
 WORDS_PER_EDIT = 16
 #: From this length on, two lines may differ by two words or more.
 LONG = 2 * WORDS_PER_EDIT
 GRAM, SPAN = 6, 5
+#: So many earlier lines are compared before the others.
+FIRST_PAIRS = 4
 
 _RUN = GRAM + SPAN - 1
-_PLACE = np.dtype([("anchor", "<u8"), ("line_hash", "<i8")])
-_ENTRY = np.dtype([("anchor", "<u8"), ("line_hash", "<i8"), ("doc", "<i8"), ("line_no", "<i4"), ("words", "<i4"), ("odd", "<u8", 4), ("asks", "?")])
+#: Halves of the hashes; a chance match only brings a line more to compare.
+_PLACE = np.dtype([("anchor", "<u4"), ("line_half", "<i4")])
+_ENTRY = np.dtype([("anchor", "<u8"), ("line_hash", "<i8"), ("doc", "<i8"), ("line_no", "<i4"), ("words", "<i4"), ("odd", "<u8", 2), ("asks", "?")])
 
 
 def edits_allowed(words):
@@ -60,9 +63,9 @@ def within_edits(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     return False
 
 
-def _packed(found: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _packed(found: np.ndarray, anchors: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Entries by hash bucket of their anchor."""
-    bucket = (found["anchor"] % np.uint64(buckets)).astype(np.uint16)
+    bucket = (anchors % np.uint64(buckets)).astype(np.uint16)
     found, cuts = found[np.argsort(bucket, kind="stable")], np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
     full = np.flatnonzero(np.diff(cuts))
     return pa.RecordBatch.from_arrays(
@@ -102,8 +105,8 @@ def _places(buckets: int):
                 inside = long[own] & (own == line[_RUN - 1 :][: len(anchors)])
                 inside[1:] &= (anchors[1:] != anchors[:-1]) | (own[1:] != own[:-1])
                 found = np.zeros(np.count_nonzero(inside), _PLACE)
-                found["anchor"], found["line_hash"] = anchors[inside], hashes[own[inside]]
-                yield _packed(found, buckets)
+                found["anchor"], found["line_half"] = anchors[inside] >> np.uint64(32), hashes[own[inside]] >> 32
+                yield _packed(found, anchors[inside], buckets)
 
     return run
 
@@ -111,25 +114,24 @@ def _places(buckets: int):
 def _sharing(table: pa.Table) -> pa.Table:
     """The lines that share an anchor with a different line."""
     found = _unpacked(table, _PLACE)
-    found = found[np.lexsort((found["line_hash"], found["anchor"]))]
-    other = (found["anchor"][1:] == found["anchor"][:-1]) & (found["line_hash"][1:] != found["line_hash"][:-1])
-    return pa.table({"line_hash": np.unique(np.concatenate([found["line_hash"][1:][other], found["line_hash"][:-1][other]]))})
+    found = found[np.lexsort((found["line_half"], found["anchor"]))]
+    other = (found["anchor"][1:] == found["anchor"][:-1]) & (found["line_half"][1:] != found["line_half"][:-1])
+    return pa.table({"line_half": np.unique(np.concatenate([found["line_half"][1:][other], found["line_half"][:-1][other]]))})
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word hashes of the wanted lines."""
+    """The wanted lines, lower-cased and with single spaces."""
     for batch in batches:
         for row in range(0, len(batch), 500):
             found = []
             for item in batch.slice(row, 500).to_pylist():
                 lines = item["text"].encode().translate(bytes(LOWER)).split(b"\n")
                 for k in item["line_nos"]:
-                    words = lines[k].split()
-                    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-                    found.append((signed(xxhash.xxh3_64_intdigest(b" ".join(words))), item["doc_order"], k, hashes.tobytes()))
+                    line = b" ".join(lines[k].split())
+                    found.append((signed(xxhash.xxh3_64_intdigest(line)), item["doc_order"], k, line))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                ["line_hash", "doc_order", "line_no", "words"],
+                ["line_hash", "doc_order", "line_no", "line"],
             )
 
 
@@ -141,21 +143,26 @@ def _entries(buckets: int):
             for row in range(0, len(batch), 2000):
                 entries = [np.zeros(0, _ENTRY)]
                 for item in batch.slice(row, 2000).to_pylist():
-                    words = np.frombuffer(item["words"], np.uint64)
+                    words = item["line"].split()
+                    words = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
                     anchors = np.unique(_smallest(words))
                     own = np.zeros(len(anchors), _ENTRY)
                     own["anchor"], own["words"], own["asks"] = anchors, len(words), item["asks"]
                     own["line_hash"], own["doc"], own["line_no"] = item["line_hash"], item["doc_order"], item["line_no"]
-                    odd = np.bincount((words >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+                    odd = np.bincount((words >> np.uint64(57)).astype(np.int64), minlength=128) & 1
                     own["odd"] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
                     entries.append(own)
-                yield _packed(np.concatenate(entries), buckets)
+                entries = np.concatenate(entries)
+                yield _packed(entries, entries["anchor"], buckets)
 
     return run
 
 
-def possible_pairs(entries: np.ndarray, every: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of asking lines and of earlier lines that may be near: every one, or the first for each anchor."""
+def possible_pairs(entries: np.ndarray, limit: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of asking lines and of earlier lines that may be near, ``limit`` for each anchor.
+
+    The third array tells whether the asking line may have more.
+    """
     entries = entries[np.lexsort((entries["line_hash"], entries["line_no"], entries["doc"], entries["anchor"]))]
     again = (entries["anchor"][1:] == entries["anchor"][:-1]) & (entries["line_hash"][1:] == entries["line_hash"][:-1])
     entries = entries[np.concatenate(([True], ~again))]
@@ -163,6 +170,7 @@ def possible_pairs(entries: np.ndarray, every: bool) -> tuple[np.ndarray, np.nda
     start = np.maximum.accumulate(np.where(new, np.arange(len(entries)), 0))
     place = np.arange(len(entries)) - start
     asking, step, found = np.flatnonzero(entries["asks"] & (place > 0)), 0, [np.zeros((0, 2), np.int64)]
+    hits, cut = np.zeros(len(entries), np.int64), [np.zeros(0, np.int64)]
     while len(asking):
         earlier = start[asking] + step
         n, m = entries["words"][asking], entries["words"][earlier]
@@ -171,16 +179,20 @@ def possible_pairs(entries: np.ndarray, every: bool) -> tuple[np.ndarray, np.nda
         near = (abs(n - m) <= most) & (apart <= 2 * most)
         found.append(np.stack([entries["line_hash"][asking[near]], entries["line_hash"][earlier[near]]], axis=1))
         step += 1
-        asking = asking if every else asking[~near]
+        hits[asking] += near
         asking = asking[place[asking] > step]
+        if limit:
+            full = hits[asking] >= limit
+            cut.append(entries["line_hash"][asking[full]])
+            asking = asking[~full]
     pairs = np.unique(np.concatenate(found), axis=0)
-    return pairs[:, 0], pairs[:, 1]
+    return pairs[:, 0], pairs[:, 1], np.isin(pairs[:, 0], np.concatenate(cut))
 
 
-def _pairs(every: bool):
+def _pairs(limit: int | None):
     def run(table: pa.Table) -> pa.Table:
-        later, earlier = possible_pairs(_unpacked(table, _ENTRY), every)
-        return pa.table({"line_hash": later, "earlier": earlier})
+        later, earlier, more = possible_pairs(_unpacked(table, _ENTRY), limit)
+        return pa.table({"line_hash": later, "earlier": earlier, "more": more})
 
     return run
 
@@ -188,10 +200,13 @@ def _pairs(every: bool):
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = []
-        for a, b in zip(batch.column("words"), batch.column("earlier_words"), strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+        for a, b in zip(batch.column("line").to_pylist(), batch.column("earlier_line").to_pylist(), strict=True):
+            a, b, numbers = a.split(), b.split(), {}
+            a, b = (np.array([numbers.setdefault(w, len(numbers)) for w in x]) for x in (a, b))
             near.append(within_edits(a, b, int(edits_allowed(max(len(a), len(b))))))
-        yield pa.RecordBatch.from_arrays([batch.column("line_hash"), pa.array(near, pa.bool_())], ["line_hash", "near"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("line_hash"), batch.column("more"), pa.array(near, pa.bool_())], ["line_hash", "more", "near"]
+        )
 
 
 def later_long_lines(rows: DataFrame, firsts: DataFrame, buckets: int) -> DataFrame:
@@ -201,24 +216,32 @@ def later_long_lines(rows: DataFrame, firsts: DataFrame, buckets: int) -> DataFr
     (``line_hash, doc_key, line_no``).
     """
     packed = "bucket int, entries binary"
-    sharing = rows.select("text").mapInArrow(_places(buckets), packed).groupBy("bucket").applyInArrow(_sharing, "line_hash long").distinct()
-    wanted = firsts.join(sharing, "line_hash").groupBy("doc_key").agg(F.collect_list("line_no").alias("line_nos"))
+    sharing = rows.select("text").mapInArrow(_places(buckets), packed).groupBy("bucket").applyInArrow(_sharing, "line_half int").distinct()
+    half = F.shiftright("line_hash", 32).cast("int").alias("line_half")
+    wanted = saved(firsts.select(half, "doc_key", "line_no").join(sharing, "line_half").select("doc_key", "line_no"), "long-line-candidates")
+    by_text = wanted.groupBy("doc_key").agg(F.collect_list("line_no").alias("line_nos"))
+    by_text = F.broadcast(by_text) if wanted.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else by_text
     lines = saved(
-        rows.join(wanted, "doc_key").select("doc_order", "text", "line_nos")
-        .mapInArrow(_words, "line_hash long, doc_order long, line_no int, words binary"),
+        rows.join(by_text, "doc_key").select("doc_order", "text", "line_nos")
+        .mapInArrow(_words, "line_hash long, doc_order long, line_no int, line binary"),
         "long-lines",
     )
-    earlier = lines.select(F.col("line_hash").alias("earlier"), F.col("words").alias("earlier_words"))
-
-    def compared(asking: DataFrame, every: bool) -> DataFrame:
-        pairs = asking.mapInArrow(_entries(buckets), packed).groupBy("bucket").applyInArrow(_pairs(every), "line_hash long, earlier long").distinct()
-        both = pairs.join(earlier, "earlier").join(lines.select("line_hash", "words"), "line_hash")
-        near = both.select("line_hash", "words", "earlier_words").mapInArrow(_near, "line_hash long, near boolean")
-        return saved(near.groupBy("line_hash").agg(F.max("near").alias("near")), "compared-lines")
-
-    once = compared(lines.withColumn("asks", F.lit(True)), False)
-    open_lines = once.where("not near").select("line_hash", F.lit(True).alias("asks"))
-    if open_lines.isEmpty():
-        return once.where("near").select("line_hash")
-    again = compared(lines.join(open_lines, "line_hash", "left").withColumn("asks", F.coalesce("asks", F.lit(False))), True)
-    return once.union(again).where("near").select("line_hash")
+    earlier = lines.select(F.col("line_hash").alias("earlier"), F.col("line").alias("earlier_line"))
+
+    def compared(asking: DataFrame, limit: int | None) -> DataFrame:
+        pairs = (
+            asking.mapInArrow(_entries(buckets), packed)
+            .groupBy("bucket").applyInArrow(_pairs(limit), "line_hash long, earlier long, more boolean")
+            .groupBy("line_hash", "earlier").agg(F.max("more").alias("more"))
+        )
+        both = pairs.join(earlier, "earlier").join(lines.select("line_hash", "line"), "line_hash")
+        near = both.select("line_hash", "more", "line", "earlier_line").mapInArrow(_near, "line_hash long, more boolean, near boolean")
+        return saved(near.groupBy("line_hash").agg(F.max("near").alias("near"), F.max("more").alias("more")), "compared-lines")
+
+    once = compared(lines.withColumn("asks", F.lit(True)), FIRST_PAIRS)
+    near = once.where("near").select("line_hash")
+    undecided = once.where("more and not near").select("line_hash", F.lit(True).alias("asks"))
+    if undecided.isEmpty():
+        return near
+    again = compared(lines.join(undecided, "line_hash", "left").withColumn("asks", F.coalesce("asks", F.lit(False))), None)
+    return near.union(again.where("near").select("line_hash"))
