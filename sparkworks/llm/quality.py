@@ -1,8 +1,8 @@
 """Quality rules: text measures and cross-document line frequency.
 
 Lines are normalised (``A-Z`` lower-cased, digits as 0, white space runs as one
-space) and hashed.  A line that stands in more than a share of a host's distinct
-texts is page furniture: it goes from every document of that host but the first
+space) and hashed.  A line that stands in 20 or more of a host's distinct texts, however
+many the host has, is page furniture: it goes from every document of that host but the first
 one, and a document with too few words left is rejected.  The first document
 keeps its lines, so a large group of copies never vanishes as a whole.
 """
@@ -23,7 +23,6 @@ from sparkworks.session import read_table
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MAX_LINE_SHARE = 0.1
 MIN_LINE_DOCUMENTS = 20
 MIN_WORDS_LEFT = 0.2
 
@@ -101,7 +100,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def judge_documents(docs: DataFrame, max_line_share: float = MAX_LINE_SHARE) -> DataFrame:
+def judge_documents(docs: DataFrame) -> DataFrame:
     """Measure and judge every row of ``docs`` (``doc_id, text, source``).
 
     Returns ``doc_key, doc_id``, the measures, ``base_failed``, ``kept`` and
@@ -114,15 +113,12 @@ def judge_documents(docs: DataFrame, max_line_share: float = MAX_LINE_SHARE) ->
     )
     profiles = saved(rows.mapInArrow(_profiles, _PROFILE), "line-profiles")
     lines = profiles.select("doc_key", "doc_id", "source", "text_hash", F.inline("lines"))
-    texts = profiles.groupBy("source", "text_hash").count().groupBy("source").agg(F.count("*").alias("host_texts"))
     frequent = (
         lines.groupBy("source", "line_hash", "text_hash")
         .agg(F.min("doc_id").alias("first_doc"))
         .groupBy("source", "line_hash")
         .agg(F.count("*").alias("line_texts"), F.min("first_doc").alias("first_doc"))
         .where(F.col("line_texts") >= MIN_LINE_DOCUMENTS)
-        .join(texts, "source")
-        .where(F.col("line_texts") > max_line_share * F.col("host_texts"))
         .select("source", "line_hash", "first_doc")
     )
     removed = (

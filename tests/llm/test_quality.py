@@ -49,5 +49,13 @@ def test_page_furniture_goes_and_the_first_document_keeps_it(spark):
     assert keep_good_documents(docs).columns == docs.columns
 
 
+def test_furniture_of_a_few_pages_goes_from_a_large_host(spark):
+    footer = "All rights reserved " + words(300, 9)
+    rows = [(k, words(60, k + 10) + (f"\n{footer}" if k % 12 == 0 else ""), "en", "a", 1, "x") for k in range(300)]
+    found = {r.doc_id: r for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {k for k, r in found.items() if r.removed_lines} == set(range(12, 300, 12))
+    assert {k for k, r in found.items() if not r.kept} == set(range(12, 300, 12))
+
+
 def test_empty_table(spark):
     assert keep_good_documents(spark.createDataFrame([], SCHEMA)).count() == 0
