@@ -139,15 +139,16 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     edited = rows.join(starts, "key").select("key", F.concat(kept, "start").alias("edited")).select(
         "key", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), fingerprint(F.col("edited")).alias("edited_fingerprint")
     )
-    shown = F.lower(F.hex("print")).alias("fingerprint")
-    next_prints = prints.select(F.col("key").alias("next_key"), shown.alias("next_fingerprint")).distinct()
+    # Repeated rows have equal fingerprints.  Both joins below read the same shuffle of them.
+    known = prints.groupBy("key").agg(F.first("print").alias("print"))
+    after = order.join(known, F.col("next_key") == F.col("key")).select(F.col("own_key").alias("key"), "n_chars", F.col("print").alias("next_print"))
+    shown = lambda name: F.lower(F.hex(name))
     return (
-        order.join(next_prints, "next_key")
-        .join(prints.select("key", shown).distinct(), F.col("own_key") == F.col("key"))
-        .drop("key")
-        .join(edited.withColumnRenamed("key", "own_key"), "own_key")
+        edited.join(known, "key")
+        .join(after, "key")
+        .withColumns({"fingerprint": shown("print"), "next_fingerprint": shown("next_print")})
         .select(
-            F.col("own_key.id").alias(id_col),
+            F.col("key.id").alias(id_col),
             F.col("n_chars").cast("long").alias("n_chars"),
             "edited_sha256",
             "fingerprint",
