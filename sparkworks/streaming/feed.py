@@ -2,10 +2,13 @@
 
 The feed carries ``line_id``, ``sent_at`` (when the line was written),
 ``arrived_at`` (when it reached the collector) and ``line``.  Redelivered
-copies share a ``line_id`` and are dropped by a watermark-bounded
-deduplication, so they count once even when they land in different
-micro-batches.  Lines later than that bound are turned away by Spark; ``finish``
-reports them instead of letting the counts fall short unnoticed.
+copies share a ``line_id`` and count once, however much later they come and
+whether or not the stream was restarted: the ids of all counted lines stay in
+the checkpointed state.  That state is keyed, so a micro-batch looks up its own
+ids only, and lies in RocksDB on the executors' disks, so its size is not
+bound by their memory.  A feed too long to remember can forget ids after a
+delay; Spark then turns later lines away, and ``finish`` reports them instead of
+letting the counts fall short unnoticed.
 """
 
 from __future__ import annotations
@@ -17,6 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkworks.functions.text import WHITESPACE_CLASS, split_text
 from sparkworks.operators.ranking import top_k_per_group
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 FEED_SCHEMA = "line_id bigint, sent_at timestamp, arrived_at timestamp, line string"
 
 
@@ -61,8 +67,15 @@ def finish(query: StreamingQuery) -> None:
 
 def _start(stream: DataFrame, handler, checkpoint: str, output_mode: str, trigger: dict) -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**trigger)
-    return writer.foreachBatch(handler).start()
+    writer = writer.trigger(**trigger).foreachBatch(handler)
+    # A query takes the session's settings as they are when it starts; a restarted one keeps its first store.
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
 
 
 def _batch_writer(sink: str):
@@ -74,8 +87,11 @@ def _batch_writer(sink: str):
     return write
 
 
-def _dedupe(lines: DataFrame, event_col: str, delay: str) -> DataFrame:
-    return lines.withWatermark(event_col, delay).dropDuplicatesWithinWatermark(["line_id"])
+def _dedupe(lines: DataFrame, forget_after: str | None) -> DataFrame:
+    """Each ``line_id`` once; ids are remembered for good or until ``forget_after`` of arrival time."""
+    if forget_after is None:
+        return lines.dropDuplicates(["line_id"])
+    return lines.withWatermark("arrived_at", forget_after).dropDuplicatesWithinWatermark(["line_id"])
 
 
 def start_batch_word_count(
@@ -84,7 +100,7 @@ def start_batch_word_count(
     checkpoint: str,
     interval: str = "5 seconds",
     trigger: dict | None = None,
-    dedupe_delay: str = "10 minutes",
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Count single-space words per arrival interval; counts restart every interval.
 
@@ -93,7 +109,7 @@ def start_batch_word_count(
     Each micro-batch writes its partial counts; ``read_batch_word_count``
     adds them up per interval.
     """
-    unique = _dedupe(lines, "arrived_at", dedupe_delay)
+    unique = _dedupe(lines, forget_after)
     sink_writer = _batch_writer(sink)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -174,14 +190,14 @@ def start_running_word_count(
     sink: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedupe_delay: str = "10 minutes",
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Running case-insensitive totals per word, kept in checkpointed state.
 
     Each micro-batch writes the words whose totals changed;
     ``read_running_word_count`` keeps each word's latest total.
     """
-    counts = _words(_dedupe(lines, "arrived_at", dedupe_delay)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = _words(_dedupe(lines, forget_after)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, _batch_writer(sink), checkpoint, "update", trigger or {"availableNow": True})
 
 
@@ -200,12 +216,14 @@ def start_windowed_word_count(
 ) -> StreamingQuery:
     """Words per event-time window of ``sent_at``, accepting lines up to ``lateness`` late.
 
-    The watermark on ``sent_at`` bounds both the deduplication state and the
-    window state: a window is dropped from state once the watermark passes
-    it.  Lines without ``sent_at`` are left out.
+    The watermark on ``sent_at`` bounds the window state: a window is dropped once the
+    watermark passes it.  Line ids are remembered for good, so a copy of a line from a
+    dropped window is known as a copy and not reported as late.  Lines without ``sent_at``
+    are left out.
     """
     timed = lines.filter(F.col("sent_at").isNotNull())
-    unique = timed.withWatermark("sent_at", lateness).dropDuplicatesWithinWatermark(["line_id"])
+    # Copies are dropped before the watermark is set, which would take late ones for lost lines.
+    unique = _dedupe(timed, None).withWatermark("sent_at", lateness)
     counts = (
         _words(unique, "sent_at")
         .groupBy(F.window("sent_at", window).alias("w"), "word")

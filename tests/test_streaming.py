@@ -129,11 +129,37 @@ def test_a_stream_that_turned_lines_away_says_so(spark, scratch):
     glob = os.path.join(landing, "*", "*.parquet")
     land(spark, [(1, T0, T0, "a")], FEED, landing, "c1")
     land(spark, [(2, T0, T0 + timedelta(minutes=1), "b")], FEED, landing, "c2")
-    finish(start_running_word_count(read_line_stream(spark, glob), sink, ckpt))
+    finish(start_running_word_count(read_line_stream(spark, glob), sink, ckpt, forget_after="10 minutes"))
     # An hour older than what has been counted.
     land(spark, [(3, T0, T0 - timedelta(hours=1), "lost")], FEED, landing, "c3")
     with pytest.raises(LateLinesError, match="1 rows"):
-        finish(start_running_word_count(read_line_stream(spark, glob), sink, ckpt))
+        finish(start_running_word_count(read_line_stream(spark, glob), sink, ckpt, forget_after="10 minutes"))
     again = [os.path.join(scratch, p) for p in ("out-2", "ckpt-2")]
-    finish(start_running_word_count(read_line_stream(spark, glob), *again, dedupe_delay="2 hours"))
+    finish(start_running_word_count(read_line_stream(spark, glob), *again))
     assert rows_of(read_running_word_count(spark, again[0])) == [("a", 1), ("b", 1), ("lost", 1)]
+
+
+@pytest.mark.parametrize(
+    ("start", "read"),
+    [
+        (start_batch_word_count, read_batch_word_count),
+        (start_running_word_count, read_running_word_count),
+        (start_windowed_word_count, read_windowed_word_count),
+    ],
+)
+def test_a_line_delivered_again_hours_later_counts_once(spark, scratch, start, read):
+    landing, sink, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    glob = os.path.join(landing, "*", "*.parquet")
+    line = (1, T0, T0, "a b")
+    land(spark, [line], FEED, landing, "c1")
+    finish(start(read_line_stream(spark, glob), sink, ckpt))
+    later = T0 + timedelta(hours=9)
+    land(spark, [(2, later, later, "c")], FEED, landing, "c2")
+    finish(start(read_line_stream(spark, glob), sink, ckpt))
+    counted = rows_of(read(spark, sink))
+    # Once exactly as before and once with a new arrival time, each after a restart.
+    for name, copy in (("c3", line), ("c4", (1, T0, later, "a b"))):
+        land(spark, [copy], FEED, landing, name)
+        finish(start(read_line_stream(spark, glob), sink, ckpt))
+        assert rows_of(read(spark, sink)) == counted
+    assert len(counted) == 3
