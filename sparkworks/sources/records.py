@@ -127,6 +127,11 @@ def strict_line_pattern(fields: Sequence[tuple[str, str]], sep: str = ",") -> st
     return "^" + quoted.join(shapes) + "\\z"
 
 
+def header_text(line: Column | str) -> Column:
+    """A line as it is compared with headers: lower case, without one trailing carriage return."""
+    return F.lower(F.regexp_replace(line, "\r\\z", ""))
+
+
 def validate_records(
     lines: DataFrame,
     fields: Sequence[tuple[str, str]] = FLIGHT_FIELDS,
@@ -150,11 +155,11 @@ def validate_records(
     text = F.regexp_replace(F.col(line_col), "\r\\z", "")
     staged = lines.select(*keep, F.col(line_col).alias("_line"), text.alias("_text"))
     if headers is None:
-        headers = staged.filter(F.col(line_no_col) == 0).select(F.lower("_text").alias("_header"))
+        headers = staged.filter(F.col(line_no_col) == 0).select(header_text("_line").alias("_header"))
     headers = headers.distinct()
     body = staged.filter(
         F.regexp_replace("_text", f"{WHITESPACE_CLASS}+", "") != F.lit("")
-    ).withColumn("_header", F.lower("_text"))
+    ).withColumn("_header", header_text("_line"))
     body = size_checked_join(body, headers, "_header", "left_anti")
     shaped = body.select(
         *keep, "_line", F.col("_text").rlike(strict_line_pattern(fields, sep)).alias("_shape"),

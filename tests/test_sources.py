@@ -244,3 +244,15 @@ def test_vectors_from_text_go_to_their_nearest_centre(spark, scratch):
     for r in got:
         assert r.cost == pytest.approx(sum((a - b) ** 2 for a, b in zip(r.features, r.centre)))
     assert cluster_vectors(read_dense_vectors(spark, path).limit(0)).count() == 0
+
+
+def test_only_whole_json_objects_are_accepted(spark):
+    # Made-up lines: repeated keys are valid JSON; the others break one rule of it each.
+    good = ['{"name":"a","name":"b"}', '{"name":"b","x":{"y":1,"y":[2,{}]}}', ' {"name":"b", "n":-1.5e3}\t', "{\"name\":\"b\"}\r"]
+    after = ["]", "}", "} {}", "] {}", "]}", "}]", ' {"b":1}', ',"b":{}', "x", ","]
+    inside = ["'a'", "NaN", "01", "+1", "1.", "tru", '"\t"', '"\\x"', '"\\u12"', '"x', "[1,]", "/**/1", '[{"b":NaN}]', ""]
+    bad = ['{"a":1}' + text for text in after] + ['{"a":%s}' % text for text in inside] + ["{a:1}", "[1]", "5", "{", "null", '{"a" 1}']
+    lines = spark.createDataFrame(list(enumerate(good + bad)), "line_id long, value string")
+    people, refused = parse_json_objects(lines, "name string")
+    assert rows_of(people) == [(k, "b") for k in range(len(good))]
+    assert sorted(r["value"] for r in refused.collect()) == sorted(bad)

@@ -20,7 +20,7 @@ from sparkworks.streaming.feed import (
     start_running_word_count,
     start_windowed_word_count,
 )
-from sparkworks.streaming.ingest import read_ingested, read_landed_lines, start_flight_ingest
+from sparkworks.streaming.ingest import read_ingested, read_landed_lines, read_quarantined, start_flight_ingest
 from tests.helpers import rows_of
 
 T0 = datetime(2026, 3, 1, 12, 0, 0)
@@ -110,6 +110,24 @@ def test_flight_ingest_restart_has_no_duplicates(spark, scratch):
     assert sorted(r["line_id"] for r in spark.read.parquet(bad).collect()) == [3]
 
 
+def test_headers_of_other_micro_batches_are_skipped(spark, scratch):
+    from sparkworks.sources.records import FLIGHT_FIELDS, validate_records
+
+    landing, table, bad, ckpt = (os.path.join(scratch, p) for p in ("in", "table", "bad", "ckpt"))
+    glob = os.path.join(landing, "*", "*.parquet")
+    schema = "line_id long, file string, line_no int, line string"
+    other = HEADER.replace("DOFM", "DAY")
+    first = [(1, "f1", 0, HEADER), (2, "f1", 1, GOOD), (3, "f1", 2, other), (4, "f1", 3, "broken")]
+    second = [(5, "f2", 0, other), (6, "f2", 1, HEADER.lower() + "\r"), (7, "f2", 2, GOOD), (8, "f2", 3, "x,y")]
+    for name, rows in (("c1", first), ("c2", second)):
+        land(spark, rows, schema, landing, name)
+        run(start_flight_ingest(read_landed_lines(spark, glob), table, bad, ckpt))
+    valid, rejected = validate_records(spark.createDataFrame(first + second, schema), FLIGHT_FIELDS)
+    assert rows_of(read_ingested(spark, table).select(*valid.columns)) == rows_of(valid)
+    assert rows_of(read_quarantined(spark, bad, ckpt).select(*rejected.columns)) == rows_of(rejected)
+    assert sorted(r["line_id"] for r in rejected.collect()) == [4, 8]
+
+
 def test_interval_counts_restart_every_micro_batch(spark, scratch):
     from sparkworks.streaming.feed import interval_preview, read_interval_word_count, start_interval_word_count
 
