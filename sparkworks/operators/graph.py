@@ -356,6 +356,48 @@ def pagerank(
     return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
 
 
+def _skip_pass_through(edges: DataFrame, source: int, max_rounds: int) -> tuple[DataFrame, int]:
+    """``edges`` with every chain of pass-through vertices bridged, and the rounds that took.
+
+    A vertex with exactly two neighbours is only passed through: a cheapest path enters it from
+    one and leaves to the other.  So each edge out of such a vertex can start further back, at
+    the vertex where its chain was entered.  Every round joins the stretch before each unfinished
+    edge to it, which doubles the hops it spans.  The number of edges never grows.
+    """
+    near = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    through = (
+        near.groupBy("src")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("dst").alias("_low"), F.max("dst").alias("_high"))
+        .where((F.col("_n") == 2) & (F.col("src") != F.lit(source)))
+        .drop("_n")
+    )
+    # ``edge_src`` and ``dst`` name an edge; it spans from ``src``, which is entered from ``before``.
+    spans = frozen(
+        edges.join(through, "src", "left").select(
+            F.col("src").alias("edge_src"), "dst", "src", "w", F.when(F.col("_low") == F.col("dst"), F.col("_high")).otherwise(F.col("_low")).alias("before")
+        )
+    )
+    left, rounds = spans.where("before IS NOT NULL").count(), 0
+    while left:
+        if rounds >= max_rounds:
+            raise NotConverged(f"chains were not bridged in {max_rounds} rounds")
+        earlier = spans.select(
+            F.col("edge_src").alias("before"), F.col("dst").alias("src"), F.col("src").alias("_src"), F.col("w").alias("_w"), F.col("before").alias("_before")
+        )
+        # An edge that nothing leads to finds no earlier one and goes.
+        longer = spans.join(earlier, ["before", "src"]).select(
+            "edge_src", "dst", F.col("_src").alias("src"), (F.col("w") + F.col("_w")).alias("w"), F.col("_before").alias("before")
+        )
+        spans = frozen(spans.where("before IS NULL").unionByName(longer))
+        rounds += 1
+        unfinished = spans.where("before IS NOT NULL").count()
+        if unfinished == left:
+            # Only rings are left, which nothing outside them leads to.
+            break
+        left = unfinished
+    return spans.where("before IS NULL AND src <> dst").select("src", "dst", "w"), rounds
+
+
 def cheapest_paths(
     edges: DataFrame,
     vertices: DataFrame,
@@ -365,21 +407,30 @@ def cheapest_paths(
 ) -> DataFrame:
     """Lowest total ``weight`` from ``source`` to every vertex: ``id, cost``.
 
-    Bellman-Ford that relaxes only edges leaving vertices improved in the last
-    round.  Parallel edges are alternatives.  Unreachable vertices get a null
-    cost.  Negative weights are rejected, since the search would not be
-    well defined with negative cycles.
+    Chains of vertices with two neighbours are bridged first, in a number of rounds that
+    grows with the logarithm of their length.  Then every round relaxes only the edges
+    leaving vertices improved in the last one.  Parallel edges are alternatives.  Unreachable
+    vertices get a null cost, and paths keep to ``vertices``.  Negative weights are rejected, since the search would not be
+    well defined with negative cycles.  ``max_rounds`` bounds all rounds together.
     """
     _ensure_checkpoint_dir(edges)
-    weighted = frozen(edges.select("src", "dst", F.col(weight).cast("double").alias("w")))
-    low = weighted.agg(F.min("w")).collect()[0][0]
+    low = edges.agg(F.min(F.col(weight).cast("double"))).collect()[0][0]
     if low is not None and low < 0:
         raise ValueError("cheapest_paths needs non-negative weights")
     ids = vertices.select("id").distinct()
+    cap = max_rounds if max_rounds is not None else ids.count() + 1
+    cheapest = (
+        edges.where("src <> dst")
+        .groupBy("src", "dst")
+        .agg(F.min(F.col(weight).cast("double")).alias("w"))
+        .where("w IS NOT NULL")
+        .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+        .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    )
+    weighted, used = _skip_pass_through(frozen(cheapest), source, cap)
     start = F.col("id") == F.lit(source)
     best = frozen(ids.select("id", F.when(start, F.lit(0.0)).alias("cost"), start.alias("improved")))
-    cap = max_rounds if max_rounds is not None else ids.count() + 1
-    for _ in range(cap):
+    for _ in range(cap - used):
         frontier = best.filter("improved").select(F.col("id").alias("src"), "cost")
         if frontier.isEmpty():
             break

@@ -147,6 +147,38 @@ def test_cheapest_paths_match_dijkstra(spark):
         assert (got[k] is None and want[k] is None) or got[k] == pytest.approx(want[k])
 
 
+def costs_match(spark, edges, source, vertices, **limits):
+    e = spark.createDataFrame(edges, "src long, dst long, fare double")
+    v = spark.createDataFrame([(x,) for x in vertices], "id long")
+    got = dict(cheapest_paths(e, v, source, **limits).collect())
+    assert got == pytest.approx(dijkstra(edges, source, vertices))
+
+
+def test_a_chain_of_a_thousand_takes_few_rounds(spark):
+    chain = [(a, b, float(1 + (a * 7 + b) % 5)) for k in range(999) for a, b in ((k, k + 1), (k + 1, k))]
+    costs_match(spark, chain, 0, range(1000), max_rounds=13)
+
+
+def test_cheapest_paths_along_chains_rings_and_one_way_links(spark):
+    rnd = random.Random(4)
+    edges, fresh = [], iter(range(10, 10_000))
+    link = lambda a, b: edges.extend((x, y, float(rnd.randint(1, 9))) for x, y in ((a, b), (b, a)) if rnd.random() < 0.95)
+    for _ in range(14):
+        # Chains between six hubs, and from a hub to nowhere or back to itself.
+        at, end = rnd.randrange(6), rnd.choice([*range(6), None])
+        for _ in range(rnd.randint(1, 12)):
+            following = next(fresh)
+            link(at, following)
+            at = following
+        if end is not None:
+            link(at, end)
+    for k in range(5):  # A ring that nothing leads to.
+        link(20_000 + k, 20_000 + (k + 1) % 5)
+    ids = {x for edge in edges for x in edge[:2]} | {30_000}
+    for source in (0, 12, 20_002):
+        costs_match(spark, edges, source, ids)
+
+
 def test_cheapest_paths_reject_negative_weights(spark):
     e = spark.createDataFrame([(0, 1, -1.0)], "src long, dst long, fare double")
     v = spark.createDataFrame([(0,), (1,)], "id long")
