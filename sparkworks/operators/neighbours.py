@@ -1,12 +1,13 @@
 """Nearest-neighbour search that visits only cells near a query.
 
 Rows are points ``(id, label, vec array<double>)``; distances are Euclidean.
-The training rows are dealt to cells around sampled rows, about as many cells
-as rows in a cell, so cells follow the density of the data: an outlier gets a
-cell of its own and stretches no other.  Equal vectors count as one point, the
-one of smallest id.
+The training rows are dealt to about as many cells as there are rows in a cell.
+Cell centres come from a few k-means steps on a sample, and a cell that turns out
+more than twice as full as the average is split, so no dense region makes a
+cell large.  Equal vectors count as one point, the one of smallest id.
 
-* ``approximate_neighbours`` scores the rows of the few nearest cells.
+* ``approximate_neighbours`` scores the rows of the few nearest cells, which
+  number about ``16 * sqrt(n)`` of ``n`` training rows.
 * ``nearest_neighbours`` takes the distance found that way as a bound and
   then visits every cell, and in it every row, that the triangle inequality
   does not rule out.  The result is exact: ties go to the smaller id.
@@ -18,22 +19,29 @@ whose vector is null are left out on both sides.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkworks.operators.ranking import top_k_per_group
 from sparkworks.session import checkpoint_root
 
 #: Cells that the approximate search visits for each query.
 NEAR_CELLS = 16
-#: Most cells there can be; this bounds what every task holds.  Beyond its square of rows, cells grow.
+#: Most cells there can be at first; this bounds what every task holds.  Beyond its square of rows, cells grow.
 MOST_CELLS = 16_384
+#: Most rows that the centres are fitted on, and rows for each centre below that.
+MOST_SAMPLED, SAMPLED_PER_CELL = 65_536, 32
+#: Rows of a full cell that its new centres are fitted on, and rounds of splitting.
+SPLIT_SAMPLE, SPLIT_ROUNDS = 64, 20
 
 # Relative slack when comparing distances, so rounding never excludes the true neighbour.
 _SLACK = 1e-9
-_CELLS = "array<struct<cell int, gap double>>"
+_ENTRIES_AT_ONCE = 1 << 22
 
 
 def squared_distance(a: Column, b: Column) -> Column:
@@ -41,26 +49,69 @@ def squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _visited(centres: np.ndarray, choose):
-    """A function of ``(vec, bound)`` columns: the cells that ``choose(gaps, bound)`` picks, with the distance to their centres."""
+def _squared_gaps(vecs: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances of every row to every centre by one matrix product, and a bound on their rounding error."""
+    own, other = np.einsum("ij,ij->i", vecs, vecs)[:, None], np.einsum("ij,ij->i", centres, centres)
+    return own + other - 2 * vecs @ centres.T, (own + other) * (4 * (vecs.shape[1] + 4) * np.finfo(float).eps)
 
-    @F.pandas_udf(_CELLS)
-    def visited(vecs: pd.Series, bounds: pd.Series) -> pd.Series:
-        out = []
-        for vec, bound in zip(vecs, bounds, strict=True):
-            gaps = np.linalg.norm(centres - vec, axis=1)
-            out.append([{"cell": int(c), "gap": float(gaps[c])} for c in choose(gaps, bound)])
-        return pd.Series(out)
 
-    return visited
+def _nearest(count: int) -> Callable:
+    """Choose the ``count`` nearest centres of each row."""
 
+    def choose(squared: np.ndarray, error: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        few = min(count, squared.shape[1])
+        near = np.argpartition(squared, few - 1, axis=1)[:, :few]
+        return np.repeat(np.arange(len(near)), few), near.ravel()
 
-def _nearest(count: int):
-    return lambda gaps, _: np.argsort(gaps, kind="stable")[:count]
+    return choose
 
 
-def _cells(train: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Distinct training points ``tid, tlabel, tvec, cell, tgap``, and the centre of each cell."""
+def _visit(rows: DataFrame, vec: str, bound: str | None, centres: np.ndarray, choose: Callable, names: tuple[str, str]) -> DataFrame:
+    """``rows`` repeated for each cell that ``choose`` picks, with the cell and the distance to its centre."""
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, _ENTRIES_AT_ONCE // max(1, centres.size))
+        for whole in batches:
+            for start in range(0, len(whole), step):
+                batch = whole.slice(start, step)
+                vecs = batch.column(vec).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+                bounds = batch.column(bound).to_numpy() if bound else np.full(len(batch), math.inf)
+                row, cell = choose(*_squared_gaps(vecs, centres), bounds)
+                gap = np.linalg.norm(vecs[row] - centres[cell], axis=1)
+                picked = batch.take(pa.array(row))
+                yield pa.record_batch([*picked.columns, pa.array(cell.astype(np.int32)), pa.array(gap)], [*batch.schema.names, *names])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    return rows.mapInArrow(visit, f"{schema}, {names[0]} int, {names[1]} double")
+
+
+def _means(sample: np.ndarray, count: int, steps: int = 4) -> np.ndarray:
+    """``count`` centres by a few k-means steps from the first rows of ``sample``."""
+    centres = sample[:count].copy()
+    block = max(1, _ENTRIES_AT_ONCE // max(1, len(centres)))
+    for _ in range(steps):
+        parts = (_squared_gaps(sample[k : k + block], centres)[0].argmin(axis=1) for k in range(0, len(sample), block))
+        own = np.concatenate(list(parts))
+        sizes, sums = np.bincount(own, minlength=len(centres)), np.zeros_like(centres)
+        np.add.at(sums, own, sample)
+        centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
+    return centres
+
+
+@dataclass
+class Cells:
+    """Distinct training points ``tid, tlabel, tvec, cell, tgap`` and the centre of each cell."""
+
+    points: DataFrame
+    centres: np.ndarray
+
+
+def deal_to_cells(train: DataFrame) -> Cells:
+    """Deal training rows to cells of at most about twice the average size.
+
+    Only a different cell for equal points could shrink a cell further, and there are no equal
+    points left.  Splitting ends after ``SPLIT_ROUNDS`` all the same; fuller cells cost time only.
+    """
     checkpoint_root(train.sparkSession)
     points = (
         train.where("vec is not null")
@@ -69,12 +120,50 @@ def _cells(train: DataFrame) -> tuple[DataFrame, np.ndarray]:
         .select("p.*", "tvec")
         .checkpoint(eager=True)
     )
-    count = min(math.ceil(math.sqrt(points.count())), MOST_CELLS)
-    centres = np.array([r[0] for r in points.orderBy(F.xxhash64("tid"), "tid").limit(count).select("tvec").collect()])
-    if not count:
-        return points.select("*", F.lit(0).alias("cell"), F.lit(0.0).alias("tgap")), np.zeros((0, 1))
-    own = _visited(centres, _nearest(1))("tvec", F.lit(0.0))
-    return points.select("*", F.inline(own).alias("cell", "tgap")).checkpoint(eager=True), centres
+    total = points.count()
+    if not total:
+        return Cells(points.select("*", F.lit(0).alias("cell"), F.lit(0.0).alias("tgap")), np.zeros((0, 1)))
+    count = min(math.ceil(math.sqrt(total)), MOST_CELLS)
+    fullest = 2 * math.ceil(total / count)
+    by_chance = [F.xxhash64("tid"), F.col("tid")]
+    sample = points.orderBy(*by_chance).limit(min(SAMPLED_PER_CELL * count, MOST_SAMPLED)).select("tvec").collect()
+    centres = _means(np.array([r[0] for r in sample]), count)
+    cells = _visit(points, "tvec", None, centres, _nearest(1), ("cell", "tgap")).checkpoint(eager=True)
+    for _ in range(SPLIT_ROUNDS):
+        full = {r["cell"]: r["count"] for r in cells.groupBy("cell").count().where(F.col("count") > fullest).collect()}
+        if not full:
+            break
+        members = cells.where(F.col("cell").isin(list(full)))
+        drawn: dict[int, list] = {}
+        for cell, vec in top_k_per_group(members, ["cell"], by_chance, SPLIT_SAMPLE, "place").orderBy("cell", "place").select("cell", "tvec").collect():
+            drawn.setdefault(cell, []).append(vec)
+        fresh = {}
+        for cell, vecs in drawn.items():
+            parts = _means(np.array(vecs), min(max(2, math.ceil(full[cell] / fullest)), SPLIT_SAMPLE // 4))
+            # The first part takes the place of the old cell.
+            fresh[cell] = np.array([cell, *range(len(centres), len(centres) + len(parts) - 1)])
+            centres[cell] = parts[0]
+            centres = np.concatenate([centres, parts[1:]])
+        cells = cells.where(~F.col("cell").isin(list(full))).unionByName(_split(members, fresh, centres)).checkpoint(eager=True)
+    return Cells(cells, centres)
+
+
+def _split(members: DataFrame, fresh: dict[int, np.ndarray], centres: np.ndarray) -> DataFrame:
+    """Deal the points of full cells to the new cells that replace their own."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            old = batch.column("cell").to_numpy()
+            vecs = batch.column("tvec").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            cell = old.copy()
+            for name in np.unique(old):
+                own = old == name
+                cell[own] = fresh[name][_squared_gaps(vecs[own], centres[fresh[name]])[0].argmin(axis=1)]
+            gap = np.linalg.norm(vecs - centres[cell], axis=1)
+            kept = [batch.column(c) for c in ("tid", "tlabel", "tvec")]
+            yield pa.record_batch([*kept, pa.array(cell.astype(np.int32)), pa.array(gap)], ["tid", "tlabel", "tvec", "cell", "tgap"])
+
+    return members.select("tid", "tlabel", "tvec", "cell", "tgap").mapInArrow(split, members.schema)
 
 
 def _best(queries: DataFrame, cells: DataFrame) -> DataFrame:
@@ -90,10 +179,11 @@ def _best(queries: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def _search(queries: DataFrame, cells: DataFrame, centres: np.ndarray, choose) -> DataFrame:
-    if not len(centres):
-        return _best(queries.select("*", F.lit(0).alias("cell"), F.lit(0.0).alias("gap")), cells)
-    return _best(queries.select("*", F.inline(_visited(centres, choose)("qvec", "bound"))), cells)
+def _search(queries: DataFrame, cells: Cells, choose: Callable, bound: str | None = None) -> DataFrame:
+    queries = queries if bound else queries.withColumn("bound", F.lit(math.inf))
+    if not len(cells.centres):
+        return _best(queries.select("*", F.lit(0).alias("cell"), F.lit(0.0).alias("gap")), cells.points)
+    return _best(_visit(queries, "qvec", "bound", cells.centres, choose, ("cell", "gap")), cells.points)
 
 
 def _queries(test: DataFrame) -> DataFrame:
@@ -102,21 +192,22 @@ def _queries(test: DataFrame) -> DataFrame:
 
 def approximate_neighbours(test: DataFrame, train: DataFrame, near_cells: int = NEAR_CELLS) -> DataFrame:
     """The nearest training row among the ``near_cells`` nearest cells: ``qid, neighbour_id, distance, prediction``."""
-    queries = _queries(test).withColumn("bound", F.lit(math.inf))
-    return _search(queries, *_cells(train), _nearest(near_cells))
+    return _search(_queries(test), deal_to_cells(train), _nearest(near_cells))
 
 
 def nearest_neighbours(test: DataFrame, train: DataFrame) -> DataFrame:
     """The exact nearest training row of each query: ``qid, neighbour_id, distance, prediction``."""
-    cells, centres = _cells(train)
+    cells = deal_to_cells(train)
     # The nearest two cells already give a bound; the rows that it rules out are never scored.
-    first = _search(_queries(test).withColumn("bound", F.lit(math.inf)), cells, centres, _nearest(2))
+    first = _search(_queries(test), cells, _nearest(2))
     bounds = first.select("qid", F.col("distance").alias("bound")).checkpoint(eager=True)
-    radii = np.zeros(len(centres))
-    for cell, radius in cells.groupBy("cell").agg(F.max("tgap")).collect():
-        radii[cell] = radius
+    radii = np.zeros(len(cells.centres))
+    for cell, radius in cells.points.groupBy("cell").agg(F.max("tgap")).collect():
+        if len(radii):
+            radii[cell] = radius
 
-    def in_reach(gaps: np.ndarray, bound: float) -> np.ndarray:
-        return np.flatnonzero((gaps - radii) <= bound * (1 + _SLACK) + _SLACK * (gaps + radii))
+    def in_reach(squared: np.ndarray, error: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gaps = np.sqrt(np.maximum(squared - error, 0))
+        return np.nonzero((gaps - radii) <= bounds[:, None] * (1 + _SLACK) + _SLACK * (gaps + radii))
 
-    return _search(_queries(test).join(bounds, "qid"), cells, centres, in_reach)
+    return _search(_queries(test).join(bounds, "qid"), cells, in_reach, "bound")

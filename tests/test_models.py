@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
@@ -273,3 +274,30 @@ def test_neighbours_without_training_rows(spark):
     schema = "id long, label double, vec array<double>"
     test, train = spark.createDataFrame([(1, 0.0, [1.0]), (2, 0.0, None)], schema), spark.createDataFrame([], schema)
     assert nearest_neighbours(test, train).count() == approximate_neighbours(test, train).count() == 0
+
+
+@pytest.mark.parametrize("n", [10_000, 200_000])
+def test_rows_scored_per_query_grow_with_the_square_root(spark, n):
+    from sparkworks.operators.neighbours import NEAR_CELLS, deal_to_cells
+
+    # A third of the rows lie in one dense spot.
+    dense = F.when(F.col("id") % 3 == 0, 0.01).otherwise(1.0)
+    frame = lambda rows, seed: spark.range(rows, numPartitions=8).select(
+        "id", F.lit(0.0).alias("label"), F.array(*[F.randn(seed + k) * dense for k in range(20)]).alias("vec")
+    )
+    train, test = frame(n, 1).checkpoint(), frame(200, 100).checkpoint()
+    cells = deal_to_cells(train)
+    sizes = np.zeros(len(cells.centres))
+    for cell, size in cells.points.groupBy("cell").count().collect():
+        sizes[cell] = size
+    assert sizes.sum() == n and sizes.max() <= 2 * math.sqrt(n) + 2
+    asked = np.array([r[0] for r in test.select("vec").collect()])
+    gaps = np.linalg.norm(asked[:, None] - cells.centres, axis=2)
+    scored = sizes[np.argsort(gaps, axis=1)[:, :NEAR_CELLS]].sum(axis=1)
+    assert scored.mean() < 1.3 * NEAR_CELLS * math.sqrt(n)
+    points = np.array([r[0] for r in train.select("vec").collect()])
+    exact = np.array([np.linalg.norm(points - q, axis=1).min() for q in asked])
+    found = {r.qid: r.distance for r in approximate_neighbours(test, train).collect()}
+    ids = [r[0] for r in test.select("id").collect()]
+    close = [found[k] <= 1.1 * best + 1e-12 for k, best in zip(ids, exact, strict=True)]
+    assert np.mean(close) >= 0.95
