@@ -2,9 +2,9 @@
 
 Rows are points ``(id, label, vec array<double>)``; distances are Euclidean.
 The training rows are dealt to about as many cells as there are rows in a cell.
-Cell centres come from a few k-means steps on a sample, and a cell that turns out
-more than twice as full as the average is split, so no dense region makes a
-cell large.  Equal vectors count as one point, the one of smallest id.
+Cell centres come from a few k-means steps on a sample.  A cell that turns out
+more than twice as full as the average is cut into equal slices along the
+direction in which it spreads most, so no dense region makes a cell large.  Equal vectors count as one point, the one of smallest id.
 
 * ``approximate_neighbours`` scores the rows of the few nearest cells, which
   number about ``16 * sqrt(n)`` of ``n`` training rows.
@@ -36,8 +36,8 @@ NEAR_CELLS = 16
 MOST_CELLS = 16_384
 #: Most rows that the centres are fitted on, and rows for each centre below that.
 MOST_SAMPLED, SAMPLED_PER_CELL = 65_536, 32
-#: Rows of a full cell that its new centres are fitted on, and rounds of splitting.
-SPLIT_SAMPLE, SPLIT_ROUNDS = 64, 20
+#: Rows of a full cell that its slices are fitted on, and rounds of slicing.
+SPLIT_SAMPLE, SPLIT_ROUNDS = 256, 20
 
 # Relative slack when comparing distances, so rounding never excludes the true neighbour.
 _SLACK = 1e-9
@@ -137,33 +137,43 @@ def deal_to_cells(train: DataFrame) -> Cells:
         drawn: dict[int, list] = {}
         for cell, vec in top_k_per_group(members, ["cell"], by_chance, SPLIT_SAMPLE, "place").orderBy("cell", "place").select("cell", "tvec").collect():
             drawn.setdefault(cell, []).append(vec)
-        fresh = {}
+        slices = {}
         for cell, vecs in drawn.items():
-            parts = _means(np.array(vecs), min(max(2, math.ceil(full[cell] / fullest)), SPLIT_SAMPLE // 4))
-            # The first part takes the place of the old cell.
-            fresh[cell] = np.array([cell, *range(len(centres), len(centres) + len(parts) - 1)])
-            centres[cell] = parts[0]
-            centres = np.concatenate([centres, parts[1:]])
-        cells = cells.where(~F.col("cell").isin(list(full))).unionByName(_split(members, fresh, centres)).checkpoint(eager=True)
+            parts = min(max(2, math.ceil(1.3 * full[cell] / fullest)), SPLIT_SAMPLE // 8)
+            direction, cuts, middles = _slices(np.array(vecs), parts)
+            # The first slice takes the place of the old cell.
+            slices[cell] = direction, cuts, np.array([cell, *range(len(centres), len(centres) + len(middles) - 1)])
+            centres[cell] = middles[0]
+            centres = np.concatenate([centres, middles[1:]])
+        cells = cells.where(~F.col("cell").isin(list(full))).unionByName(_cut(members, slices, centres)).checkpoint(eager=True)
     return Cells(cells, centres)
 
 
-def _split(members: DataFrame, fresh: dict[int, np.ndarray], centres: np.ndarray) -> DataFrame:
-    """Deal the points of full cells to the new cells that replace their own."""
+def _slices(sample: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A direction, the cuts along it that give ``count`` equal slices, and the middle of each slice."""
+    direction = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)[2][0]
+    places = sample @ direction
+    parts = np.array_split(np.argsort(places, kind="stable"), min(count, len(sample)))
+    return direction, np.array([places[part[0]] for part in parts[1:]]), np.array([sample[part].mean(axis=0) for part in parts])
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _cut(members: DataFrame, slices: dict[int, tuple], centres: np.ndarray) -> DataFrame:
+    """Deal the points of full cells to the slices that replace their own."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             old = batch.column("cell").to_numpy()
             vecs = batch.column("tvec").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
             cell = old.copy()
             for name in np.unique(old):
+                direction, cuts, names = slices[name]
                 own = old == name
-                cell[own] = fresh[name][_squared_gaps(vecs[own], centres[fresh[name]])[0].argmin(axis=1)]
+                cell[own] = names[np.searchsorted(cuts, vecs[own] @ direction, "right")]
             gap = np.linalg.norm(vecs - centres[cell], axis=1)
             kept = [batch.column(c) for c in ("tid", "tlabel", "tvec")]
             yield pa.record_batch([*kept, pa.array(cell.astype(np.int32)), pa.array(gap)], ["tid", "tlabel", "tvec", "cell", "tgap"])
 
-    return members.select("tid", "tlabel", "tvec", "cell", "tgap").mapInArrow(split, members.schema)
+    return members.select("tid", "tlabel", "tvec", "cell", "tgap").mapInArrow(cut, members.schema)
 
 
 def _best(queries: DataFrame, cells: DataFrame) -> DataFrame:

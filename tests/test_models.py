@@ -295,7 +295,7 @@ def test_rows_scored_per_query_grow_with_the_square_root(spark, n):
     gaps = np.linalg.norm(asked[:, None] - cells.centres, axis=2)
     scored = sizes[np.argsort(gaps, axis=1)[:, :NEAR_CELLS]].sum(axis=1)
     assert scored.mean() < 1.3 * NEAR_CELLS * math.sqrt(n)
-    points = np.array([r[0] for r in train.select("vec").collect()])
+    points = train.select("vec").toArrow()["vec"].combine_chunks().flatten().to_numpy().reshape(n, -1)
     exact = np.array([np.linalg.norm(points - q, axis=1).min() for q in asked])
     found = {r.qid: r.distance for r in approximate_neighbours(test, train).collect()}
     ids = [r[0] for r in test.select("id").collect()]
