@@ -12,7 +12,6 @@ from sparkworks.functions.text import (
     keyed_map,
     lower_text,
     next_repeat,
-    pair_with_one,
     parse_or_sentinel,
     shift_scale,
     split_text,
@@ -34,7 +33,6 @@ __all__ = [
     "keyed_map",
     "lower_text",
     "next_repeat",
-    "pair_with_one",
     "parse_or_sentinel",
     "shift_scale",
     "split_text",

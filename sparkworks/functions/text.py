@@ -107,11 +107,6 @@ def has_token(array_col: Column | str, s: str) -> Column:
     return F.array_contains(_col(array_col), s)
 
 
-def pair_with_one(df: DataFrame, c: str, one_col: str = "one") -> DataFrame:
-    """Pair each value with the integer 1."""
-    return df.select(c, F.lit(1).alias(one_col))
-
-
 def zip_to_map(keys: Column | str, values: Column | str) -> Column:
     """Map from paired keys and values, cut to the shorter side.
 

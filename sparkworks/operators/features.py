@@ -142,9 +142,18 @@ def keyed_share(key: Column | str, seed: int) -> Column:
 
     The first 8 hex digits, read as an unsigned integer, divided by 2^32.
     """
+    return _keyed_number(key, seed) / F.lit(float(1 << 32))
+
+
+def keyed_fold(key: Column | str, seed: int, folds: int) -> Column:
+    """The part, 0 to ``folds - 1``, that a row belongs to; rows of equal key share it."""
+    return (_keyed_number(key, seed) % folds).cast("int")
+
+
+def _keyed_number(key: Column | str, seed: int) -> Column:
     k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / F.lit(float(1 << 32))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
 def train_test_split(

@@ -283,18 +283,18 @@ def pagerank(
     """Unweighted PageRank run until no rank changes by more than ``tol``: ``id, rank``.
 
     The delta form of the iteration: every vertex starts with rank and delta
-    equal to ``reset``; a vertex whose last delta exceeds a tenth of ``tol``
+    equal to ``reset``; a vertex whose delta exceeds half of ``tol``
     passes ``delta / out_degree`` along each out-edge (parallel edges and
-    loops count); a receiver's new delta is ``(1 - reset) * messages`` and is
-    added to its rank.  Sending at a tenth keeps what a much-followed vertex
-    misses from its many followers small.  It stops when nothing is sent.  Ranks are then scaled to sum
+    loops count); a receiver adds ``(1 - reset) * messages`` to its rank and its
+    delta.  A delta too small to send is kept and grows until it is sent, so a
+    much-followed vertex misses little.  It stops when nothing is sent.  Ranks are then scaled to sum
     to the number of vertices.  Edges are partitioned by (source, salt) once
     and reused every round; only the active deltas move, each repeated once
     per salt of its vertex.
     """
     _ensure_checkpoint_dir(edges)
     spark = edges.sparkSession
-    least_sent = tol / 10
+    least_sent = tol / 2
     ids = endpoint_ids(edges)
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id")).distinct()
@@ -337,7 +337,7 @@ def pagerank(
         )
         step = F.coalesce(F.col("_msg"), F.lit(0.0)) * F.lit(1.0 - reset)
         return current.join(msgs, "id", "left").select(
-            "id", (F.col("rank") + step).alias("rank"), step.alias("delta"), "_salts"
+            "id", (F.col("rank") + step).alias("rank"), (F.when(F.col("delta") > least_sent, 0.0).otherwise(F.col("delta")) + step).alias("delta"), "_salts"
         )
 
     try:

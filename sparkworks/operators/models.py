@@ -7,7 +7,9 @@ iterates over it and released afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import Any
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -27,6 +29,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 
@@ -117,19 +120,11 @@ def fit_linear_svm(
         return svm.fit(d)
 
 
-def decision_tree_pipeline(
-    label: str = "label", features: str = "features", max_depth: int = 3, max_categories: int = 4, seed: int = 7
-) -> Pipeline:
-    """Label index, categorical slot index, Gini tree, decoded predictions."""
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol=label, outputCol="indexedLabel", stringOrderType="frequencyDesc"),
-            VectorIndexer(inputCol=features, outputCol="indexedFeatures", maxCategories=max_categories),
-            DecisionTreeClassifier(
-                labelCol="indexedLabel", featuresCol="indexedFeatures", maxDepth=max_depth, impurity="gini", seed=seed
-            ),
-        ]
-    )
+def fit_plain_tree(df: DataFrame, features: str = "features", label: str = "label", max_depth: int = 3, seed: int = 7):
+    """Gini decision tree on numeric labels and features."""
+    tree = DecisionTreeClassifier(featuresCol=features, labelCol=label, maxDepth=max_depth, impurity="gini", seed=seed)
+    with _Persisted(df) as d:
+        return tree.fit(d)
 
 
 def fit_decision_tree(
@@ -214,3 +209,23 @@ def save_and_load_model(model: PipelineModel, path: str, pipeline: Pipeline | No
     if pipeline is not None:
         pipeline.write().overwrite().save(f"{path}/unfitted")
     return PipelineModel.load(f"{path}/fitted")
+
+
+def cross_validated(rows: DataFrame, fits: Mapping[str, Callable[[DataFrame], Any]], fold: str, label: str = "label") -> DataFrame:
+    """``model, label, prediction`` of every row for every model, each fitted without the row's own fold.
+
+    ``fits`` maps names to functions from training rows to a fitted model.  Where the other folds
+    hold one label only, that label is the prediction; without other folds there is none.
+    """
+    with _Persisted(rows) as data:
+        found = data.groupBy(fold).agg(F.collect_set(label).alias("labels")).collect()
+        labels = {r[fold]: set(r["labels"]) for r in found}
+        parts = []
+        for part in labels:
+            others = set().union(*(own for name, own in labels.items() if name != part))
+            held, train = data.where(F.col(fold) == part), data.where(F.col(fold) != part)
+            for name, fit in fits.items():
+                scored = fit(train).transform(held) if len(others) > 1 else held.withColumn("prediction", F.lit(next(iter(others), None)).cast("double"))
+                parts.append(scored.select(F.lit(name).alias("model"), label, "prediction"))
+        empty = data.limit(0).select(F.lit("").alias("model"), label, F.lit(0.0).alias("prediction"))
+        return reduce(DataFrame.unionByName, parts, empty).checkpoint(eager=True)

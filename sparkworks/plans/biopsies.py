@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkworks.operators.features import assemble_features, label_index_table, train_test_split
+from sparkworks.operators.features import assemble_features, keyed_fold, label_index_table, train_test_split
 from sparkworks.operators.metrics import area_under_roc, confusion_counts
-from sparkworks.operators.models import fit_logistic, fit_logistic_elastic_net
+from sparkworks.operators.models import cross_validated, fit_logistic, fit_logistic_elastic_net, fit_plain_tree, fit_random_forest
 from sparkworks.operators.tables import drop_marked, drop_sentinel_rows
-from sparkworks.session import read_table
+from sparkworks.session import checkpoint_root, read_table
 from sparkworks.sources.delimited import parse_whitespace_table
 
 SCORES = [
@@ -46,10 +46,11 @@ FROM (SELECT CAST(class AS VARCHAR) AS value, count(*) AS freq FROM biopsies GRO
 """
 
 
-def prepare_biopsies(df: DataFrame) -> DataFrame:
-    """Drop '?' rows and the id; scores as doubles; label 1.0 for malignant."""
+def prepare_biopsies(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Drop '?' rows and every column not in ``keep``; scores as doubles; label 1.0 for malignant."""
     kept = drop_marked(df, "bare_nuclei", "?")
     return kept.select(
+        *keep,
         *[F.col(c).try_cast("double").alias(c) for c in SCORES],
         F.when(F.col("class") == MALIGNANT, 1.0).otherwise(0.0).alias("label"),
     )
@@ -155,3 +156,29 @@ def logistic_training_accuracy(table: DataFrame, feature_cols: Sequence[str], la
     ).collect()[0]
     items = [("accuracy", acc["a"]), ("rows", acc["n"]), ("iterations", model.summary.totalIterations)]
     return _metric_rows(spark, items)
+
+
+def biopsy_model_choice(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 5) -> DataFrame:
+    """Confusion counts and accuracy of three malignancy models under cross-validation, and which to use.
+
+    Samples of one patient code share a fold, so a re-examined sample is never judged by a model
+    that has seen it.  The model of highest accuracy is chosen (ties: first name).
+    """
+    checkpoint_root(spark)
+    table = biopsies(spark, data_dir)
+    data = assemble_features(prepare_biopsies(table, keep=["id"]), SCORES)
+    rows = data.select("features", "label", keyed_fold("id", seed, folds).alias("fold"))
+    fits = {
+        "logistic": lambda train: fit_logistic_elastic_net(train, "features", "label", max_iter=10, reg=0.3, l1_ratio=0.8),
+        "tree": lambda train: fit_plain_tree(train, "features", "label", max_depth=3),
+        "forest": lambda train: fit_random_forest(train, "features", "label", seed=seed),
+    }
+    scored = cross_validated(rows, fits, "fold")
+    cell = lambda predicted, label: F.count_if((F.col("prediction") == predicted) & (F.col("label") == label))
+    counts = scored.groupBy("model").agg(
+        cell(1, 1).alias("tp"), cell(0, 0).alias("tn"), cell(1, 0).alias("fp"), cell(0, 1).alias("fn"), F.count(F.lit(1)).alias("n")
+    )
+    measured = counts.select("model", "tp", "tn", "fp", "fn", ((F.col("tp") + F.col("tn")) / F.col("n")).alias("accuracy"))
+    # Three rows at most.
+    place = F.row_number().over(Window.orderBy(F.col("accuracy").desc(), "model"))
+    return measured.withColumn("chosen", place == 1)

@@ -16,6 +16,7 @@ from sparkworks.plans import (
     flights,
     flowers,
     followers,
+    late_flights,
     people,
     routes,
     sparse,
@@ -29,10 +30,12 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "airports_distinct": flights.airports_distinct,
         "biopsy_label_index": biopsies.biopsy_label_index,
         "biopsy_logistic": biopsies.biopsy_logistic,
+        "biopsy_model_choice": biopsies.biopsy_model_choice,
         "biopsy_prepare": biopsies.biopsy_prepare,
         "biopsy_rule_confusion": biopsies.biopsy_rule_confusion,
         "busiest_airports": routes.busiest_airports,
         "carrier_delay_totals": flights.carrier_delay_totals,
+        "flight_late_forecast": late_flights.flight_late_forecast,
         "cheapest_fares": routes.cheapest_fares,
         "crab_elastic_net": crabs.crab_elastic_net,
         "crab_elastic_net_history": crabs.crab_elastic_net_history,

@@ -195,17 +195,22 @@ def follower_pagerank(spark: SparkSession, data_dir: str, tol: float = 0.001) ->
 
 
 # The delta iteration as a keyed recursive query: each step sees only the
-# vertices updated in the step before, which are exactly the possible senders.
+# vertices updated in the step before, which include all possible senders.  An edge
+# of weight zero to itself lets each sender clear what it has sent.
 _PAGERANK_STEPS_SQL = """
 , outdeg AS (SELECT src, count(*) AS n FROM g_edges GROUP BY src),
-e AS (SELECT f.src, f.dst, 1.0 / o.n AS w FROM g_edges f JOIN outdeg o ON o.src = f.src),
+e AS (
+  SELECT f.src, f.dst, 1.0 / o.n AS w FROM g_edges f JOIN outdeg o ON o.src = f.src
+  UNION ALL SELECT id, id, 0.0 FROM g_ids
+),
 pr(id, rank, delta) USING KEY (id) AS (
   SELECT id, 0.15::DOUBLE, 0.15::DOUBLE FROM g_ids
   UNION
-  SELECT e.dst, r.rank + 0.85 * sum(p.delta * e.w), 0.85 * sum(p.delta * e.w)
+  SELECT e.dst, r.rank + 0.85 * sum(p.delta * e.w),
+         CASE WHEN r.delta > 0.0005 THEN 0.0 ELSE r.delta END + 0.85 * sum(p.delta * e.w)
   FROM pr p JOIN e ON e.src = p.id JOIN recurring.pr r ON r.id = e.dst
-  WHERE p.delta > 0.0001
-  GROUP BY e.dst, r.rank
+  WHERE p.delta > 0.0005
+  GROUP BY e.dst, r.rank, r.delta
 ),
 ranked AS (SELECT id, rank * (SELECT count(*) FROM pr) / (SELECT sum(rank) FROM pr) AS rank FROM pr)
 """

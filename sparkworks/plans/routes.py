@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkworks.functions.text import format_sentence, shift_scale
 from sparkworks.operators.graph import Graph, cheapest_paths, connected_components, degrees, frozen, max_degree, triplets
 from sparkworks.operators.joins import lookup_names
-from sparkworks.operators.ranking import global_rank, top_k
+from sparkworks.operators.ranking import global_rank, top_k_per_group
 from sparkworks.operators.tables import arg_max, counts_side_by_side
 from sparkworks.session import read_table
 
@@ -31,14 +31,19 @@ def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_graph(spark: SparkSession, data_dir: str) -> Graph:
     """The on-time route graph: airport vertices and distinct route edges."""
     rows = route_rows(spark, data_dir)
-    origins = rows.groupBy(F.col("org_id").alias("id")).agg(F.min("origin").alias("code"))
-    dest_only = (
-        rows.select(F.col("dest_id").alias("id"))
-        .distinct()
-        .join(origins.select("id"), "id", "left_anti")
-        .select("id", F.lit(DEFAULT_AIRPORT).alias("code"), F.lit(True).alias("is_default"))
+    ends = rows.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("org_id").alias("id"), F.col("origin").alias("code"), F.lit(False).alias("is_default")),
+                F.struct(F.col("dest_id").alias("id"), F.lit(None).cast("string").alias("code"), F.lit(True).alias("is_default")),
+            )
+        )
+    )
+    vertices = (
+        ends.groupBy("id")
+        .agg(F.min("code").alias("code"), F.min("is_default").alias("is_default"))
+        .select("id", F.when(F.col("is_default"), F.lit(DEFAULT_AIRPORT)).otherwise(F.col("code")).alias("code"), "is_default")
     )
-    vertices = origins.withColumn("is_default", F.lit(False)).unionByName(dest_only)
     edges = rows.select(
         F.col("org_id").alias("src"), F.col("dest_id").alias("dst"), F.col("dist").alias("distance")
     ).distinct()
@@ -133,12 +138,12 @@ ROUTE_DEGREES_SQL = _ROUTES_SQL + "SELECT id, in_degree, out_degree, in_degree +
 def busiest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport of highest in, out and total degree (ties: smallest id)."""
     g = route_graph(spark, data_dir)
-    deg = degrees(g.edges)
-    best = [
-        arg_max(deg, "id", col).select(F.lit(direction).alias("direction"), "id", F.col(col).alias("degree"))
-        for direction, col in (("in", "in_degree"), ("out", "out_degree"), ("total", "degree"))
-    ]
-    rows = best[0].unionByName(best[1]).unionByName(best[2])
+    columns = {"in": "in_degree", "out": "out_degree", "total": "degree"}
+    # One aggregate finds all three; the smallest struct has the highest degree, then the smallest id.
+    best = degrees(g.edges).agg(*[F.min(F.struct((-F.col(c)).alias("v"), "id")).alias(c) for c in columns.values()])
+    rows = best.select(
+        F.inline(F.array(*[F.struct(F.lit(d).alias("direction"), F.col(c)["id"].alias("id"), (-F.col(c)["v"]).alias("degree")) for d, c in columns.items()]))
+    )
     return lookup_names(rows, g.vertices.select("id", "code"), "id").select("direction", "id", "code", "degree")
 
 
@@ -154,12 +159,10 @@ SELECT direction, b.id, v.code, b.degree FROM (
 def top_hubs(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` airports with most incoming and most outgoing routes."""
     g = route_graph(spark, data_dir)
-    deg = degrees(g.edges)
-    parts = []
-    for direction, col in (("in", "in_degree"), ("out", "out_degree")):
-        best = top_k(deg, [F.col(col).desc(), F.col("id").asc()], k, "rank")
-        parts.append(best.select(F.lit(direction).alias("direction"), F.col("rank").cast("int"), "id", F.col(col).alias("routes")))
-    rows = parts[0].unionByName(parts[1])
+    sides = degrees(g.edges).select(
+        F.inline(F.array(*[F.struct(F.lit(d).alias("direction"), "id", F.col(c).alias("routes")) for d, c in (("in", "in_degree"), ("out", "out_degree"))]))
+    )
+    rows = top_k_per_group(sides, ["direction"], [F.col("routes").desc(), F.col("id").asc()], k, "rank")
     return lookup_names(rows, g.vertices.select("id", "code"), "id").select("direction", "rank", "id", "code", "routes")
 
 

@@ -300,6 +300,7 @@ def test_route_graph_from_made_up_flights(spark, scratch):
     from sparkworks.plans.flights import FLIGHT_SCHEMA
     from sparkworks.plans.routes import (
         busiest_airports,
+        top_hubs,
         cheapest_fares,
         long_routes,
         route_graph_edges,
@@ -332,6 +333,8 @@ def test_route_graph_from_made_up_flights(spark, scratch):
         (2, 10, 20, "Distance 1250 from AAA to ABB."),
         (3, 10, 20, "Distance 1200 from AAA to ABB."),
     ]
+    for query in (busiest_airports, top_hubs):
+        assert query(spark, scratch)._jdf.queryExecution().executedPlan().toString().count("FileScan") <= 2
     busiest = {r["direction"]: (r["id"], r["degree"]) for r in busiest_airports(spark, scratch).collect()}
     assert busiest == {"in": (20, 2), "out": (10, 2), "total": (20, 4)}
     fares = {r["id"]: r["cost"] for r in cheapest_fares(spark, scratch, source=10).collect()}

@@ -17,6 +17,8 @@ from sparkworks.operators.models import fit_kmeans
 from sparkworks.operators.neighbours import approximate_neighbours, nearest_neighbours
 from sparkworks.plans import biopsies, crabs, documents, exoplanets, feed, flowers, sparse
 
+from tests.helpers import rows_of
+
 
 def table(data_dir, name):
     return pd.read_parquet(os.path.join(data_dir, f"{name}.parquet"))
@@ -301,3 +303,54 @@ def test_rows_scored_per_query_grow_with_the_square_root(spark, n):
     ids = [r[0] for r in test.select("id").collect()]
     close = [found[k] <= 1.1 * best + 1e-12 for k, best in zip(ids, exact, strict=True)]
     assert np.mean(close) >= 0.95
+
+
+def test_model_choice_counts_every_sample_once(spark, sf001):
+    prepared = biopsies.biopsy_prepare(spark, sf001)
+    total, malignant = prepared.count(), prepared.where("label = 1").count()
+    rows = {r.model: r for r in biopsies.biopsy_model_choice(spark, sf001).collect()}
+    assert set(rows) == {"logistic", "tree", "forest"}
+    for r in rows.values():
+        assert r.tp + r.tn + r.fp + r.fn == total and r.tp + r.fn == malignant
+        assert r.accuracy == pytest.approx((r.tp + r.tn) / total)
+    (chosen,) = [r for r in rows.values() if r.chosen]
+    assert chosen.accuracy == max(r.accuracy for r in rows.values()) > max(malignant, total - malignant) / total
+
+
+def test_cross_validation_never_learns_from_the_own_fold(spark):
+    from sparkworks.operators.models import cross_validated
+
+    class Seen:
+        """Predicts how many of its training rows had a row's fold."""
+
+        def __init__(self, train):
+            self.folds = [r.fold for r in train.select("fold").collect()]
+
+        def transform(self, rows):
+            return rows.withColumn("prediction", F.when(F.col("fold").isin(self.folds), 1.0).otherwise(0.0))
+
+    rows = spark.createDataFrame([(k % 3, float(k % 2)) for k in range(12)], "fold int, label double")
+    found = cross_validated(rows, {"a": Seen, "b": Seen}, "fold")
+    assert found.count() == 24 and found.where("prediction > 0").count() == 0
+    # One label in the other folds, and no other fold at all.
+    one_sided = spark.createDataFrame([(0, 1.0), (1, 0.0), (1, 0.0)], "fold int, label double")
+    assert rows_of(cross_validated(one_sided, {"a": Seen}, "fold").select("label", "prediction")) == [(0.0, 1.0), (0.0, 1.0), (1.0, 0.0)]
+    assert rows_of(cross_validated(rows.where("fold = 0"), {"a": Seen}, "fold").select("prediction").distinct()) == [(None,)]
+    assert cross_validated(rows.limit(0), {"a": Seen}, "fold").count() == 0
+
+
+def test_late_forecast_scores_every_later_flight(spark, data_root):
+    from sparkworks.plans.late_flights import flight_late_forecast
+
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        if not os.path.isdir(data_dir):
+            continue
+        scored = flight_late_forecast(spark, data_dir).cache()
+        flights = table(data_dir, "flights").drop_duplicates()
+        days = pd.to_numeric(flights["dofm"], errors="coerce")
+        later = flights[(days > 21) & flights["arrdelay"].notna()]
+        assert scored.count() == len(later)
+        assert scored.where("late = 1").count() == (later["arrdelay"] >= 15).sum()
+        assert scored.where("probability IS NULL OR probability NOT BETWEEN 0 AND 1").count() == 0
+        assert area_under_roc(scored, "late", "probability", 1).first()["auc"] >= 0.8
