@@ -4,8 +4,9 @@ Lines of ``n`` words are near when at most ``n // WORDS_PER_EDIT`` words replace
 left out turn one into the other.  So few edits leave a run of ``GRAM + SPAN - 1`` words as
 it was, and the smallest hash among ``SPAN`` neighbouring word groups of that run, an anchor,
 stands in both lines.  Lines that share an anchor are compared by length and by which words
-they hold an odd number of times, which rules pairs out exactly; the rest are compared word
-by word.  A line needs one earlier near line only, so a large group of near lines is compared
+they hold an odd number of times, then by how often they hold each word, which rules pairs out
+exactly; the rest are compared word by word.  A word is its 32-bit hash here, so a pair one
+edit too far apart passes once in four billion times.  A line needs one earlier near line only, so a large group of near lines is compared
 with its first ones, and pair by pair only where those are not near after all.
 """
 
@@ -120,15 +121,16 @@ def _sharing(table: pa.Table) -> pa.Table:
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The wanted lines, lower-cased and with single spaces."""
+    """The wanted lines as the hashes of their words."""
     for batch in batches:
         for row in range(0, len(batch), 500):
             found = []
             for item in batch.slice(row, 500).to_pylist():
                 lines = item["text"].encode().translate(bytes(LOWER)).split(b"\n")
                 for k in item["line_nos"]:
-                    line = b" ".join(lines[k].split())
-                    found.append((signed(xxhash.xxh3_64_intdigest(line)), item["doc_order"], k, line))
+                    words = lines[k].split()
+                    hashes = np.fromiter(map(xxhash.xxh32_intdigest, words), "<u4", len(words))
+                    found.append((signed(xxhash.xxh3_64_intdigest(b" ".join(words))), item["doc_order"], k, hashes.tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
                 ["line_hash", "doc_order", "line_no", "line"],
@@ -143,13 +145,12 @@ def _entries(buckets: int):
             for row in range(0, len(batch), 2000):
                 entries = [np.zeros(0, _ENTRY)]
                 for item in batch.slice(row, 2000).to_pylist():
-                    words = item["line"].split()
-                    words = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+                    words = np.frombuffer(item["line"], "<u4").astype(np.uint64)
                     anchors = np.unique(_smallest(words))
                     own = np.zeros(len(anchors), _ENTRY)
                     own["anchor"], own["words"], own["asks"] = anchors, len(words), item["asks"]
                     own["line_hash"], own["doc"], own["line_no"] = item["line_hash"], item["doc_order"], item["line_no"]
-                    odd = np.bincount((words >> np.uint64(57)).astype(np.int64), minlength=128) & 1
+                    odd = np.bincount((words >> np.uint64(25)).astype(np.int64), minlength=128) & 1
                     own["odd"] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
                     entries.append(own)
                 entries = np.concatenate(entries)
@@ -200,10 +201,12 @@ def _pairs(limit: int | None):
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = []
-        for a, b in zip(batch.column("line").to_pylist(), batch.column("earlier_line").to_pylist(), strict=True):
-            a, b, numbers = a.split(), b.split(), {}
-            a, b = (np.array([numbers.setdefault(w, len(numbers)) for w in x]) for x in (a, b))
-            near.append(within_edits(a, b, int(edits_allowed(max(len(a), len(b))))))
+        for a, b in zip(batch.column("line"), batch.column("earlier_line"), strict=True):
+            a, b = (np.frombuffer(x.as_buffer(), "<u4") for x in (a, b))
+            most = int(edits_allowed(max(len(a), len(b))))
+            # One edit takes away one word, adds one, or both.
+            counts = np.bincount(a & 4095, minlength=4096) - np.bincount(b & 4095, minlength=4096)
+            near.append(bool(np.abs(counts).sum() <= 2 * most) and within_edits(a, b, most))
         yield pa.RecordBatch.from_arrays(
             [batch.column("line_hash"), batch.column("more"), pa.array(near, pa.bool_())], ["line_hash", "more", "near"]
         )
