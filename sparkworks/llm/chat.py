@@ -1,10 +1,10 @@
 """Chat formatting: one training example per assistant turn.
 
 An example is everything said before an assistant turn, then that reply, and only
-the reply is trained on.  The texts of a conversation's examples are prefixes of one
-another, so each example row stores only what it adds (``segment``) and where its reply
-lies; ``with_context`` spells the full texts out.  Storage thus grows with the
-conversation and not with its square.
+the reply is trained on.  ``target_examples`` writes every example out in full, which takes
+space with the square of a conversation's replies.  The texts are prefixes of one another, so
+``example_segments`` can hold the same examples in the space of the conversation: each row
+stores only what its example adds to the one before.
 
 Turns read ``[INST]role[/INST]text</s>``.  The same strings inside a role or text get a
 backslash after their first character, which reading back removes.
@@ -28,8 +28,8 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([\[<])\\(\\*)(/?INST\]|/s>)", "$1$2$3")
 
 
-def target_examples(turns: DataFrame) -> DataFrame:
-    """One row per assistant turn of ``turns`` (``conv_id, turn, role, text``).
+def example_segments(turns: DataFrame) -> DataFrame:
+    """One row per assistant turn of ``turns`` (``conv_id, turn, role, text``), without its context.
 
     Returns ``conv_id, example, segment, has_reply, reply_start, reply_chars``: the formatted
     text since the previous example, and where in it the trained reply lies.  Turns after
@@ -59,25 +59,41 @@ def target_examples(turns: DataFrame) -> DataFrame:
     )
 
 
-def with_context(examples: DataFrame) -> DataFrame:
-    """``conv_id, example, context, reply`` as full formatted texts, for examples with a reply."""
+def target_examples(turns: DataFrame) -> DataFrame:
+    """One row per assistant turn of ``turns`` (``conv_id, turn, role, text``): ``conv_id, example, context, reply``.
+
+    ``context`` holds all turns before the reply and the mark that opens it; ``reply`` is the
+    text to train on.  Turns after the last reply, or a conversation without one, form a last
+    row whose reply is null, so nothing said is lost.  Null roles and texts are empty; rows of
+    equal ``turn`` follow role and text; repeated rows stay; an empty table gives no rows.
+    """
     before = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        examples.withColumn("earlier", F.array_join(F.collect_list("segment").over(before), ""))
-        .where("has_reply")
-        .select(
-            "conv_id", "example",
-            F.concat("earlier", F.expr("substring(segment, 1, reply_start)")).alias("context"),
-            F.expr("substring(segment, reply_start + 1, reply_chars)").alias("reply"),
-        )
+    earlier = F.array_join(F.collect_list("segment").over(before), "")
+    return example_segments(turns).withColumn("earlier", earlier).select(
+        "conv_id",
+        "example",
+        F.when(F.col("has_reply"), F.concat("earlier", F.expr("substring(segment, 1, reply_start)")))
+        .otherwise(F.concat("earlier", "segment"))
+        .alias("context"),
+        F.when(F.col("has_reply"), F.expr("substring(segment, reply_start + 1, reply_chars)")).alias("reply"),
     )
 
 
 def read_back(examples: DataFrame) -> DataFrame:
-    """Per conversation, digests of the turns and of the trained text found in its examples."""
-    whole = examples.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(F.struct("example", "segment", "reply_start", "reply_chars"))).alias("parts")
-    ).select("conv_id", "parts", F.array_join("parts.segment", "").alias("formatted"))
+    """Per conversation, digests of the turns and of the trained text found in its examples.
+
+    The last example holds the whole conversation; every example brings its own reply.
+    """
+    text = F.concat("context", F.coalesce(F.concat("reply", F.lit("</s>")), F.lit("")))
+    whole = (
+        examples.withColumn("text", text)
+        .groupBy("conv_id")
+        .agg(
+            F.max_by("text", "example").alias("formatted"),
+            F.array_sort(F.collect_list(F.struct("example", F.coalesce("reply", F.lit("")).alias("reply")))).alias("parts"),
+            F.sum(F.length("text")).alias("size"),
+        )
+    )
     turns = F.split(F.expr("substring(formatted, 1, length(formatted) - 4)"), "</s>")
     role_and_text = F.transform(
         turns,
@@ -86,9 +102,9 @@ def read_back(examples: DataFrame) -> DataFrame:
             unescape(F.regexp_extract(t, r"(?s)^\[INST\].*?\[/INST\](.*)$", 1)), F.lit("\n"),
         ),
     )
-    trained = F.transform("parts", lambda p: unescape(F.substring(p["segment"], p["reply_start"] + 1, p["reply_chars"])))
+    trained = F.transform("parts", lambda p: unescape(p["reply"]))
     return (
-        whole.select("conv_id", role_and_text.alias("turns"), F.array_join(trained, "").alias("trained"), F.length("formatted").alias("size"))
+        whole.select("conv_id", role_and_text.alias("turns"), F.array_join(trained, "").alias("trained"), "size")
         .select(
             "conv_id",
             F.size("turns").cast("long").alias("n_turns"),

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from sparkworks.llm.chat import read_back, target_examples, with_context
+from sparkworks.llm.chat import example_segments, read_back, target_examples
 
 SCHEMA = "conv_id long, turn long, role string, text string, segment int"
 
@@ -22,10 +22,17 @@ def test_round_trip(spark):
         assert r.n_turns == len(own)
         assert r.turns_sha256 == sha("".join(f"{role or ''}\n{text or ''}\n" for role, text in own))
         assert (r.loss_chars, r.loss_sha256) == (len(trained), sha(trained))
-    full = {(r.conv_id, r.example): r for r in with_context(examples).collect()}
+    full = {(r.conv_id, r.example): r for r in examples.where("reply IS NOT NULL").collect()}
     assert len(full) == sum(role == "assistant" for own in turns.values() for role, _ in own)
     assert full[51, 0].context == "[INST][/INST]a</s>[INST]assistant[/INST]" and full[51, 0].reply == "b"
     assert full[0, 1].context.startswith(full[0, 0].context + full[0, 0].reply)
+    for (conv, _), example in full.items():
+        # Every turn before the reply is in its context.
+        said = [k for k, (role, _) in enumerate(turns[conv]) if role == "assistant"][example.example]
+        assert example.context.count("</s>") == said
+    assert {r.conv_id: r.context for r in examples.where("reply IS NULL").collect()}.keys() == {50, 51}
+    short = example_segments(spark.createDataFrame(rows, SCHEMA)).where("conv_id = 0 AND example = 1").first()
+    assert full[0, 1].context + full[0, 1].reply + "</s>" == full[0, 0].context + full[0, 0].reply + "</s>" + short.segment
     assert read_back(target_examples(spark.createDataFrame([], SCHEMA))).count() == 0
 
 
