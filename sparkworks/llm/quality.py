@@ -1,10 +1,14 @@
 """Quality rules: text measures and cross-document line frequency.
 
 Lines are normalised (``A-Z`` lower-cased, digits as 0, white space runs as one
-space) and hashed.  A line that stands in 20 or more of a host's distinct texts, however
-many the host has, is page furniture: it goes from every document of that host but the first
-one, and a document with too few words left is rejected.  The first document
-keeps its lines, so a large group of copies never vanishes as a whole.
+space) and hashed.  A line of four words or more that stands in many of a host's distinct texts is
+page furniture: it goes from every document of that host but the first one, and a document
+with too few words left is rejected.  The first document keeps its lines, so a large group of
+copies never vanishes as a whole.
+
+Many means 20 texts, or the square root of their number on a host of more than 400.  Chance
+repeats of ordinary sentences grow with a host, so a fixed limit would in the end remove
+them; a share of the host would spare the footer of a section.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from sparkworks.session import read_table
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_LINE_DOCUMENTS = 20
+#: Shorter lines are greetings, headings or single words and stay.
+MIN_LINE_WORDS = 4
 MIN_WORDS_LEFT = 0.2
 
 _SYMBOL = np.zeros(256, bool)
@@ -113,12 +119,16 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     )
     profiles = saved(rows.mapInArrow(_profiles, _PROFILE), "line-profiles")
     lines = profiles.select("doc_key", "doc_id", "source", "text_hash", F.inline("lines"))
+    texts = profiles.groupBy("source", "text_hash").agg(F.lit(1).alias("one")).groupBy("source").agg(F.count("*").alias("texts"))
     frequent = (
-        lines.groupBy("source", "line_hash", "text_hash")
+        lines.where(F.col("words") >= MIN_LINE_WORDS)
+        .groupBy("source", "line_hash", "text_hash")
         .agg(F.min("doc_id").alias("first_doc"))
         .groupBy("source", "line_hash")
         .agg(F.count("*").alias("line_texts"), F.min("first_doc").alias("first_doc"))
         .where(F.col("line_texts") >= MIN_LINE_DOCUMENTS)
+        .join(texts, "source")
+        .where(F.col("line_texts") >= F.sqrt("texts"))
         .select("source", "line_hash", "first_doc")
     )
     removed = (

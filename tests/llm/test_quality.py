@@ -57,5 +57,17 @@ def test_furniture_of_a_few_pages_goes_from_a_large_host(spark):
     assert {k for k, r in found.items() if not r.kept} == set(range(12, 300, 12))
 
 
+def test_ordinary_lines_stay_on_small_and_large_hosts(spark):
+    # Made-up pages: every twelfth has a footer, every second a one-word line, one in 300 an ordinary sentence.
+    rows = [
+        (host * 100_000 + k, "\n".join([f"page {words(3, k)}", *["les."] * (k % 2), *["It was a fine day."] * (k % 300 == 1), *["All rights reserved worldwide"] * (k % 12 == 0)]), "en", f"h{host}", 1, "x")
+        for host, size in ((1, 300), (2, 30_000))
+        for k in range(size)
+    ]
+    found = {r.doc_id: (r.removed_lines, r.doc_id % 100_000) for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for doc_id, (removed, k) in found.items():
+        assert len(removed) == (k % 12 == 0 and k > 0), doc_id
+
+
 def test_empty_table(spark):
     assert keep_good_documents(spark.createDataFrame([], SCHEMA)).count() == 0
