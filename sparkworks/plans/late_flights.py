@@ -26,17 +26,17 @@ PRIOR_FLIGHTS = 50
 NAMED = ["dofm", "carrier", "tailnum", "flnum", "org_id", "dest_id", "crsdeptime"]
 
 GROUPS = {
-    "carrier": F.col("carrier"),
-    "origin": F.col("org_id").cast("string"),
-    "destination": F.col("dest_id").cast("string"),
-    "hour": F.floor(F.col("crsdeptime") / 100).cast("string"),
+    "carrier": "carrier",
+    "origin": "CAST(org_id AS STRING)",
+    "destination": "CAST(dest_id AS STRING)",
+    "hour": "CAST(floor(crsdeptime / 100) AS STRING)",
 }
 
 
 def late_shares(train: DataFrame) -> tuple[DataFrame, float]:
     """``kind, value, share`` of late flights for every group value, and the overall share."""
     overall = train.agg(F.avg("late")).first()[0] or 0.0
-    values = train.select("late", F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in GROUPS.items()])))
+    values = train.select("late", F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), F.expr(v).alias("value")) for k, v in GROUPS.items()])))
     share = (F.sum("late") + overall * PRIOR_FLIGHTS) / (F.count(F.lit(1)) + PRIOR_FLIGHTS)
     return values.where("value IS NOT NULL").groupBy("kind", "value").agg(share.alias("share")), overall
 
@@ -45,7 +45,7 @@ def departure_features(flights: DataFrame, shares: DataFrame, overall: float) ->
     """``flights`` with a ``features`` vector of what is known when a flight leaves."""
     for kind, value in GROUPS.items():
         own = shares.where(F.col("kind") == kind).select(F.col("value").alias("_value"), F.col("share").alias(f"_{kind}"))
-        flights = flights.join(own, value == F.col("_value"), "left").drop("_value")
+        flights = flights.join(own, F.expr(value) == F.col("_value"), "left").drop("_value")
     known = lambda c, otherwise: F.coalesce(F.nanvl(c.cast("double"), F.lit(None).cast("double")), F.lit(otherwise))
     delay = F.greatest(known(F.col("depdelaymins"), 0.0), F.lit(0.0))
     columns: list[Column] = [
