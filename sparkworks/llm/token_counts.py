@@ -1,5 +1,9 @@
 """Token counts of a unigram model, without making the tokens.
 
+The model's pieces come from a file, their probabilities from the corpus: words are counted
+over all documents, and each round cuts every distinct word in its best way and takes the
+new probabilities from how often each piece was used.
+
 Distinct words are taken in sorted order, which walks their trie depth first: the best
 score of every prefix stays on a stack, and a word goes on from the longest prefix that it
 shares with the one before.  Each word's token count is kept for all its occurrences.
@@ -9,25 +13,34 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkworks.llm.saved import saved
 from sparkworks.session import read_table
 
 #: Score of each byte of a character that no piece covers.
 BYTE_SCORE = -20.0
 WORD_STORE = 500_000
 SLICE_ROWS = 2000
+ROUNDS = 2
+#: Uses added to every piece, so that one the corpus never used keeps a probability.
+UNSEEN_USES = 0.1
+#: What Python's ``str.split`` takes as white space.
+WHITE_SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 
 def read_pieces(path: str | None = None) -> dict[str, float]:
-    """Pieces of a SentencePiece model with log-probabilities (default: ``$TOKENIZER_DIR/piece_bpe_32k.model``).
+    """Pieces of a SentencePiece model with first log-probabilities (default: ``$TOKENIZER_DIR/piece_bpe_32k.model``).
 
-    The model orders its pieces by frequency; Zipf's law turns the rank into a probability.
+    The model orders its pieces by frequency; Zipf's law turns the rank into a probability,
+    from which ``learned_pieces`` starts.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     ids = [k for k in range(model.get_piece_size()) if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k))]
@@ -36,25 +49,70 @@ def read_pieces(path: str | None = None) -> dict[str, float]:
     return {model.id_to_piece(k): -math.log((rank + 2) * total) for rank, k in enumerate(ids)}
 
 
-def count_tokens(words: list[str], pieces: dict[str, float], longest: int) -> dict[str, int]:
-    """Tokens in the best segmentation of each word; ``words`` are distinct."""
-    counts, last = {}, ""
-    scores, tokens = [0.0], [0]
+def best_cuts(words: Iterable[str], pieces: dict[str, float], longest: int) -> Iterator[tuple[str, float, int, list[int]]]:
+    """Each distinct word in sorted order, with its best score, token count and cuts.
+
+    ``cuts[end]`` is where the last token of the prefix up to ``end`` starts, or -1 if its
+    last character is left to bytes.  The list is reused for the next word.
+    """
+    last = ""
+    scores, tokens, cuts = [0.0], [0], [0]
     for word in sorted(words):
         shared = len(commonprefix((last, word)))
-        del scores[shared + 1 :], tokens[shared + 1 :]
+        del scores[shared + 1 :], tokens[shared + 1 :], cuts[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
             size = len(word[end - 1].encode())
-            best, number = scores[end - 1] + size * BYTE_SCORE, tokens[end - 1] + size
+            best, number, cut = scores[end - 1] + size * BYTE_SCORE, tokens[end - 1] + size, -1
             for start in range(max(end - longest, 0), end):
                 score = pieces.get(word[start:end])
                 if score is not None and scores[start] + score > best:
-                    best, number = scores[start] + score, tokens[start] + 1
+                    best, number, cut = scores[start] + score, tokens[start] + 1, start
             scores.append(best)
             tokens.append(number)
-        counts[word] = tokens[-1]
+            cuts.append(cut)
+        yield word, scores[-1], tokens[-1], cuts
         last = word
-    return counts
+
+
+def piece_uses(counts: dict[str, int], pieces: dict[str, float], longest: int) -> Counter[str]:
+    """How often each piece is used when every word, as often as it occurs, is cut in its best way."""
+    uses: Counter[str] = Counter()
+    for word, _, _, cuts in best_cuts(counts, pieces, longest):
+        end = len(word)
+        while end:
+            start = cuts[end]
+            if start >= 0:
+                uses[word[start:end]] += counts[word]
+            end = start if start >= 0 else end - 1
+    return uses
+
+
+def learned_pieces(docs: DataFrame, pieces: dict[str, float], rounds: int = ROUNDS) -> dict[str, float]:
+    """``pieces`` with log-probabilities re-estimated from all words of ``docs``.
+
+    The driver receives one total for each piece, whatever the size of the corpus.  Without
+    any word the scores stay as they are.
+    """
+    words = docs.select(F.explode(F.split("text", WHITE_SPACE)).alias("word")).where("word <> ''")
+    words = saved(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).sortWithinPartitions("word"), "word-counts")
+    longest = max(map(len, pieces))
+
+    for _ in range(rounds):
+        shared = docs.sparkSession.sparkContext.broadcast(pieces)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            uses: Counter[str] = Counter()
+            for batch in batches:
+                own = zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True)
+                uses.update(piece_uses({"▁" + w: n for w, n in own}, shared.value, longest))
+            yield pa.RecordBatch.from_arrays([pa.array(list(uses), pa.string()), pa.array(list(uses.values()), pa.int64())], ["piece", "n"])
+
+        uses = dict(words.mapInArrow(run, "piece string, n long").groupBy("piece").agg(F.sum("n")).collect())
+        if not uses:
+            return pieces
+        total = sum(uses.values()) + UNSEEN_USES * len(pieces)
+        pieces = {p: math.log((uses.get(p, 0) + UNSEEN_USES) / total) for p in pieces}
+    return pieces
 
 
 def document_token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
@@ -75,7 +133,7 @@ def document_token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFram
                 if len(counts) > WORD_STORE:
                     counts.clear()
                 new = ["▁" + w for w in words if w not in counts]
-                counts.update((w[1:], n) for w, n in count_tokens(new, shared.value, longest).items())
+                counts.update((w[1:], n) for w, _, n, _ in best_cuts(new, shared.value, longest))
                 totals = [sum(map(counts.__getitem__, words)) for words in texts]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array(totals, pa.int64())],
@@ -86,5 +144,6 @@ def document_token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFram
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words and tokens of every document."""
-    return document_token_counts(read_table(spark, data_dir, "documents"), read_pieces())
+    """Words and tokens of every document, under piece probabilities learned from all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return document_token_counts(docs, learned_pieces(docs, read_pieces()))

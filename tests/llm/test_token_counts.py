@@ -1,8 +1,9 @@
-"""Shared-prefix counts against a separate segmentation of each word."""
+"""Shared-prefix counts against a separate segmentation of each word, and learned scores."""
 
 import random
+from collections import Counter
 
-from sparkworks.llm.token_counts import BYTE_SCORE, document_token_counts, read_pieces
+from sparkworks.llm.token_counts import BYTE_SCORE, best_cuts, document_token_counts, learned_pieces, read_pieces
 
 
 def plain_count(word, pieces):
@@ -24,3 +25,26 @@ def test_counts_equal_plain_segmentation(spark):
     for r in found:
         words = (texts[r.doc_id] or "").split()
         assert (r.n_words, r.n_tokens) == (len(words), sum(plain_count("▁" + w, pieces) for w in words))
+
+
+def test_learning_raises_the_likelihood(spark):
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("theisngoraé1", k=rng.randrange(2, 12))) for _ in range(300)]
+    texts = [" \n".join(rng.choices(vocabulary, [1 / (k + 1) for k in range(300)], k=80)) for _ in range(60)]
+    texts += [None, "", "\u3000", "漢字\u2003😀", texts[0]]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, word string")
+    words = Counter("▁" + w for t in texts for w in (t or "").split())
+    pieces = [read_pieces()]
+    for _ in range(3):
+        pieces.append(learned_pieces(docs, pieces[-1], rounds=1))
+    longest = max(map(len, pieces[0]))
+    likelihoods = [sum(words[w] * score for w, score, _, _ in best_cuts(words, p, longest)) for p in pieces]
+    assert likelihoods == sorted(likelihoods) and likelihoods[1] > likelihoods[0]
+    assert learned_pieces(docs, pieces[0], rounds=3) == pieces[3]
+
+
+def test_no_words_leave_the_scores(spark):
+    docs = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
+    pieces = read_pieces()
+    assert learned_pieces(docs, pieces) == learned_pieces(docs.limit(0), pieces) == pieces
+    assert document_token_counts(docs.limit(0), pieces).count() == 0
