@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkworks.plans import (
     biopsies,
+    connections,
     crabs,
     documents,
     exoplanets,
@@ -43,7 +44,9 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "crab_keyed_split": crabs.crab_keyed_split,
         "crab_least_squares": crabs.crab_least_squares,
         "crab_residuals": crabs.crab_residuals,
+        "document_keywords": documents.document_keywords,
         "document_text_classifier": documents.document_text_classifier,
+        "exoplanet_candidates": exoplanets.exoplanet_candidates,
         "exoplanet_features_prepare": exoplanets.exoplanet_features_prepare,
         "exoplanet_random_forest": exoplanets.exoplanet_random_forest,
         "exoplanet_snr_pr_auc": exoplanets.exoplanet_snr_pr_auc,
@@ -71,6 +74,7 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "flower_rule_accuracy": flowers.flower_rule_accuracy,
         "flower_rule_weighted_f1": flowers.flower_rule_weighted_f1,
         "follow_sentences": followers.follow_sentences,
+        "follow_suggestions": followers.follow_suggestions,
         "follower_components": followers.follower_components,
         "follower_degrees": followers.follower_degrees,
         "follower_graph_size": followers.follower_graph_size,
@@ -82,6 +86,7 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "follower_vertices": followers.follower_vertices,
         "long_routes": routes.long_routes,
         "masked_components": followers.masked_components,
+        "missed_connections": connections.missed_connections,
         "most_followed_users": followers.most_followed_users,
         "people_count_by_age": people.people_count_by_age,
         "people_json_ingest": people.people_json_ingest,

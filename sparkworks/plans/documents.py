@@ -1,4 +1,4 @@
-"""Text classification of documents: train, save, reload and score."""
+"""Documents: text classification (train, save, reload and score) and keywords."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkworks.functions.text import WHITESPACE_CLASS
+from sparkworks.operators.graph import frozen
 from sparkworks.operators.models import fit_text_classifier, save_and_load_model, text_classifier_pipeline
+from sparkworks.operators.ranking import top_k_per_group
 from sparkworks.session import new_scratch_path, read_table
 
 
@@ -36,3 +39,45 @@ def document_text_classifier(spark: SparkSession, data_dir: str, model_path: str
         F.get(vector_to_array("probability"), 1).alias("probability"),
         F.col("prediction").cast("double").alias("prediction"),
     )
+
+
+def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each document apart from the others of its language.
+
+    A word scores ``c * ln((N + 1) / (d + 1))``: it occurs ``c`` times in the document and in
+    ``d`` of the ``N`` documents of the language (ties: smallest word).  A missing language
+    is one of its own.
+    """
+    docs = read_table(spark, data_dir, "documents").where("text IS NOT NULL").select(
+        "doc_id", "lang", F.split(F.lower("text"), f"{WHITESPACE_CLASS}+", -1).alias("words")
+    )
+    sizes = docs.groupBy(F.col("lang").alias("size_lang")).agg(F.count(F.lit(1)).alias("n_docs"))
+    held = docs.select("lang", F.explode(F.array_distinct("words")).alias("word")).where("word != ''")
+    spread = held.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n_held"))
+    rarity = frozen(
+        spread.join(sizes, F.col("lang").eqNullSafe(F.col("size_lang"))).select(
+            F.col("lang").alias("rare_lang"),
+            F.col("word").alias("rare_word"),
+            F.log((F.col("n_docs") + 1) / (F.col("n_held") + 1)).alias("rarity"),
+        )
+    )
+    counts = docs.select("doc_id", "lang", F.explode("words").alias("word")).where("word != ''").groupBy("doc_id", "lang", "word").count()
+    scored = counts.join(rarity, (F.col("word") == F.col("rare_word")) & F.col("lang").eqNullSafe(F.col("rare_lang"))).select(
+        "doc_id", "word", F.round(F.col("count") * F.col("rarity"), 6).alias("score")
+    )
+    best = top_k_per_group(scored, ["doc_id"], [F.col("score").desc(), F.col("word").asc()], k)
+    return best.select("doc_id", F.col("rank").cast("int").alias("rank"), "word", "score")
+
+
+DOCUMENT_KEYWORDS_SQL = """
+WITH n AS (SELECT lang, count(*) AS n_docs FROM documents WHERE text IS NOT NULL GROUP BY lang),
+w AS (SELECT doc_id, lang, unnest(regexp_split_to_array(lower(text), '[ \\t\\n\\x0B\\f\\r]+')) AS word
+      FROM documents WHERE text IS NOT NULL),
+c AS (SELECT doc_id, lang, word, count(*) AS c FROM w WHERE word <> '' GROUP BY ALL),
+d AS (SELECT lang, word, count(*) AS n_held FROM c GROUP BY ALL),
+s AS (SELECT c.doc_id, c.word, round(c.c * ln((n.n_docs + 1) / (d.n_held + 1)), 6) AS score
+      FROM c JOIN d ON d.word = c.word AND d.lang IS NOT DISTINCT FROM c.lang
+             JOIN n ON n.lang IS NOT DISTINCT FROM c.lang),
+r AS (SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word)::INTEGER AS rank, word, score FROM s)
+SELECT doc_id, rank, word, score FROM r WHERE rank <= 10
+"""

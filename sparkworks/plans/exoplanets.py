@@ -1,11 +1,14 @@
-"""Queries over exoplanet transit signals: features, exact curve areas, a forest."""
+"""Queries over exoplanet transit signals: features, exact curve areas, a forest, candidates."""
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.operators.features import assemble_features, train_test_split
+from sparkworks.operators.features import assemble_features, keyed_fold, train_test_split
 from sparkworks.operators.metrics import area_under_pr, area_under_roc
 from sparkworks.operators.models import fit_random_forest
 from sparkworks.session import read_table
@@ -109,3 +112,40 @@ def exoplanet_random_forest(spark: SparkSession, data_dir: str, seed: int = 42)
     train, test = train_test_split(data, [0.6, 0.4], seed, key="loc_rowid")
     model = fit_random_forest(train, "features", "label", seed=seed)
     return model.transform(test).select("loc_rowid", "label", F.col("prediction").cast("int").alias("prediction"))
+
+
+MEASUREMENTS = ["koi_duration", "koi_depth", "koi_model_snr"]
+
+
+def exoplanet_candidates(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 5) -> DataFrame:
+    """How likely each signal is a planet, learned from the decided ones.
+
+    Undecided signals are scored by a forest over all decided ones.  Each decided signal is
+    scored by a forest that left its fold out, so its score shows how far the others can be
+    trusted.  A missing measurement is marked as such.  Where only one outcome, or none, is
+    there to learn from, every signal takes that share of planets (one half without any).
+    """
+    value = lambda c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+    rows = exoplanets(spark, data_dir).select(
+        "loc_rowid",
+        "koi_disposition",
+        (F.col("koi_disposition") == 1).cast("int").alias("label"),
+        F.when(F.col("koi_disposition").isNull(), -1).otherwise(keyed_fold("loc_rowid", seed, folds)).alias("fold"),
+        *[F.coalesce(value(c), F.lit(0.0)).alias(c) for c in MEASUREMENTS],
+        *[value(c).isNull().cast("double").alias(f"no_{c}") for c in MEASUREMENTS],
+    )
+    data = assemble_features(rows, [*MEASUREMENTS, *[f"no_{c}" for c in MEASUREMENTS]])
+    # One row for each fold.
+    sizes = {r["fold"]: r for r in rows.groupBy("fold").agg(F.count("label").alias("n"), F.sum("label").alias("planets")).collect()}
+    scored = []
+    for fold in sorted(sizes):
+        others = [r for f, r in sizes.items() if f not in (fold, -1)]
+        n, planets = sum(r["n"] for r in others), sum(r["planets"] for r in others)
+        own = data.where(F.col("fold") == fold)
+        if planets in (0, n):
+            probability = F.lit(planets / n if n else 0.5)
+        else:
+            own = fit_random_forest(data.where((F.col("fold") != fold) & (F.col("fold") != -1)), "features", "label", seed=seed).transform(own)
+            probability = F.get(vector_to_array("probability"), 1)
+        scored.append(own.select("loc_rowid", "koi_disposition", probability.alias("probability")))
+    return reduce(DataFrame.unionAll, scored or [rows.select("loc_rowid", "koi_disposition", F.lit(0.5).alias("probability"))])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.operators.graph import connected_components, degrees, endpoint_ids, frozen, pagerank, triangle_counts
-from sparkworks.operators.ranking import top_k
+from sparkworks.operators.ranking import top_k, top_k_per_group
 from sparkworks.session import new_scratch_path, read_table
 from sparkworks.sources.text import read_tuple_text, write_tuple_text
 
@@ -298,3 +298,34 @@ n AS (SELECT id, count(*) AS n FROM (SELECT unnest([a, b, c]) AS id FROM t) GROU
 SELECT id, coalesce(n, 0) AS triangles
 FROM (SELECT src AS id FROM followers UNION SELECT dst FROM followers) LEFT JOIN n USING (id)
 """
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` accounts most often followed by those a user follows (ties: smallest id).
+
+    The user's own follows meet the two-step ones in the same aggregate, with a mark that
+    rules them out, so no second join is needed.
+    """
+    follows = frozen(followers(spark, data_dir).where("src != dst").select("src", "dst").distinct())
+    first = follows.select(F.col("src").alias("user_id"), F.col("dst").alias("via"))
+    second = follows.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
+    steps = first.join(second, "via").where("user_id != suggested_id").select("user_id", "suggested_id", F.lit(1).alias("step"))
+    own = follows.select(F.col("src").alias("user_id"), F.col("dst").alias("suggested_id"), F.lit(None).cast("int").alias("step"))
+    candidates = steps.unionAll(own).groupBy("user_id", "suggested_id").agg(
+        F.count("step").alias("shared"), F.bool_or(F.col("step").isNull()).alias("followed")
+    )
+    best = top_k_per_group(
+        candidates.where("NOT followed").drop("followed"), ["user_id"], [F.col("shared").desc(), F.col("suggested_id").asc()], k
+    )
+    return best.select("user_id", F.col("rank").cast("int").alias("rank"), "suggested_id", "shared")
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM followers WHERE src <> dst),
+c AS (SELECT a.src AS user_id, b.dst AS suggested_id, count(*) AS shared
+      FROM e a JOIN e b ON b.src = a.dst WHERE b.dst <> a.src GROUP BY ALL),
+r AS (SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY shared DESC, suggested_id)::INTEGER AS rank,
+             suggested_id, shared
+      FROM c ANTI JOIN e ON e.src = c.user_id AND e.dst = c.suggested_id)
+SELECT user_id, rank, suggested_id, shared FROM r WHERE rank <= 10
+"""

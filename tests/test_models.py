@@ -354,3 +354,26 @@ def test_late_forecast_scores_every_later_flight(spark, data_root):
         assert scored.where("late = 1").count() == (later["arrdelay"] >= 15).sum()
         assert scored.where("probability IS NULL OR probability NOT BETWEEN 0 AND 1").count() == 0
         assert area_under_roc(scored, "late", "probability", 1).first()["auc"] >= 0.8
+
+
+def test_candidates_score_every_signal(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        if not os.path.isdir(data_dir):
+            continue
+        scored = exoplanets.exoplanet_candidates(spark, data_dir).cache()
+        assert sorted(r[0] for r in scored.select("loc_rowid").collect()) == sorted(table(data_dir, "exoplanets")["loc_rowid"])
+        assert scored.where("probability IS NULL OR probability NOT BETWEEN 0 AND 1").count() == 0
+        decided = scored.where("koi_disposition IS NOT NULL").withColumn("label", (F.col("koi_disposition") == 1).cast("int"))
+        assert area_under_roc(decided, "label", "probability", 1).first()["auc"] >= 0.75
+
+
+def test_candidates_without_two_outcomes(spark, scratch):
+    schema = "loc_rowid int, koi_disposition int, koi_duration double, koi_depth double, koi_model_snr double"
+    for name, outcome, share in (("none", None, 0.5), ("planets", 1, 1.0)):
+        rows = [(k, outcome if k else None, 1.0 * k, None, float("nan")) for k in range(6)]
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}/exoplanets.parquet")
+        found = exoplanets.exoplanet_candidates(spark, f"{scratch}/{name}").collect()
+        assert len(found) == 6 and {r["probability"] for r in found} == {share}
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/empty/exoplanets.parquet")
+    assert exoplanets.exoplanet_candidates(spark, f"{scratch}/empty").count() == 0

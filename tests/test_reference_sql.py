@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from sparkworks.plans import biopsies, crabs, exoplanets, feed, flight_lines, flights, flowers, followers, people, routes, sparse
+from sparkworks.plans import biopsies, connections, crabs, documents, exoplanets, feed, flight_lines, flights, flowers, followers, people, routes, sparse
 from tests.helpers import duck_rows, rows_of
 
 CASES = [
@@ -22,6 +22,7 @@ CASES = [
     (flights.flight_delay_describe, flights.FLIGHT_DELAY_DESCRIBE_SQL),
     (flights.flights_distinct_rows, flights.FLIGHTS_DISTINCT_ROWS_SQL),
     (flights.airport_delay_report, flights.AIRPORT_DELAY_REPORT_SQL),
+    (connections.missed_connections, connections.MISSED_CONNECTIONS_SQL),
     (flight_lines.flight_lines_default_parse, flight_lines.FLIGHT_LINES_DEFAULT_PARSE_SQL),
     (flight_lines.flight_feed_ingest, flight_lines.FLIGHT_FEED_INGEST_SQL),
     (flight_lines.flight_feed_quarantine, flight_lines.FLIGHT_FEED_QUARANTINE_SQL),
@@ -58,6 +59,8 @@ CASES = [
     (followers.follower_degrees, followers.FOLLOWER_DEGREES_SQL),
     (followers.most_followed_users, followers.MOST_FOLLOWED_USERS_SQL),
     (followers.follow_sentences, followers.FOLLOW_SENTENCES_SQL),
+    (followers.follow_suggestions, followers.FOLLOW_SUGGESTIONS_SQL),
+    (documents.document_keywords, documents.DOCUMENT_KEYWORDS_SQL),
     (followers.follower_triangles, followers.FOLLOWER_TRIANGLES_SQL),
     (followers.profile_subgraph_edges, followers.PROFILE_SUBGRAPH_EDGES_SQL),
     (followers.follower_components, followers.FOLLOWER_COMPONENTS_SQL),
