@@ -49,11 +49,18 @@ def read_pieces(path: str | None = None) -> dict[str, float]:
     return {model.id_to_piece(k): -math.log((rank + 2) * total) for rank, k in enumerate(ids)}
 
 
-def best_cuts(words: Iterable[str], pieces: dict[str, float], longest: int) -> Iterator[tuple[str, float, int, list[int]]]:
+def with_endings(pieces: dict[str, float]) -> dict[str, float | None]:
+    """``pieces`` and all their endings; an ending that is no piece has no score."""
+    return dict.fromkeys(p[k:] for p in pieces for k in range(1, len(p))) | pieces
+
+
+def best_cuts(words: Iterable[str], table: dict[str, float | None]) -> Iterator[tuple[str, float, int, list[int]]]:
     """Each distinct word in sorted order, with its best score, token count and cuts.
 
-    ``cuts[end]`` is where the last token of the prefix up to ``end`` starts, or -1 if its
-    last character is left to bytes.  The list is reused for the next word.
+    ``table`` comes from ``with_endings``: going back from ``end``, the search stops at the
+    first string in which no piece ends.  ``cuts[end]`` is where the last token of the prefix
+    up to ``end`` starts, or -1 if its last character is left to bytes.  The list is reused
+    for the next word.
     """
     last = ""
     scores, tokens, cuts = [0.0], [0], [0]
@@ -61,23 +68,34 @@ def best_cuts(words: Iterable[str], pieces: dict[str, float], longest: int) -> I
         shared = len(commonprefix((last, word)))
         del scores[shared + 1 :], tokens[shared + 1 :], cuts[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
+            best, cut = -math.inf, -1
+            for start in range(end - 1, -1, -1):
+                score = table.get(word[start:end], math.inf)
+                if score is None:
+                    continue
+                if score == math.inf:
+                    break
+                score += scores[start]
+                if score >= best:
+                    best, cut = score, start
             size = len(word[end - 1].encode())
-            best, number, cut = scores[end - 1] + size * BYTE_SCORE, tokens[end - 1] + size, -1
-            for start in range(max(end - longest, 0), end):
-                score = pieces.get(word[start:end])
-                if score is not None and scores[start] + score > best:
-                    best, number, cut = scores[start] + score, tokens[start] + 1, start
-            scores.append(best)
-            tokens.append(number)
-            cuts.append(cut)
+            plain = scores[end - 1] + size * BYTE_SCORE
+            if best > plain:
+                scores.append(best)
+                tokens.append(tokens[cut] + 1)
+                cuts.append(cut)
+            else:
+                scores.append(plain)
+                tokens.append(tokens[end - 1] + size)
+                cuts.append(-1)
         yield word, scores[-1], tokens[-1], cuts
         last = word
 
 
-def piece_uses(counts: dict[str, int], pieces: dict[str, float], longest: int) -> Counter[str]:
+def piece_uses(counts: dict[str, int], table: dict[str, float | None]) -> Counter[str]:
     """How often each piece is used when every word, as often as it occurs, is cut in its best way."""
     uses: Counter[str] = Counter()
-    for word, _, _, cuts in best_cuts(counts, pieces, longest):
+    for word, _, _, cuts in best_cuts(counts, table):
         end = len(word)
         while end:
             start = cuts[end]
@@ -95,16 +113,14 @@ def learned_pieces(docs: DataFrame, pieces: dict[str, float], rounds: int = ROUN
     """
     words = docs.select(F.explode(F.split("text", WHITE_SPACE)).alias("word")).where("word <> ''")
     words = saved(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).sortWithinPartitions("word"), "word-counts")
-    longest = max(map(len, pieces))
-
     for _ in range(rounds):
-        shared = docs.sparkSession.sparkContext.broadcast(pieces)
+        shared = docs.sparkSession.sparkContext.broadcast(with_endings(pieces))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             uses: Counter[str] = Counter()
             for batch in batches:
                 own = zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True)
-                uses.update(piece_uses({"▁" + w: n for w, n in own}, shared.value, longest))
+                uses.update(piece_uses({"▁" + w: n for w, n in own}, shared.value))
             yield pa.RecordBatch.from_arrays([pa.array(list(uses), pa.string()), pa.array(list(uses.values()), pa.int64())], ["piece", "n"])
 
         uses = dict(words.mapInArrow(run, "piece string, n long").groupBy("piece").agg(F.sum("n")).collect())
@@ -120,8 +136,7 @@ def document_token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFram
 
     A word is what white space separates, and starts with the mark ``▁``.
     """
-    longest = max(map(len, pieces))
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    shared = docs.sparkSession.sparkContext.broadcast(with_endings(pieces))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, int] = {}
@@ -133,7 +148,7 @@ def document_token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFram
                 if len(counts) > WORD_STORE:
                     counts.clear()
                 new = ["▁" + w for w in words if w not in counts]
-                counts.update((w[1:], n) for w, _, n, _ in best_cuts(new, shared.value, longest))
+                counts.update((w[1:], n) for w, _, n, _ in best_cuts(new, shared.value))
                 totals = [sum(map(counts.__getitem__, words)) for words in texts]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array(totals, pa.int64())],

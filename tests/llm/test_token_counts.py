@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from sparkworks.llm.token_counts import BYTE_SCORE, best_cuts, document_token_counts, learned_pieces, read_pieces
+from sparkworks.llm.token_counts import BYTE_SCORE, best_cuts, document_token_counts, learned_pieces, read_pieces, with_endings
 
 
 def plain_count(word, pieces):
@@ -37,8 +37,7 @@ def test_learning_raises_the_likelihood(spark):
     pieces = [read_pieces()]
     for _ in range(3):
         pieces.append(learned_pieces(docs, pieces[-1], rounds=1))
-    longest = max(map(len, pieces[0]))
-    likelihoods = [sum(words[w] * score for w, score, _, _ in best_cuts(words, p, longest)) for p in pieces]
+    likelihoods = [sum(words[w] * score for w, score, _, _ in best_cuts(words, with_endings(p))) for p in pieces]
     assert likelihoods == sorted(likelihoods) and likelihoods[1] > likelihoods[0]
     assert learned_pieces(docs, pieces[0], rounds=3) == pieces[3]
 
