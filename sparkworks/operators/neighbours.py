@@ -9,9 +9,11 @@ direction in which it spreads most, so no dense region makes a cell large.  Equa
 * ``approximate_neighbours`` scores the rows of the few nearest cells, which
   number about ``16 * sqrt(n)`` of ``n`` training rows.
 * ``nearest_neighbours`` takes the distance found that way as a bound and
-  then visits every cell, and in it every row, that the triangle inequality
+  then visits every block of neighbouring cells that the triangle inequality
   does not rule out.  The result is exact: ties go to the smaller id.
 
+Queries and points meet in groups of bounded size, each scored by matrix products.
+
 Every query row with a vector has a result if there is any training row.  Rows
 whose vector is null are left out on both sides.
 """
@@ -24,7 +26,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.operators.ranking import top_k_per_group
@@ -39,16 +42,14 @@ MOST_SAMPLED, SAMPLED_PER_CELL = 65_536, 32
 #: Rows of a full cell that its slices are fitted on, and rounds of slicing.
 SPLIT_SAMPLE, SPLIT_ROUNDS = 256, 20
 
+#: Most queries, and about most points in a block of neighbouring cells, that meet in one group.
+QUERIES_AT_ONCE, BLOCK_POINTS = 8_192, 16_384
+
 # Relative slack when comparing distances, so rounding never excludes the true neighbour.
 _SLACK = 1e-9
 _ENTRIES_AT_ONCE = 1 << 22
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance between two equal-length double arrays."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
-
-
 def _squared_gaps(vecs: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Squared distances of every row to every centre by one matrix product, and a bound on their rounding error."""
     own, other = np.einsum("ij,ij->i", vecs, vecs)[:, None], np.einsum("ij,ij->i", centres, centres)
@@ -176,10 +177,48 @@ def _cut(members: DataFrame, slices: dict[int, tuple], centres: np.ndarray) -> D
     return members.select("tid", "tlabel", "tvec", "cell", "tgap").mapInArrow(cut, members.schema)
 
 
-def _best(queries: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per query ``qid, qvec, bound, cell, gap``, the training point of smallest (distance, id) it meets."""
-    near = F.abs(F.col("gap") - F.col("tgap")) <= F.col("bound") * (1 + _SLACK) + _SLACK * (F.col("gap") + F.col("tgap"))
-    scored = queries.join(cells, "cell").where(near).select("qid", "tid", "tlabel", squared_distance(F.col("qvec"), F.col("tvec")).alias("d2"))
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    vecs = column.combine_chunks()
+    return vecs.flatten().to_numpy(zero_copy_only=False).reshape(len(vecs), -1)
+
+
+def _closest(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest point of each query (ties: the first) and its squared distance.
+
+    A matrix product finds the points that can be nearest within its rounding error; only those are measured.
+    """
+    own, other = np.einsum("ij,ij->i", queries, queries), np.einsum("ij,ij->i", points, points)
+    gaps = other - 2 * queries @ points.T
+    error = (own + other.max()) * (8 * (queries.shape[1] + 4) * np.finfo(float).eps)
+    row, point = np.nonzero(~(gaps > (gaps.min(axis=1) + error)[:, None]))
+    squared = np.zeros(len(row))
+    for axis in range(queries.shape[1]):
+        squared += (queries[row, axis] - points[point, axis]) ** 2
+    order = np.lexsort((point, squared, row))
+    first = order[np.searchsorted(row, np.arange(len(queries)))]
+    return point[first], squared[first]
+
+
+def _best(queries: DataFrame, points: DataFrame, slices: int) -> DataFrame:
+    """Per query ``qid, qvec, cell``, the training point of smallest (distance, id) in its cells."""
+
+    def score(asked: pa.Table, held: pa.Table) -> pa.Table:
+        held = held.take(pc.sort_indices(held, sort_keys=[("tid", "ascending")], null_placement="at_start"))
+        found, squared = np.zeros(0, np.int64), np.zeros(0)
+        if len(held) and len(asked):
+            vecs, others = _matrix(asked.column("qvec")), _matrix(held.column("tvec"))
+            step = max(1, _ENTRIES_AT_ONCE // len(others))
+            parts = [_closest(vecs[k : k + step], others) for k in range(0, len(vecs), step)]
+            found, squared = (np.concatenate(p) for p in zip(*parts))
+        near = held.take(pa.array(found))
+        return pa.table({"qid": asked.column("qid").slice(0, len(found)), "d2": squared, "tid": near.column("tid"), "tlabel": near.column("tlabel")})
+
+    kinds = {f.name: f.dataType.simpleString() for f in [*queries.schema.fields, *points.schema.fields]}
+    asked = queries.select("qid", "qvec", "cell", F.pmod(F.xxhash64("qid"), F.lit(slices)).cast("int").alias("slice"))
+    held = points.select("tid", "tlabel", "tvec", "cell", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    scored = asked.groupBy("cell", "slice").cogroup(held.groupBy("cell", "slice")).applyInArrow(
+        score, f"qid {kinds['qid']}, d2 double, tid {kinds['tid']}, tlabel {kinds['tlabel']}"
+    )
     best = scored.groupBy("qid").agg(F.min(F.struct("d2", "tid", "tlabel")).alias("b"))
     return best.select(
         "qid",
@@ -189,11 +228,26 @@ def _best(queries: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(centres: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Neighbouring cells in blocks of at most ``BLOCK_POINTS`` points, unless one cell holds more."""
+    left, blocks = [np.arange(len(centres))], []
+    while left:
+        part = left.pop()
+        if len(part) == 1 or sizes[part].sum() <= BLOCK_POINTS:
+            blocks.append(part)
+            continue
+        middle = centres[part] - centres[part].mean(axis=0)
+        part = part[np.argsort(middle @ np.linalg.svd(middle, full_matrices=False)[2][0], kind="stable")]
+        half = np.searchsorted(np.cumsum(sizes[part]), sizes[part].sum() / 2)
+        left += np.split(part, [min(max(1, half), len(part) - 1)])
+    return blocks
+
+
 def _search(queries: DataFrame, cells: Cells, choose: Callable, bound: str | None = None) -> DataFrame:
-    queries = queries if bound else queries.withColumn("bound", F.lit(math.inf))
+    slices = max(1, math.ceil(queries.count() / QUERIES_AT_ONCE))
     if not len(cells.centres):
-        return _best(queries.select("*", F.lit(0).alias("cell"), F.lit(0.0).alias("gap")), cells.points)
-    return _best(_visit(queries, "qvec", "bound", cells.centres, choose, ("cell", "gap")), cells.points)
+        return _best(queries.withColumn("cell", F.lit(0)), cells.points, slices)
+    return _best(_visit(queries, "qvec", bound, cells.centres, choose, ("cell", "gap")), cells.points, slices)
 
 
 def _queries(test: DataFrame) -> DataFrame:
@@ -211,13 +265,24 @@ def nearest_neighbours(test: DataFrame, train: DataFrame) -> DataFrame:
     # The nearest two cells already give a bound; the rows that it rules out are never scored.
     first = _search(_queries(test), cells, _nearest(2))
     bounds = first.select("qid", F.col("distance").alias("bound")).checkpoint(eager=True)
-    radii = np.zeros(len(cells.centres))
-    for cell, radius in cells.points.groupBy("cell").agg(F.max("tgap")).collect():
-        if len(radii):
-            radii[cell] = radius
+    if not len(cells.centres):
+        return first
+    radii, sizes = np.zeros(len(cells.centres)), np.zeros(len(cells.centres), np.int64)
+    for cell, radius, size in cells.points.groupBy("cell").agg(F.max("tgap"), F.count(F.lit(1))).collect():
+        radii[cell], sizes[cell] = radius, size
+    blocks = _blocks(cells.centres, sizes)
+    order, starts = np.concatenate(blocks), np.cumsum([0, *map(len, blocks[:-1])])
+    # A block goes by the name of its first cell.
+    names = np.array([block[0] for block in blocks])
 
     def in_reach(squared: np.ndarray, error: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         gaps = np.sqrt(np.maximum(squared - error, 0))
-        return np.nonzero((gaps - radii) <= bounds[:, None] * (1 + _SLACK) + _SLACK * (gaps + radii))
+        reached = (gaps - radii) <= bounds[:, None] * (1 + _SLACK) + _SLACK * (gaps + radii)
+        row, block = np.nonzero(np.logical_or.reduceat(reached[:, order], starts, axis=1))
+        return row, names[block]
 
-    return _search(_queries(test).join(bounds, "qid"), cells, in_reach, "bound")
+    named = train.sparkSession.createDataFrame(
+        [(int(cell), int(block[0])) for block in blocks for cell in block], "cell int, block int"
+    )
+    points = cells.points.join(F.broadcast(named), "cell").drop("cell").withColumnRenamed("block", "cell")
+    return _search(_queries(test).join(bounds, "qid"), Cells(points, cells.centres), in_reach, "bound")

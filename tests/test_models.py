@@ -272,6 +272,26 @@ def test_neighbours_stay_close_as_training_rows_grow(spark, n):
     assert np.mean([near[k] <= 1.1 * gaps[k].min() for k in range(200)]) >= 0.95
 
 
+def test_exact_neighbours_meet_in_bounded_groups(spark, monkeypatch):
+    """In many dimensions most points stay in reach; they meet in blocks, and ties still go to the smaller id."""
+    from sparkworks.operators import neighbours
+
+    monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 50)
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", 100)
+    rng = np.random.default_rng(5)
+    points = rng.integers(0, 9, (600, 30)).astype(float)
+    points[1::2] = -points[::2]
+    asked = np.concatenate([np.zeros((1, 30)), rng.integers(-9, 9, (150, 30)).astype(float)])
+    schema = "id long, label double, vec array<double>"
+    train = spark.createDataFrame([(i, float(i % 2), v.tolist()) for i, v in enumerate(points)], schema)
+    test = spark.createDataFrame([(i, 0.0, v.tolist()) for i, v in enumerate(asked)], schema)
+    squared = ((asked[:, None] - points) ** 2).sum(axis=2)
+    got = {r.qid: (r.neighbour_id, r.distance) for r in nearest_neighbours(test, train).collect()}
+    assert got == {i: (int(row.argmin()), float(np.sqrt(row.min()))) for i, row in enumerate(squared)}
+    blocks = neighbours._blocks(points[:40], np.full(40, 30))
+    assert sorted(np.concatenate(blocks)) == list(range(40)) and max(map(len, blocks)) <= 3
+
+
 def test_neighbours_without_training_rows(spark):
     schema = "id long, label double, vec array<double>"
     test, train = spark.createDataFrame([(1, 0.0, [1.0]), (2, 0.0, None)], schema), spark.createDataFrame([], schema)
