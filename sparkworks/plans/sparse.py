@@ -116,7 +116,8 @@ def projected_split(spark: SparkSession, data_dir: str, k: int = 50, seed: int =
     Returns ``(train, test)`` as ``id, label, vec`` rows.
     """
     checkpoint_root(spark)
-    data = sparse_vectors(spark, data_dir)
+    # Frozen once: fitting and projecting read the parsed lines several times.
+    data = sparse_vectors(spark, data_dir).checkpoint(eager=True)
     train, test = train_test_split(data, [0.7, 0.3], seed, key="line_id")
     model = project_pca(train, k, "features", "pca")
 
