@@ -7,7 +7,7 @@ repeated follows are parallel edges and self-follows are loops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.operators.graph import connected_components, degrees, endpoint_ids, frozen, pagerank, triangle_counts
@@ -18,6 +18,9 @@ from sparkworks.sources.text import read_tuple_text, write_tuple_text
 # Name used in sentences for users without a profile name.
 UNKNOWN_NAME = "unknown"
 
+#: An account with more followers and more follows than this is a hub.
+HUB_LINKS = 100
+
 
 def followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follow-edge table."""
@@ -303,16 +306,40 @@ FROM (SELECT src AS id FROM followers UNION SELECT dst FROM followers) LEFT JOIN
 def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` accounts most often followed by those a user follows (ties: smallest id).
 
-    The user's own follows meet the two-step ones in the same aggregate, with a mark that
-    rules them out, so no second join is needed.
+    Paths through most accounts are followed one by one.  A hub, an account with many followers
+    and many follows, would give their product.  So users who follow the same hubs share one
+    ranking of what those hubs follow.  Of it, a user needs only the first ``k`` places, and one
+    more for each account that the user follows and for the user.
     """
     follows = frozen(followers(spark, data_dir).where("src != dst").select("src", "dst").distinct())
     first = follows.select(F.col("src").alias("user_id"), F.col("dst").alias("via"))
     second = follows.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
-    steps = first.join(second, "via").where("user_id != suggested_id").select("user_id", "suggested_id", F.lit(1).alias("step"))
-    own = follows.select(F.col("src").alias("user_id"), F.col("dst").alias("suggested_id"), F.lit(None).cast("int").alias("step"))
-    candidates = steps.unionAll(own).groupBy("user_id", "suggested_id").agg(
-        F.count("step").alias("shared"), F.bool_or(F.col("step").isNull()).alias("followed")
+    busy = lambda paths: paths.groupBy("via").count().where(F.col("count") > HUB_LINKS).select("via")
+    hubs = frozen(busy(first).join(busy(second), "via"))
+
+    to_hubs = first.join(hubs, "via", "left_semi").groupBy("user_id").agg(F.array_sort(F.collect_set("via")).alias("hubs"))
+    sized = to_hubs.join(first.groupBy("user_id").agg((F.count("via") + k + 1).alias("places")), "user_id")
+    circles = frozen(sized.groupBy("hubs").agg(F.min("user_id").alias("circle"), F.max("places").alias("most")))
+    members = frozen(sized.join(circles, "hubs").select("user_id", "circle", "places"))
+    shared = frozen(
+        circles.select("circle", F.explode("hubs").alias("via")).join(second, "via").groupBy("circle", "suggested_id").agg(F.count("via").alias("by_hubs"))
+    )
+    place = F.row_number().over(Window.partitionBy("circle").orderBy(F.col("by_hubs").desc(), F.col("suggested_id").asc()))
+    ranking = shared.withColumn("place", place.cast("long")).join(circles.select("circle", "most"), "circle").where("place <= most")
+    by_hubs = members.select("user_id", "circle", F.explode(F.sequence(F.lit(1).cast("long"), "places")).alias("place")).join(
+        frozen(ranking.drop("most")), ["circle", "place"]
+    )
+
+    steps = first.join(hubs, "via", "left_anti").join(second, "via").groupBy("user_id", "suggested_id").agg(F.count("via").alias("others"))
+    both = steps.join(members, "user_id", "left").join(shared, ["circle", "suggested_id"], "left")
+    # What a user already follows meets the candidates in the same aggregate, with a mark that rules it out.
+    candidates = (
+        both.select("user_id", "suggested_id", (F.col("others") + F.coalesce("by_hubs", F.lit(0))).alias("shared"))
+        .unionAll(by_hubs.select("user_id", "suggested_id", "by_hubs"))
+        .where("user_id != suggested_id")
+        .unionAll(follows.select("src", "dst", F.lit(None).cast("long")))
+        .groupBy("user_id", "suggested_id")
+        .agg(F.max("shared").alias("shared"), F.bool_or(F.col("shared").isNull()).alias("followed"))
     )
     best = top_k_per_group(
         candidates.where("NOT followed").drop("followed"), ["user_id"], [F.col("shared").desc(), F.col("suggested_id").asc()], k

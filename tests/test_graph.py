@@ -388,3 +388,25 @@ def test_triangles_match_a_count_of_all_triples(spark):
     found = triangle_counts(spark.createDataFrame(edges, "src long, dst long"))
     assert {r["id"]: r["triangles"] for r in found.collect()} == want
     assert triangle_counts(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_follow_suggestions_through_hubs(spark, scratch, monkeypatch):
+    """Users who follow the same hubs share one ranking; each still gets exactly the best candidates."""
+    import random
+    from collections import Counter
+
+    from sparkworks.plans import followers
+
+    monkeypatch.setattr(followers, "HUB_LINKS", 8)
+    rng = random.Random(3)
+    pairs = {(u, v) for u in range(60) for v in rng.sample(range(60), 3) if u != v}
+    pairs |= {(u, hub) for hub in range(4) for u in rng.sample(range(4, 60), 25)} | {(hub, v) for hub in range(4) for v in rng.sample(range(4, 60), 20)}
+    spark.createDataFrame(sorted(pairs) * 2 + [(5, 5)], "src long, dst long").write.parquet(f"{scratch}/followers.parquet")
+    follows = {u: {v for s, v in pairs if s == u} for u in range(60)}
+    expected = set()
+    for user, seen in follows.items():
+        shared = Counter(c for v in seen for c in follows[v] if c != user and c not in seen)
+        best = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:5]
+        expected |= {(user, rank, c, n) for rank, (c, n) in enumerate(best, start=1)}
+    got = [tuple(r) for r in followers.follow_suggestions(spark, scratch, k=5).collect()]
+    assert len(got) == len(expected) and set(got) == expected
