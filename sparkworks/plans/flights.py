@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.operators.tables import describe_columns, distinct_rows
+from sparkworks.operators.tables import dealt_rows, describe_columns, distinct_rows
 from sparkworks.session import new_scratch_path, read_table
 from sparkworks.sources.delimited import read_csv, write_csv
 
@@ -23,12 +23,12 @@ def flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and distinct rows (all columns equal, nulls equal) in one pass.
+    """Rows and distinct rows (all columns equal, nulls equal).
 
-    Grouping by every column with a count collapses repeats map-side before
-    the shuffle; the second aggregate adds the group sizes and counts groups.
+    Few rows repeat, so they are dealt to small partitions before they are grouped;
+    the second aggregate adds the group sizes and counts groups.
     """
-    df = flights(spark, data_dir)
+    df = dealt_rows(flights(spark, data_dir))
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
     return groups.agg(
         F.sum("_c").cast("long").alias("n"), F.count(F.lit(1)).cast("long").alias("n_distinct")
