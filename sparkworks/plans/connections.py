@@ -1,21 +1,24 @@
 """Flight connections that each transfer airport offers, and those that delays break.
 
-Arrivals and departures that agree in airport, time, delay and other end are counted
-together before they meet, and they meet only within slots of the longest wait.  The work
-so grows with the days that a table covers, not with the square of an airport's flights.
+Arrivals and departures meet within slots of the longest wait.  Crowded slots are
+counted from sorted times, not paired, so the work grows with the flights and not with their square.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.functions.text import is_integer_text
-from sparkworks.operators.graph import frozen
+from sparkworks.operators.tables import distinct_rows
 from sparkworks.session import read_table
 
 SHORTEST_WAIT = 30
 LONGEST_WAIT = 180
+#: Up to so many pairs, a slot is compared pair by pair, which is quicker there.
+FEW_PAIRS = 1 << 18
 
 
 def scheduled_minute(day: Column, hhmm: Column) -> Column:
@@ -23,6 +26,54 @@ def scheduled_minute(day: Column, hhmm: Column) -> Column:
     return (day * 1440 + F.floor(hhmm / 100) * 60 + hhmm % 100).cast("long")
 
 
+def _count_pairs(arrivals: tuple[np.ndarray, ...], departures: tuple[np.ndarray, ...]) -> tuple[int, int]:
+    """Connections, and those kept in spite of delays, between arrivals and departures of equal group.
+
+    Arrivals are ``(group, lands, ready)`` and departures ``(group, leaves, gone)``: whole numbers
+    that order the times, with ``ready`` and ``gone`` negative for flights that never came or left.
+    """
+    group, lands, ready = arrivals
+    to, leaves, gone = departures
+    span = max(ready.max(initial=0), gone.max(initial=0)) + 2
+    total = kept = 0
+    for minute in np.unique(leaves):
+        wait = minute - lands
+        meets = (wait >= SHORTEST_WAIT) & (wait <= LONGEST_WAIT)
+        now = leaves == minute
+        # One sorted list holds every group in turn; cancelled departures come first in theirs.
+        line = np.sort(to[now] * span + gone[now] + 1)
+        start, end = group[meets] * span, (group[meets] + 1) * span
+        last = np.searchsorted(line, end)
+        total += int((last - np.searchsorted(line, start)).sum())
+        came = ready[meets] >= 0
+        kept += int((last[came] - np.searchsorted(line, start[came] + ready[meets][came] + 1)).sum())
+    return total, kept
+
+
+def _count_slot(key: tuple, flights: pa.Table) -> pa.Table:
+    """Connections and missed ones of one airport and slot; those back to where they began do not count."""
+    arrives = flights.column("arrives").to_numpy()
+    minute = flights.column("minute").to_numpy()
+    actual = flights.column("actual").to_numpy()
+    known = flights.column("actual").is_valid().to_numpy()
+    order = np.where(known, np.unique(np.where(known, actual, 0), return_inverse=True)[1], -1)
+    other = np.unique(flights.column("other").to_numpy(), return_inverse=True)[1]
+    pick = lambda group, rows: (group[rows], minute[rows], order[rows])
+    arrivals, departures = pick(other, arrives), pick(other, ~arrives)
+    if len(arrivals[0]) * len(departures[0]) <= FEW_PAIRS:
+        start, lands, ready = (column[:, None] for column in arrivals)
+        end, leaves, gone = departures
+        wait = leaves - lands
+        meets = (wait >= SHORTEST_WAIT) & (wait <= LONGEST_WAIT) & (start != end)
+        total, kept = int(meets.sum()), int((meets & (ready >= 0) & (gone >= ready)).sum())
+    else:
+        one = np.zeros_like(other)
+        total, kept = _count_pairs(pick(one, arrives), pick(one, ~arrives))
+        back, back_kept = _count_pairs(arrivals, departures)
+        total, kept = total - back, kept - back_kept
+    return pa.table({"airport_id": pa.array([key[0].as_py()], pa.int64()), "connections": [total], "missed": [total - kept]})
+
+
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections of every transfer airport, and those missed through delays and cancellations.
 
@@ -30,28 +81,32 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     It is missed if the first flight never arrived, the second never left, or fewer than 30
     minutes remained between them.
     """
-    flights = read_table(spark, data_dir, "flights").distinct().where("crsdeptime IS NOT NULL AND org_id != dest_id")
+    flights = distinct_rows(read_table(spark, data_dir, "flights")).where("crsdeptime IS NOT NULL AND org_id != dest_id")
     day = F.when(is_integer_text(F.trim("dofm")), F.trim("dofm").try_cast("int"))
     next_day = (F.col("crsarrtime") < F.col("crsdeptime")).cast("int")
     flights = flights.withColumns(
         {"leaves": scheduled_minute(day, F.col("crsdeptime")), "lands": scheduled_minute(day + next_day, F.col("crsarrtime"))}
     )
     slot = lambda minute: F.floor(minute / LONGEST_WAIT)
-    first = flights.where("lands IS NOT NULL").groupBy(F.col("dest_id").alias("airport_id"), "lands", "arrdelay", F.col("org_id").alias("start"))
-    first = first.agg(F.count(F.lit(1)).alias("n_first")).withColumn(
-        "slot", F.explode(F.array_distinct(F.array(slot(F.col("lands") + SHORTEST_WAIT), slot(F.col("lands") + LONGEST_WAIT))))
+    # An arrival is ready for its next flight once the shortest wait has passed.
+    first = flights.where("lands IS NOT NULL").select(
+        F.col("dest_id").alias("airport_id"),
+        F.explode(F.array_distinct(F.array(slot(F.col("lands") + SHORTEST_WAIT), slot(F.col("lands") + LONGEST_WAIT)))).alias("slot"),
+        F.lit(True).alias("arrives"),
+        F.col("lands").alias("minute"),
+        (F.col("lands") + F.col("arrdelay") + SHORTEST_WAIT).alias("actual"),
+        F.col("org_id").alias("other"),
     )
-    second = flights.where("leaves IS NOT NULL").groupBy(F.col("org_id").alias("airport_id"), "leaves", "depdelaymins", F.col("dest_id").alias("end"))
-    second = frozen(second.agg(F.count(F.lit(1)).alias("n_second")).withColumn("slot", slot(F.col("leaves"))))
-
-    wait = F.col("leaves") - F.col("lands")
-    left = wait + F.col("depdelaymins") - F.col("arrdelay")
-    pairs = F.col("n_first") * F.col("n_second")
-    met = first.join(second, ["airport_id", "slot"]).where(wait.between(SHORTEST_WAIT, LONGEST_WAIT) & (F.col("start") != F.col("end")))
-    return met.groupBy("airport_id").agg(
-        F.sum(pairs).alias("connections"),
-        F.sum(F.when(left >= SHORTEST_WAIT, 0).otherwise(pairs)).alias("missed"),
+    second = flights.where("leaves IS NOT NULL").select(
+        F.col("org_id").alias("airport_id"),
+        slot(F.col("leaves")).alias("slot"),
+        F.lit(False).alias("arrives"),
+        F.col("leaves").alias("minute"),
+        (F.col("leaves") + F.col("depdelaymins")).alias("actual"),
+        F.col("dest_id").alias("other"),
     )
+    slots = first.unionAll(second).groupBy("airport_id", "slot").applyInArrow(_count_slot, "airport_id long, connections long, missed long")
+    return slots.groupBy("airport_id").agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed")).where("connections > 0")
 
 
 MISSED_CONNECTIONS_SQL = """

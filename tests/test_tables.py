@@ -72,3 +72,22 @@ def test_people_ingest_writes_table_and_quarantine(spark, sf001, scratch):
     assert rows_of(quarantine) == rows_of(people_quarantine(spark, sf001))
     lines = spark.read.parquet(os.path.join(sf001, "person_lines.parquet")).count()
     assert people.count() + quarantine.count() == lines
+
+
+def test_missed_connections_of_a_crowded_hour(spark, scratch):
+    """Forty thousand arrivals and as many departures of one hour are counted without pairing them."""
+    from sparkworks.plans.connections import missed_connections
+    from sparkworks.plans.flights import FLIGHT_SCHEMA
+
+    n = 40_000
+    names = [field.split()[0] for field in FLIGHT_SCHEMA.split(", ")]
+    given = {
+        "dofm": "'1'", "flnum": "cast(id AS int)", "org_id": "if(id % 2 = 0, 1, 2)", "dest_id": "if(id % 2 = 0, 2, 3)",
+        "crsdeptime": "if(id % 2 = 0, 800D, 1100D)", "crsarrtime": "if(id % 2 = 0, 1000D, 1300D)",
+        "arrdelay": "if(id % 2 = 0, id / 2, 0D)", "depdelaymins": "if(id % 2 = 1, (id - 1) / 2, 0D)",
+    }
+    rows = spark.range(2 * n).selectExpr(*[f"{given.get(name, 'NULL')} AS {name}" for name in names])
+    rows.select(*[rows[f.split()[0]].cast(f.split()[1]) for f in FLIGHT_SCHEMA.split(", ")]).write.parquet(f"{scratch}/flights.parquet")
+    # An hour lies between them, so departure d meets arrival a in time if 60 + d - a >= 30.
+    missed = (n - 31) * (n - 30) // 2
+    assert [tuple(r) for r in missed_connections(spark, scratch).collect()] == [(2, n * n, missed)]
