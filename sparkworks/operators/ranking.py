@@ -5,8 +5,8 @@ here avoid that:
 
 * ``top_k`` uses a bounded sort (``orderBy().limit()``, a per-partition
   top-k followed by a merge of at most k rows per partition).
-* ``top_k_per_group`` ranks inside salted sub-groups first, so a hot group is
-  spread over many tasks, then ranks the few survivors per group.
+* ``top_k_per_group`` ranks inside partitions or salted sub-groups first, so a hot
+  group is spread over many tasks, then ranks the few survivors per group.
 * ``global_rank`` and ``running_sums`` sort with a range partitioner, number
   the rows inside each partition, and add per-partition offsets computed from
   one small aggregate (one row per partition).
@@ -23,6 +23,9 @@ from sparkworks.session import checkpoint_root
 
 _POS_MASK = (1 << 33) - 1
 
+#: Spark's default limit for ranking inside each partition first (``spark.sql.optimizer.windowGroupLimitThreshold``).
+LOCAL_RANKS = 1_000
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None = "rank") -> DataFrame:
     """The first ``k`` rows under ``order``, with a 1-based rank when asked."""
@@ -42,11 +45,14 @@ def top_k_per_group(
 ) -> DataFrame:
     """Rows ranked 1..k inside each group, with 1-based ``rank_col``.
 
-    ``order`` must be a total order inside each group.  Rows are first ranked
-    inside (group, salt) sub-groups, where the salt is a hash of the whole row,
+    ``order`` must be a total order inside each group.  Up to ``LOCAL_RANKS``, Spark
+    keeps only the first ``k`` rows of a group in each partition before it moves them.
+    For more, rows are first ranked inside (group, salt) sub-groups, where the salt is a hash of the whole row,
     so a group holding a large share of the data is split across tasks.
     """
     group_cols = list(group_cols)
+    if k <= LOCAL_RANKS:
+        return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order))).filter(F.col(rank_col) <= k)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
     salted = df.withColumn("_salt", salt)
     first = salted.withColumn(

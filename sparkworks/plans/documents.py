@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +45,27 @@ def document_text_classifier(spark: SparkSession, data_dir: str, model_path: str
     )
 
 
+#: Documents whose words are counted at once.
+DOCUMENTS_AT_ONCE = 500
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``doc_id, lang, word, count`` of documents with ``words``; each is counted where it lies, without a shuffle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), DOCUMENTS_AT_ONCE):
+                batch = whole.slice(start, DOCUMENTS_AT_ONCE)
+                words = batch.column("words")
+                held = pa.table({"row": pc.list_parent_indices(words), "word": words.flatten()})
+                held = held.group_by(["row", "word"]).aggregate([([], "count_all")]).combine_chunks()
+                kept = [batch.column(name).take(held.column("row").combine_chunks()) for name in ("doc_id", "lang")]
+                table = pa.table([*kept, held.column("word"), held.column("count_all")], ["doc_id", "lang", "word", "count"])
+                yield from table.to_batches()
+
+    return docs.mapInArrow(count, "doc_id long, lang string, word string, count long").where("word != ''")
+
+
 def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` words that set each document apart from the others of its language.
 
@@ -52,8 +77,8 @@ def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
         "doc_id", "lang", F.split(F.lower("text"), f"{WHITESPACE_CLASS}+", -1).alias("words")
     )
     sizes = docs.groupBy(F.col("lang").alias("size_lang")).agg(F.count(F.lit(1)).alias("n_docs"))
-    held = docs.select("lang", F.explode(F.array_distinct("words")).alias("word")).where("word != ''")
-    spread = held.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n_held"))
+    counts = word_counts(docs)
+    spread = counts.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n_held"))
     rarity = frozen(
         spread.join(sizes, F.col("lang").eqNullSafe(F.col("size_lang"))).select(
             F.col("lang").alias("rare_lang"),
@@ -61,10 +86,10 @@ def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
             F.log((F.col("n_docs") + 1) / (F.col("n_held") + 1)).alias("rarity"),
         )
     )
-    counts = docs.select("doc_id", "lang", F.explode("words").alias("word")).where("word != ''").groupBy("doc_id", "lang", "word").count()
-    scored = counts.join(rarity, (F.col("word") == F.col("rare_word")) & F.col("lang").eqNullSafe(F.col("rare_lang"))).select(
-        "doc_id", "word", F.round(F.col("count") * F.col("rarity"), 6).alias("score")
-    )
+    met = counts.join(rarity, (F.col("word") == F.col("rare_word")) & F.col("lang").eqNullSafe(F.col("rare_lang")))
+    # One shuffle by document serves both to add up the rows of a repeated id and to rank.
+    whole = met.select("doc_id", "lang", "word", "count", "rarity").repartition("doc_id").groupBy("doc_id", "lang", "word", "rarity")
+    scored = whole.agg(F.sum("count").alias("count")).select("doc_id", "word", F.round(F.col("count") * F.col("rarity"), 6).alias("score"))
     best = top_k_per_group(scored, ["doc_id"], [F.col("score").desc(), F.col("word").asc()], k)
     return best.select("doc_id", F.col("rank").cast("int").alias("rank"), "word", "score")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from sparkworks.operators.tables import (
     binarize_label,
     cast_columns,
@@ -91,3 +93,17 @@ def test_missed_connections_of_a_crowded_hour(spark, scratch):
     # An hour lies between them, so departure d meets arrival a in time if 60 + d - a >= 30.
     missed = (n - 31) * (n - 30) // 2
     assert [tuple(r) for r in missed_connections(spark, scratch).collect()] == [(2, n * n, missed)]
+
+
+def test_document_keywords_move_words_twice(spark, scratch):
+    """Words move once to meet their rarity and once to their document; rows of a repeated id add up."""
+    from sparkworks.plans.documents import document_keywords
+
+    rows = [(1, "Red red fox", "en"), (1, "red owl", "en"), (2, "owl  fox", "en"), (3, "fox", None), (4, None, "en"), (5, " ", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    found = document_keywords(spark, scratch, k=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(doc_id") == 1 and plan.count("Exchange hashpartitioning") <= 3
+    score = lambda count, held: round(count * math.log(5 / (held + 1)), 6)
+    expected = {(1, 1, "red", score(3, 2)), (1, 2, "fox", score(1, 2)), (2, 1, "fox", score(1, 2)), (2, 2, "owl", score(1, 2)), (3, 1, "fox", 0.0)}
+    assert {tuple(r) for r in found.collect()} == expected
