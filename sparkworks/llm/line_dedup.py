@@ -40,8 +40,8 @@ _LINES = "doc_key long, doc_order long, doc_id long, n_words long, lines array<s
 _ENTRY = np.dtype([("variant", "<u8"), ("gap", "<i4"), ("line_no", "<i4"), ("doc", "<i8"), ("line_hash", "<i8")])
 
 
-def _hash(words: list[bytes], seed: int = 0) -> int:
-    return signed(xxhash.xxh3_64_intdigest(b" ".join(words), seed))
+def _hash(words: list[bytes]) -> int:
+    return signed(xxhash.xxh3_64_intdigest(b" ".join(words)))
 
 
 def _half_keys(words: list[bytes]) -> list[int]:
@@ -49,7 +49,8 @@ def _half_keys(words: list[bytes]) -> list[int]:
     n = len(words)
     fronts = {n // 2, (n - 1) // 2}
     backs = {n - n // 2, n - 1 - (n - 1) // 2}
-    return [_hash(words[:k], 1) for k in fronts] + [_hash(words[n - k :], 2) for k in backs]
+    digest = xxhash.xxh3_64_intdigest
+    return [digest(b" ".join(words[:k]), 1) for k in fronts] + [digest(b" ".join(words[n - k :]), 2) for k in backs]
 
 
 def _lines(min_words: int):
@@ -59,18 +60,28 @@ def _lines(min_words: int):
         for batch in batches:
             for row in range(0, len(batch), 200):
                 part = batch.slice(row, 200)
-                totals, found = [], []
-                for text in part.column("text"):
-                    own, total = [], 0
-                    for k, line in enumerate((text.as_py() or "").encode().translate(_TABLE).split(b"\n")):
+                totals, numbers, hashes, sizes, halves = [], [], [], [], []
+                lines_end, halves_end = [0], [0]
+                for text in part.column("text").to_pylist():
+                    total = 0
+                    for k, line in enumerate((text or "").encode().translate(_TABLE).split(b"\n")):
                         words = line.split()
-                        total += len(words)
-                        if len(words) >= min_words:
-                            own.append({"line_no": k, "line_hash": _hash(words), "words": len(words), "halves": _half_keys(words) if MIN_WORDS <= len(words) < LONG else []})
+                        n = len(words)
+                        total += n
+                        if n >= min_words:
+                            numbers.append(k)
+                            hashes.append(xxhash.xxh3_64_intdigest(b" ".join(words)))
+                            sizes.append(n)
+                            if MIN_WORDS <= n < LONG:
+                                halves += _half_keys(words)
+                            halves_end.append(len(halves))
                     totals.append(total)
-                    found.append(own)
+                    lines_end.append(len(numbers))
+                long = lambda values: pa.array(np.array(values, np.uint64).view(np.int64))
+                lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+                columns = [pa.array(numbers, pa.int32()), long(hashes), pa.array(sizes, pa.int32()), lists(halves_end, long(halves))]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("doc_key", "doc_order", "doc_id")), pa.array(totals, pa.int64()), pa.array(found, pa.list_(_LINE))],
+                    [*(part.column(c) for c in ("doc_key", "doc_order", "doc_id")), pa.array(totals, pa.int64()), lists(lines_end, pa.StructArray.from_arrays(columns, fields=list(_LINE)))],
                     ["doc_key", "doc_order", "doc_id", "n_words", "lines"],
                 )
 

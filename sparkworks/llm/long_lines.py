@@ -137,23 +137,31 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def line_entries(lines: pa.RecordBatch) -> np.ndarray:
+    """An entry for each anchor of each line, made for all lines at once."""
+    texts = lines.column("line").to_pylist()
+    words, sizes = np.frombuffer(b"".join(texts), "<u4").astype(np.uint64), np.array([len(t) // 4 for t in texts], np.int64)
+    line = np.repeat(np.arange(len(texts)), sizes)
+    odd = np.bincount(line * 128 + (words >> np.uint64(25)).astype(np.int64), minlength=128 * len(texts)).reshape(-1, 128) & 1
+    anchors = _smallest(words)
+    own = line[: len(anchors)]
+    inside = own == line[_RUN - 1 :][: len(anchors)]
+    inside[1:] &= (anchors[1:] != anchors[:-1]) | (own[1:] != own[:-1])
+    own = own[inside]
+    entries = np.zeros(len(own), _ENTRY)
+    entries["anchor"], entries["words"], entries["odd"] = anchors[inside], sizes[own], np.packbits(odd.astype(np.uint8), axis=1).view(np.uint64)[own]
+    for field, column in (("line_hash", "line_hash"), ("doc", "doc_order"), ("line_no", "line_no"), ("asks", "asks")):
+        entries[field] = lines.column(column).to_numpy(zero_copy_only=False)[own]
+    return entries
+
+
 def _entries(buckets: int):
     """The anchors of the wanted lines, with what rules out most pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(0, len(batch), 2000):
-                entries = [np.zeros(0, _ENTRY)]
-                for item in batch.slice(row, 2000).to_pylist():
-                    words = np.frombuffer(item["line"], "<u4").astype(np.uint64)
-                    anchors = np.unique(_smallest(words))
-                    own = np.zeros(len(anchors), _ENTRY)
-                    own["anchor"], own["words"], own["asks"] = anchors, len(words), item["asks"]
-                    own["line_hash"], own["doc"], own["line_no"] = item["line_hash"], item["doc_order"], item["line_no"]
-                    odd = np.bincount((words >> np.uint64(25)).astype(np.int64), minlength=128) & 1
-                    own["odd"] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
-                    entries.append(own)
-                entries = np.concatenate(entries)
+                entries = line_entries(batch.slice(row, 2000))
                 yield _packed(entries, entries["anchor"], buckets)
 
     return run

@@ -2,7 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from sparkworks.llm.line_dedup import drop_repeated_lines, repeated_lines
+from sparkworks.llm.long_lines import line_entries
 
 
 def near(a, b):
@@ -89,3 +93,19 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert 20 < sum(map(len, expected.values())) < 130
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert {r.doc_id: r.removed_lines for r in repeated_lines(docs).collect()} == expected
+
+
+def test_anchors_of_many_lines_equal_those_of_each_line():
+    """Random word hashes; some lines are too short for an anchor, one repeats a passage."""
+    rng = np.random.default_rng(3)
+    lines = [rng.integers(0, 1 << 32, n, dtype=np.uint32) for n in (40, 3, 0, 9, 10, 120, 33)]
+    lines.append(np.tile(lines[0][:12], 5))
+    batch = pa.table({
+        "line_hash": pa.array(range(8), pa.int64()), "doc_order": pa.array(range(10, 18), pa.int64()), "line_no": pa.array(range(20, 28), pa.int32()),
+        "line": [x.tobytes() for x in lines], "asks": [True, False] * 4,
+    }).to_batches()[0]
+    together = line_entries(batch)
+    alone = np.concatenate([line_entries(batch.slice(k, 1)) for k in range(8)])
+    assert together.tobytes() == alone.tobytes()
+    assert set(together["line_hash"].tolist()) == {0, 4, 5, 6, 7}
+    assert line_entries(batch.slice(0, 0)).size == 0
