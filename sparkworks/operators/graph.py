@@ -33,10 +33,6 @@ class Graph:
     edges: DataFrame
 
 
-#: The most edges of one source that PageRank keeps in one row.
-TARGETS_PER_LIST = 1 << 16
-
-
 class NotConverged(RuntimeError):
     """An iterative algorithm hit its round cap before converging."""
 
@@ -292,9 +288,9 @@ def pagerank(
     loops count); a receiver adds ``(1 - reset) * messages`` to its rank and its
     delta.  A delta too small to send is kept and grows until it is sent, so a
     much-followed vertex misses little.  It stops when nothing is sent.  Ranks are then scaled to sum
-    to the number of vertices.  Each source's targets are packed into lists once, partitioned by
-    (source, salt) and reused every round; a round looks up lists, not edges.  Only the active
-    deltas move, each repeated once per list of its vertex.
+    to the number of vertices.  Edges are partitioned by (source, salt) once
+    and reused every round; only the active deltas move, each repeated once
+    per salt of its vertex.
     """
     _ensure_checkpoint_dir(edges)
     spark = edges.sparkSession
@@ -304,35 +300,44 @@ def pagerank(
         ids = ids.unionByName(vertices.select("id")).distinct()
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    # A source whose out-edges exceed a partition's fair share, or a list's length, is split
-    # over several salts (by destination), so no task or row holds a hot source whole.
+    # A source whose out-edges exceed a partition's fair share is split over
+    # several salts (by destination), so no task holds a hot source whole.
     total = edges.count()
-    share = min(max(1, -(-total // n_parts)), TARGETS_PER_LIST)
-    salts = frozen(out_deg.select("src", "_out", F.ceil(F.col("_out") / F.lit(share)).cast("int").alias("_salts")))
-    targets = (
+    share = max(1, -(-total // n_parts))
+    salts = frozen(
+        out_deg.select(
+            "src", "_out", F.least(F.lit(n_parts), F.ceil(F.col("_out") / F.lit(share))).cast("int").alias("_salts")
+        )
+    )
+    weighted = (
         edges.select("src", "dst")
         .join(salts, "src")
-        .select("src", F.pmod(F.xxhash64("dst"), F.col("_salts")).cast("int").alias("_salt"), "dst")
+        .select(
+            "src",
+            F.pmod(F.xxhash64("dst"), F.col("_salts")).cast("int").alias("_salt"),
+            "dst",
+            (F.lit(1.0) / F.col("_out")).alias("w"),
+        )
         .repartition(n_parts, "src", "_salt")
-        .groupBy("src", "_salt")
-        .agg(F.collect_list("dst").alias("_targets"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    start = ids.join(salts.withColumnRenamed("src", "id"), "id", "left").select(
-        "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"), "_out", "_salts"
+    start = ids.join(salts.select(F.col("src").alias("id"), "_salts"), "id", "left").select(
+        "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"), F.coalesce("_salts", F.lit(1)).alias("_salts")
     )
     state = frozen(start)
 
     def one_round(current: DataFrame) -> DataFrame:
-        senders = current.filter((F.col("delta") > least_sent) & F.col("_out").isNotNull()).select(
-            F.col("id").alias("src"),
-            (F.col("delta") / F.col("_out") * F.lit(1.0 - reset)).alias("_msg"),
-            F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
+        senders = current.filter(F.col("delta") > least_sent).select(
+            F.col("id").alias("src"), "delta", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+        )
+        msgs = (
+            weighted.join(senders, ["src", "_salt"])
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("delta") * F.col("w")).alias("_msg"))
         )
-        msgs = targets.join(senders.hint("shuffle_hash"), ["src", "_salt"]).select(F.explode("_targets").alias("id"), "_msg")
-        step = F.coalesce("_sum", F.lit(0.0))
-        return current.join(msgs.groupBy("id").agg(F.sum("_msg").alias("_sum")).hint("shuffle_hash"), "id", "left").select(
-            "id", (F.col("rank") + step).alias("rank"), (F.when(F.col("delta") > least_sent, 0.0).otherwise(F.col("delta")) + step).alias("delta"), "_out", "_salts"
+        step = F.coalesce(F.col("_msg"), F.lit(0.0)) * F.lit(1.0 - reset)
+        return current.join(msgs, "id", "left").select(
+            "id", (F.col("rank") + step).alias("rank"), (F.when(F.col("delta") > least_sent, 0.0).otherwise(F.col("delta")) + step).alias("delta"), "_salts"
         )
 
     try:
@@ -340,11 +345,12 @@ def pagerank(
         while not state.filter(F.col("delta") > least_sent).isEmpty():
             if done >= max_rounds:
                 raise NotConverged(f"PageRank did not converge in {max_rounds} rounds")
-            # The look for senders above also writes the checkpoint, so a round is worked out once.
-            state = one_round(state).checkpoint(eager=False)
-            done += 1
+            # Two rounds per checkpoint: a round after convergence sends nothing
+            # and changes no rank, so the pairing never alters the result.
+            state = frozen(one_round(one_round(state)))
+            done += 2
     finally:
-        targets.unpersist()
+        weighted.unpersist()
     totals = state.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).collect()[0]
     scale = 0.0 if not totals["s"] else totals["n"] / totals["s"]
     return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
