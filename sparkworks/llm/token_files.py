@@ -1,12 +1,13 @@
 """Token-id files, compressed by an adaptive context-mixing range coder.
 
-A file row holds the ids of consecutive documents, cut into blocks of equal length.  Each
-block starts from an empty model and has a checksum, so it can be read alone.  For every
-id three predictions share one coding interval: the id that last followed the same two ids
-(order 2), the one that last followed the same id (order 1), and adaptive counts of id
-ranges (order 0).  The first two take a share by how often they were right so far.
-
-All blocks of a row are coded side by side, one id of each at a time, as array operations.
+A file row holds the ids of consecutive documents.  It starts from an empty model and has
+checksums, so it can be read alone.  For every id three predictions share one coding
+interval: the id that last followed the same two ids (order 2), the one that last followed
+the same id (order 1), and adaptive counts of all ids (order 0).  The first two take a share
+by how often such guesses were right so far.
+
+A row is cut into blocks of equal length, which are coded side by side, one id of each at a
+time, as array operations.  They have a coder each and learn one model together.
 """
 
 from __future__ import annotations
@@ -20,161 +21,161 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkworks.llm.bpe_chunks import encoder, read_tokenizer
+from sparkworks.llm.bpe_chunks import read_tokenizer
+from sparkworks.llm.run_encoder import run_encoder
 from sparkworks.llm.saved import saved
 from sparkworks.llm.text_arrays import text_blocks
 from sparkworks.session import read_table
 
 END_ID = 2
-BLOCKS = 1024
+BLOCK_IDS = 512
 ROW_IDS = 1 << 21
 
-_SLOTS = 4096
-_TOTAL = 1 << 16
-_GROUPS = 32
-#: Id ranges of order 0: narrow for the small, frequent ids.
-_EDGES = (np.arange(_GROUPS + 1) ** 2 * 64).astype(np.int64)
-_GROUP = np.repeat(np.arange(_GROUPS), np.diff(_EDGES))
-#: By id range: 1 for the ends above it.
-_ABOVE = np.triu(np.ones((_GROUPS + 1, _GROUPS + 1), np.int32), 1)
-_TOP, _LEAST, _MASK = 1 << 32, 1 << 24, (1 << 48) - 1
+_IDS = 1 << 16
+_SLOTS = 1 << 17
+#: Bits of a coding interval, and of the part of it that order 0 always keeps.
+_SHARE, _COUNT = 26, 20
+#: Guesses are told apart by how often in a row they were right, up to this.
+_SURE = 8
+_TOP, _LEAST, _LOW = 1 << 48, 1 << 32, (1 << 32) - 1
 _FILE = "part int, place int, n_ids long, doc_ids binary, lengths binary, sizes binary, checks binary, codes binary"
 
 
 class _Model:
-    """Predictions of the next id in each block."""
-
-    def __init__(self, blocks: int):
-        self.rows = np.arange(blocks)
-        self.follows = np.zeros((2, blocks, _SLOTS), np.int64)
-        self.right = np.ones((2, blocks), np.int64)
-        self.seen = np.full((2, blocks), 4, np.int64)
-        self.counts = np.tile(np.arange(_GROUPS + 1, dtype=np.int32), (blocks, 1))
-        self.last = np.zeros((2, blocks), np.int64)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of order 2 and 1, and the ends of their intervals; order 0 has the rest."""
-        one, two = self.last
-        self.slots = np.stack([(one * 40503 + two * 60493) % 65521 % _SLOTS, one * 40503 % 65521 % _SLOTS])
-        guesses = np.stack([self.follows[0, self.rows, self.slots[0]], self.follows[1, self.rows, self.slots[1]]])
-        shares = np.array([[36000], [20000]]) * self.right // self.seen + 16
-        self.ends = np.cumsum(shares, axis=0)
-        self.rest, self.total = _TOTAL - self.ends[1], self.counts[:, -1].astype(np.int64)
-        return guesses, self.ends
-
-    def interval(self, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where order 0 has an id range."""
-        return tuple(self.ends[1] + self.counts[self.rows, group + k] * self.rest // self.total for k in (0, 1))
-
-    def group(self, mark: np.ndarray) -> np.ndarray:
-        """The id range whose interval holds ``mark``."""
-        count = ((mark - self.ends[1] + 1) * self.total - 1) // self.rest
-        return np.maximum((self.counts <= count.astype(np.int32)[:, None]).sum(axis=1) - 1, 0)
-
-    def learn(self, guesses: np.ndarray, ids: np.ndarray) -> None:
-        self.right += guesses == ids
-        self.seen += 1
-        self.follows[0, self.rows, self.slots[0]] = self.follows[1, self.rows, self.slots[1]] = ids
-        self.counts += _ABOVE[_GROUP[ids]]
-        self.last[1], self.last[0] = self.last[0], ids
-
-
-class _Range:
-    """The coder's interval in each block; a 16-bit word leaves when it is settled."""
+    """Predictions of the next id in each block, learned from all blocks."""
 
     def __init__(self, blocks: int):
-        self.low, self.width = np.zeros(blocks, np.int64), np.full(blocks, _MASK, np.int64)
-
-    def narrow(self, start: np.ndarray, size: np.ndarray, total: np.ndarray | int) -> None:
-        step = self.width // total
-        self.low += start * step
-        self.width = size * step
-
-    def settled(self) -> Iterator[np.ndarray]:
-        """Blocks whose top word is settled, until none is; the caller moves the word first."""
-        while True:
-            equal = (self.low ^ (self.low + self.width)) < _TOP
-            short = ~equal & (self.width < _LEAST)
-            found = np.flatnonzero(equal | short)
-            if not len(found):
-                return
-            self.width[short] = -self.low[short] & (_LEAST - 1)
-            yield found
-            self.low[found] = (self.low[found] << 16) & _MASK
-            self.width[found] <<= 16
+        self.follows = np.zeros(_SLOTS, np.int64), np.zeros(_IDS, np.int64)
+        self.right, self.seen = np.ones((2, _SURE), np.int64), np.full((2, _SURE), 8, np.int64)
+        self.one = self.two = np.zeros(blocks, np.int64)
+        self.counts = _IDS // (np.arange(_IDS) + 64) + 1
+        self.recent: list[np.ndarray] = []
+        self.steps = 0
+        self.weigh()
+
+    def weigh(self) -> None:
+        """Set the intervals of order 0 and the shares of the guesses from what was seen."""
+        if self.recent:
+            self.counts += np.bincount(np.concatenate(self.recent), minlength=_IDS) * 64
+            self.recent = []
+        sums = np.cumsum(self.counts)
+        self.ends = np.arange(_IDS + 1)
+        self.ends[1:] += sums * ((1 << _COUNT) - _IDS) // sums[-1]
+        self.id_at = np.repeat(np.arange(_IDS, dtype=np.uint16), np.diff(self.ends))
+        free = (1 << _SHARE) - (1 << _COUNT)
+        first = np.tile(free * self.right[0] // self.seen[0], _SURE)
+        self.shares = first, first + (free - first) * np.repeat(self.right[1], _SURE) // np.repeat(self.seen[1], _SURE)
+
+    def predict(self) -> None:
+        """Guess by order 2 and 1; their intervals end at ``first`` and ``second``, order 0 has the rest."""
+        self.slots = (self.one * 40503 + self.two * 60493) & (_SLOTS - 1), self.one
+        self.found = [ids[slots] for ids, slots in zip(self.follows, self.slots, strict=True)]
+        self.guesses = [found & (_IDS - 1) for found in self.found]
+        self.sure = [np.minimum(found >> 16, _SURE - 1) for found in self.found]
+        pair = self.sure[0] + self.sure[1] * _SURE
+        self.first, self.second = self.shares[0][pair], self.shares[1][pair]
+
+    def interval(self, ids: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where order 0 has ``ids`` if it begins at ``second``."""
+        rest = (1 << _SHARE) - second
+        return second + (self.ends[ids] * rest >> _COUNT), second + (self.ends[ids + 1] * rest >> _COUNT)
+
+    def learn(self, ids: np.ndarray) -> None:
+        hits = [guesses == ids for guesses in self.guesses]
+        if self.steps < 8 or self.steps % 8 == 0:
+            left = np.ones(len(ids), bool)
+            for k in (0, 1):
+                self.seen[k] += np.bincount(self.sure[k][left], minlength=_SURE)
+                self.right[k] += np.bincount(self.sure[k][left & hits[k]], minlength=_SURE)
+                left = ~hits[0]
+        for k in (0, 1):
+            self.follows[k][self.slots[k]] = ids + ((self.found[k] >> 16) + 1) * hits[k] * _IDS
+        self.recent.append(ids)
+        self.two, self.one = self.one, ids
+        self.steps += 1
+        if self.steps & (self.steps - 1) == 0 or self.steps % 64 == 0:
+            self.weigh()
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Code each row of ``ids`` (below 2^16) as a block."""
+    """Code each row of ``ids`` (below 2^16) as a block; they are decoded together."""
     blocks, length = ids.shape
-    model, coder = _Model(blocks), _Range(blocks)
-    words, sizes = np.zeros((blocks, 3 * length + 8), np.uint16), np.zeros(blocks, np.int64)
-
-    def flush() -> None:
-        for at in coder.settled():
-            words[at, sizes[at]] = coder.low[at] >> 32
-            sizes[at] += 1
-
-    for own in ids.T.astype(np.int64):
-        guesses, ends = model.predict()
-        group = _GROUP[own]
-        first, second = guesses == own
-        start, end = model.interval(group)
-        start, end = np.where(second, ends[0], start), np.where(second, ends[1], end)
-        start, end = np.where(first, 0, start), np.where(first, ends[0], end)
-        coder.narrow(start, end - start, _TOTAL)
-        flush()
-        told = first | second
-        coder.narrow(np.where(told, 0, own - _EDGES[group]), np.ones(blocks, np.int64), np.where(told, 1, _EDGES[group + 1] - _EDGES[group]))
-        flush()
-        model.learn(guesses, own)
-    for shift in (32, 16, 0):
-        words[model.rows, sizes] = coder.low >> shift & 0xFFFF
-        sizes += 1
-    return [w[:n].astype("<u2").tobytes() for w, n in zip(words, sizes.tolist(), strict=True)]
+    model, low, width = _Model(blocks), np.zeros(blocks, np.int64), np.full(blocks, _TOP - 1)
+    words, places = np.zeros((2 * length + 4, blocks), np.int32), np.arange(blocks)
+    flat = words.ravel()
+    for own in np.ascontiguousarray(ids.T).astype(np.int64):
+        model.predict()
+        start, end = model.interval(own, model.second)
+        at = np.flatnonzero(model.guesses[1] == own)
+        start[at], end[at] = model.first[at], model.second[at]
+        at = np.flatnonzero(model.guesses[0] == own)
+        start[at], end[at] = 0, model.first[at]
+        step = width >> _SHARE
+        low += start * step
+        width = (end - start) * step
+        at = np.flatnonzero(width < _LEAST)
+        while len(at):
+            settled, place = low[at], places[at]
+            flat[place] = settled >> 32
+            places[at] = place + blocks
+            low[at] = (settled & _LOW) << 16
+            width[at] = wider = width[at] << 16
+            at = at[wider < _LEAST]
+        model.learn(own)
+    flat[places] = (low + _LOW) >> 32
+    sizes = places // blocks + 1
+    words = words[: sizes.max()]
+    while (carry := words >> 16).any():
+        words &= 0xFFFF
+        words[:-1] += carry[1:]
+    return [w[:n].tobytes() for w, n in zip(np.ascontiguousarray(words.T.astype("<u2")), sizes.tolist(), strict=True)]
 
 
 def decode_blocks(codes: list[bytes], length: int) -> np.ndarray:
     """The ids given to ``encode_blocks``, ``length`` of each block."""
     blocks = len(codes)
-    words = np.zeros((blocks, max(map(len, codes)) // 2 + 8), np.int64)
+    words = np.zeros((blocks, max(map(len, codes)) // 2 + 4), np.uint16)
     for row, code in zip(words, codes, strict=True):
         row[: len(code) // 2] = np.frombuffer(code, "<u2")
-    model, coder = _Model(blocks), _Range(blocks)
-    value, places = words[:, 0] << 32 | words[:, 1] << 16 | words[:, 2], np.full(blocks, 3)
-
-    def refill() -> None:
-        for at in coder.settled():
-            value[at] = (value[at] << 16 & _MASK) | words[at, places[at]]
-            places[at] += 1
-
+    words = np.ascontiguousarray(words.T).astype(np.int64)
+    flat, places = words.ravel(), np.arange(blocks) + 3 * blocks
+    model, value, width = _Model(blocks), words[0] << 32 | words[1] << 16 | words[2], np.full(blocks, _TOP - 1)
     ids = np.zeros((length, blocks), np.int64)
     for own in ids:
-        guesses, ends = model.predict()
-        mark = np.minimum((value - coder.low) // (coder.width // _TOTAL), _TOTAL - 1)
-        first, told = mark < ends[0], mark < ends[1]
-        group = np.where(told, 0, model.group(np.maximum(mark, ends[1])))
-        start, end = model.interval(group)
-        start = np.where(first, 0, np.where(told, ends[0], start))
-        end = np.where(first, ends[0], np.where(told, ends[1], end))
-        coder.narrow(start, end - start, _TOTAL)
-        refill()
-        total = np.where(told, 1, _EDGES[group + 1] - _EDGES[group])
-        offset = np.where(told, 0, np.minimum((value - coder.low) // (coder.width // total), total - 1))
-        coder.narrow(offset, np.ones(blocks, np.int64), total)
-        refill()
-        own[:] = np.where(first, guesses[0], np.where(told, guesses[1], _EDGES[group] + offset))
-        model.learn(guesses, own)
+        model.predict()
+        step = width >> _SHARE
+        # Both numbers are below 2^48, where dividing as doubles and cutting off is exact.
+        mark = (value / step).astype(np.int64)
+        own[:] = model.guesses[0]
+        start, end = np.zeros(blocks, np.int64), model.first.copy()
+        missed, untold = mark >= model.first, mark >= model.second
+        at = np.flatnonzero(missed ^ untold)
+        own[at], start[at], end[at] = model.guesses[1][at], model.first[at], model.second[at]
+        at = np.flatnonzero(untold)
+        second = model.second[at]
+        count = (((mark[at] - second + 1 << _COUNT) - 1) / ((1 << _SHARE) - second)).astype(np.int64)
+        own[at] = found = model.id_at[count].astype(np.int64)
+        start[at], end[at] = model.interval(found, second)
+        value -= start * step
+        width = (end - start) * step
+        at = np.flatnonzero(width < _LEAST)
+        while len(at):
+            place = places[at]
+            value[at] = value[at] << 16 | flat[place]
+            places[at] = place + blocks
+            width[at] = wider = width[at] << 16
+            at = at[wider < _LEAST]
+        model.learn(own)
     return ids.T
 
 
-def _file_row(part: int, place: int, docs: list[int], texts: list[np.ndarray]) -> pa.RecordBatch:
-    ids = np.concatenate(texts)
-    length = -(-len(ids) // BLOCKS)
+def _file_row(part: int, place: int, docs: list[int], texts: list[bytes]) -> pa.RecordBatch:
+    ids = np.frombuffer(b"".join(texts), "<u4")
+    length = min(len(ids), BLOCK_IDS)
     blocks = -(-len(ids) // length)
     codes = encode_blocks(np.pad(ids, (0, blocks * length - len(ids))).reshape(blocks, length))
     values = [
-        part, place, len(ids), np.array(docs, "<i8").tobytes(), np.array([len(t) for t in texts], "<i8").tobytes(),
+        part, place, len(ids), np.array(docs, "<i8").tobytes(), np.array([len(t) // 4 for t in texts], "<i8").tobytes(),
         np.array([len(c) for c in codes], "<i8").tobytes(), np.array([zlib.crc32(c) for c in codes], "<u4").tobytes(), b"".join(codes),
     ]
     kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 5]
@@ -190,15 +191,17 @@ def token_file(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    end_id = np.array([END_ID], "<u4").tobytes()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, part, place = encoder(shared.value), TaskContext.get().partitionId(), 0
+        own, part, place = run_encoder(shared.value), TaskContext.get().partitionId(), 0
         ids, texts, size = [], [], 0
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch.column("text")):
                 for doc, encoded in zip(batch.column("doc_id").slice(row, end - row).to_pylist(), own.encode(data, offsets), strict=True):
                     ids.append(doc)
-                    texts.append(np.append(np.frombuffer(encoded, "<u4"), END_ID).astype(np.uint16))
-                    size += len(texts[-1])
+                    texts.append(encoded + end_id)
+                    size += len(texts[-1]) // 4
                     if size >= ROW_IDS:
                         yield _file_row(part, place, ids, texts)
                         ids, texts, size, place = [], [], 0, place + 1
@@ -216,7 +219,7 @@ def read_row(row: dict) -> Iterator[tuple[int, np.ndarray]]:
     codes = [row["codes"][e - n : e] for e, n in zip(ends, sizes.tolist(), strict=True)]
     if [zlib.crc32(c) for c in codes] != np.frombuffer(row["checks"], "<u4").tolist():
         raise ValueError(f"damaged token block in part {row['part']}, row {row['place']}")
-    ids = decode_blocks(codes, -(-row["n_ids"] // BLOCKS)).ravel()[: row["n_ids"]]
+    ids = decode_blocks(codes, min(row["n_ids"], BLOCK_IDS)).astype("<u4").ravel()[: row["n_ids"]]
     lengths = np.frombuffer(row["lengths"], "<i8")
     yield from zip(np.frombuffer(row["doc_ids"], "<i8").tolist(), np.split(ids, np.cumsum(lengths)[:-1]), strict=True)
 
@@ -225,7 +228,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(len(batch)):
             row = batch.slice(k, 1).to_pylist()[0]
-            found = [(doc, len(ids), zlib.crc32(ids.astype("<u4").tobytes())) for doc, ids in read_row(row)]
+            found = [(doc, len(ids), zlib.crc32(ids)) for doc, ids in read_row(row)]
             docs, sizes, checks = zip(*found, strict=True)
             starts = row["before"] + np.cumsum((0, *sizes[:-1]))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (docs, starts, sizes, checks)], ["doc_id", "start", "n_tokens", "ids_crc32"])

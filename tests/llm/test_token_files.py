@@ -28,6 +28,14 @@ def test_blocks_round_trip(kind):
         assert sum(map(len, codes)) < ids.size
 
 
+def test_blocks_learn_together():
+    rng = np.random.default_rng(2)
+    ids = rng.choice(rng.choice(49408, 60, replace=False), (100, 300))
+    codes = encode_blocks(ids)
+    assert sum(map(len, codes)) < ids.size
+    assert (decode_blocks(codes, 300) == ids).all()
+
+
 def test_files_hold_every_document(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = {k * 37 % 101: "some words, and more " * (k % 9) + str(k) for k in range(90)} | {500: None, 501: "", 502: "x y " * 9000}
