@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.operators.graph import connected_components, degrees, endpoint_ids, frozen, pagerank, triangle_counts
 from sparkworks.operators.ranking import top_k, top_k_per_group
+from sparkworks.operators.tables import ROWS_PER_PART
 from sparkworks.session import new_scratch_path, read_table
 from sparkworks.sources.text import read_tuple_text, write_tuple_text
 
@@ -310,15 +311,22 @@ def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     and many follows, would give their product.  So users who follow the same hubs share one
     ranking of what those hubs follow.  Of it, a user needs only the first ``k`` places, and one
     more for each account that the user follows and for the user.
+
+    All rows of a user then meet in one partition, or in several if they are very many, and only
+    the best ``k`` of each move on.  The number of partitions follows the number of paths.
     """
     follows = frozen(followers(spark, data_dir).where("src != dst").select("src", "dst").distinct())
     first = follows.select(F.col("src").alias("user_id"), F.col("dst").alias("via"))
     second = follows.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
-    busy = lambda paths: paths.groupBy("via").count().where(F.col("count") > HUB_LINKS).select("via")
-    hubs = frozen(busy(first).join(busy(second), "via"))
+    links = lambda paths, name: paths.groupBy("via").agg(F.count(F.lit(1)).alias(name))
+    between = frozen(links(first, "followers").join(links(second, "leads"), "via"))
+    is_hub = (F.col("followers") > HUB_LINKS) & (F.col("leads") > HUB_LINKS)
+    hubs = between.where(is_hub).select("via")
+    direct = first.join(between.where(~is_hub).select("via", "leads"), "via", "left")
+    users = frozen(direct.groupBy("user_id").agg((F.count("via") + k + 1).alias("places"), F.sum(F.coalesce("leads", F.lit(0))).alias("paths")))
 
     to_hubs = first.join(hubs, "via", "left_semi").groupBy("user_id").agg(F.array_sort(F.collect_set("via")).alias("hubs"))
-    sized = to_hubs.join(first.groupBy("user_id").agg((F.count("via") + k + 1).alias("places")), "user_id")
+    sized = to_hubs.join(users.drop("paths"), "user_id")
     circles = frozen(sized.groupBy("hubs").agg(F.min("user_id").alias("circle"), F.max("places").alias("most")))
     members = frozen(sized.join(circles, "hubs").select("user_id", "circle", "places"))
     shared = frozen(
@@ -330,19 +338,33 @@ def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         frozen(ranking.drop("most")), ["circle", "place"]
     )
 
-    steps = first.join(hubs, "via", "left_anti").join(second, "via").groupBy("user_id", "suggested_id").agg(F.count("via").alias("others"))
-    both = steps.join(members, "user_id", "left").join(shared, ["circle", "suggested_id"], "left")
+    # Only accounts that a hub follows can have a count by hubs to add.
+    known = frozen(second.join(hubs, "via", "left_semi").select("suggested_id").distinct())
+    steps = lambda kind: direct.where("leads IS NOT NULL").join(second.join(known, "suggested_id", kind), "via").select("user_id", "suggested_id")
+    others = steps("left_semi").groupBy("user_id", "suggested_id").agg(F.count(F.lit(1)).alias("others"))
+    both = others.join(members, "user_id", "left").join(shared, ["circle", "suggested_id"], "left")
     # What a user already follows meets the candidates in the same aggregate, with a mark that rules it out.
-    candidates = (
-        both.select("user_id", "suggested_id", (F.col("others") + F.coalesce("by_hubs", F.lit(0))).alias("shared"))
-        .unionAll(by_hubs.select("user_id", "suggested_id", "by_hubs"))
+    met = (
+        steps("left_anti").select("user_id", "suggested_id", F.lit(1).cast("long").alias("step"), F.lit(None).cast("long").alias("total"))
+        .unionAll(both.select("user_id", "suggested_id", F.lit(None), F.col("others") + F.coalesce("by_hubs", F.lit(0))))
+        .unionAll(by_hubs.select("user_id", "suggested_id", F.lit(None), "by_hubs"))
         .where("user_id != suggested_id")
-        .unionAll(follows.select("src", "dst", F.lit(None).cast("long")))
-        .groupBy("user_id", "suggested_id")
-        .agg(F.max("shared").alias("shared"), F.bool_or(F.col("shared").isNull()).alias("followed"))
+        .unionAll(follows.select("src", "dst", F.lit(None), F.lit(None)))
+    )
+    rows = F.col("paths") + 2 * F.col("places")
+    parts = users.agg(F.ceil(F.sum(rows) / ROWS_PER_PART)).first()[0] or 1
+    # At most one user for each partition, so few enough to broadcast.
+    crowded = users.where(rows > ROWS_PER_PART).select("user_id", F.ceil(rows / ROWS_PER_PART).alias("shares"))
+    share = F.coalesce(F.pmod(F.xxhash64("suggested_id"), "shares"), F.lit(0))
+    candidates = (
+        met.join(F.broadcast(crowded), "user_id", "left")
+        .withColumn("share", share)
+        .repartition(parts, "user_id", "share")
+        .groupBy("user_id", "share", "suggested_id")
+        .agg(F.greatest(F.sum("step"), F.max("total")).alias("shared"), F.bool_or(F.coalesce("step", "total").isNull()).alias("followed"))
     )
     best = top_k_per_group(
-        candidates.where("NOT followed").drop("followed"), ["user_id"], [F.col("shared").desc(), F.col("suggested_id").asc()], k
+        candidates.where("NOT followed").drop("followed", "share"), ["user_id"], [F.col("shared").desc(), F.col("suggested_id").asc()], k
     )
     return best.select("user_id", F.col("rank").cast("int").alias("rank"), "suggested_id", "shared")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import heapq
 import itertools
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -390,10 +392,20 @@ def test_triangles_match_a_count_of_all_triples(spark):
     assert triangle_counts(spark.createDataFrame([], "src long, dst long")).count() == 0
 
 
+def best_suggestions(pairs, k):
+    """``user, rank, suggested, shared`` worked out user by user."""
+    follows = {u: {v for s, v in pairs if s == u} for pair in pairs for u in pair}
+    found = set()
+    for user, seen in follows.items():
+        shared = Counter(c for v in seen for c in follows[v] if c != user and c not in seen)
+        best = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:k]
+        found |= {(user, rank, c, n) for rank, (c, n) in enumerate(best, start=1)}
+    return found
+
+
 def test_follow_suggestions_through_hubs(spark, scratch, monkeypatch):
     """Users who follow the same hubs share one ranking; each still gets exactly the best candidates."""
     import random
-    from collections import Counter
 
     from sparkworks.plans import followers
 
@@ -402,11 +414,32 @@ def test_follow_suggestions_through_hubs(spark, scratch, monkeypatch):
     pairs = {(u, v) for u in range(60) for v in rng.sample(range(60), 3) if u != v}
     pairs |= {(u, hub) for hub in range(4) for u in rng.sample(range(4, 60), 25)} | {(hub, v) for hub in range(4) for v in rng.sample(range(4, 60), 20)}
     spark.createDataFrame(sorted(pairs) * 2 + [(5, 5)], "src long, dst long").write.parquet(f"{scratch}/followers.parquet")
-    follows = {u: {v for s, v in pairs if s == u} for u in range(60)}
-    expected = set()
-    for user, seen in follows.items():
-        shared = Counter(c for v in seen for c in follows[v] if c != user and c not in seen)
-        best = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:5]
-        expected |= {(user, rank, c, n) for rank, (c, n) in enumerate(best, start=1)}
+    expected = best_suggestions(pairs, 5)
     got = [tuple(r) for r in followers.follow_suggestions(spark, scratch, k=5).collect()]
     assert len(got) == len(expected) and set(got) == expected
+
+
+def test_follow_suggestions_of_a_user_with_very_many_paths(spark, scratch, monkeypatch):
+    """Partitions grow in number with the paths, and a user with more than fit in one takes several."""
+    from sparkworks.plans import followers
+
+    monkeypatch.setattr(followers, "HUB_LINKS", 8)
+    monkeypatch.setattr(followers, "ROWS_PER_PART", 40, raising=False)
+    rng = random.Random(5)
+    pairs = {(u, v) for u in range(1, 80) for v in rng.sample(range(80), 4) if u != v} | {(0, v) for v in range(1, 60)}
+    pairs |= {(u, 1) for u in range(20, 50)} | {(1, v) for v in range(40, 70)}
+    spark.createDataFrame(sorted(pairs) * 2 + [(0, 0)], "src long, dst long").write.parquet(f"{scratch}/followers.parquet")
+    found = followers.follow_suggestions(spark, scratch, k=3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(user_id#\w+, share#\w+, (\d+)\)", plan)]
+    assert parts and parts[0] > 20
+    got = [tuple(r) for r in found.collect()]
+    expected = best_suggestions(pairs, 3)
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_follow_suggestions_without_follows(spark, scratch):
+    from sparkworks.plans.followers import follow_suggestions
+
+    spark.createDataFrame([(1, 1)], "src long, dst long").write.parquet(f"{scratch}/followers.parquet")
+    assert follow_suggestions(spark, scratch).count() == 0
