Missed connections: take both ends of a flight from one pass

Symptom: missed_connections shuffles about eleven times the bytes that it reads.
Evidence: Over 3 million flights, 655 MB are shuffled. The whole rows are scanned, compared and moved twice (217 MB each time), once for arrivals and once for departures, because each side filters them otherwise.
Fix: Repeated rows are dropped once, and each flight left then gives its departure and its arrival in the same pass.
Effect: at 1 GB of input CPU 1300 -> 970 s, shuffle 6.38 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 302 -> 269 MB; at 6 GB of input CPU 6419 -> 4742 s, shuffle 38.28 -> 25.47 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 3.63 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1467 -> 1024 s, shuffle 6.27 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.60 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -88,24 +88,24 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
         {"leaves": scheduled_minute(day, F.col("crsdeptime")), "lands": scheduled_minute(day + next_day, F.col("crsarrtime"))}
     )
     slot = lambda minute: F.floor(minute / LONGEST_WAIT)
-    # An arrival is ready for its next flight once the shortest wait has passed.
-    first = flights.where("lands IS NOT NULL").select(
-        F.col("dest_id").alias("airport_id"),
-        F.explode(F.array_distinct(F.array(slot(F.col("lands") + SHORTEST_WAIT), slot(F.col("lands") + LONGEST_WAIT)))).alias("slot"),
-        F.lit(True).alias("arrives"),
-        F.col("lands").alias("minute"),
-        (F.col("lands") + F.col("arrdelay") + SHORTEST_WAIT).alias("actual"),
-        F.col("org_id").alias("other"),
-    )
-    second = flights.where("leaves IS NOT NULL").select(
-        F.col("org_id").alias("airport_id"),
-        slot(F.col("leaves")).alias("slot"),
-        F.lit(False).alias("arrives"),
-        F.col("leaves").alias("minute"),
-        (F.col("leaves") + F.col("depdelaymins")).alias("actual"),
-        F.col("dest_id").alias("other"),
+    end = lambda airport, slot, arrives, minute, actual, other: F.struct(
+        F.col(airport).alias("airport_id"), slot.alias("slot"), F.lit(arrives).alias("arrives"),
+        F.col(minute).alias("minute"), actual.alias("actual"), F.col(other).alias("other"),
     )
-    slots = first.unionAll(second).groupBy("airport_id", "slot").applyInArrow(_count_slot, "airport_id long, connections long, missed long")
+    # An arrival is ready for its next flight once the shortest wait has passed.
+    soonest, latest = slot(F.col("lands") + SHORTEST_WAIT), slot(F.col("lands") + LONGEST_WAIT)
+    ready = F.col("lands") + F.col("arrdelay") + SHORTEST_WAIT
+    # Both ends of a flight come from one pass, so the whole rows are compared and moved once.
+    ends = flights.select(
+        F.inline(
+            F.array(
+                end("org_id", slot(F.col("leaves")), False, "leaves", F.col("leaves") + F.col("depdelaymins"), "dest_id"),
+                end("dest_id", soonest, True, "lands", ready, "org_id"),
+                end("dest_id", F.when(latest != soonest, latest), True, "lands", ready, "org_id"),
+            )
+        )
+    ).where("slot IS NOT NULL")
+    slots = ends.groupBy("airport_id", "slot").applyInArrow(_count_slot, "airport_id long, connections long, missed long")
     return slots.groupBy("airport_id").agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed")).where("connections > 0")
 
 

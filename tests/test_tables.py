@@ -95,6 +95,31 @@ def test_missed_connections_of_a_crowded_hour(spark, scratch):
     assert [tuple(r) for r in missed_connections(spark, scratch).collect()] == [(2, n * n, missed)]
 
 
+def test_missed_connections_move_whole_flights_once(spark, scratch):
+    """Both ends of a flight come from one scan and one comparison of whole rows; odd rows connect nothing."""
+    from sparkworks.plans.connections import missed_connections
+    from sparkworks.plans.flights import FLIGHT_SCHEMA
+
+    rows = [
+        ("1", 1, 2, 800.0, 1000.0, 0.0, 0.0),
+        ("1", 1, 2, 800.0, 1000.0, 0.0, 0.0),
+        ("1", 2, 3, 1100.0, 1200.0, 0.0, 0.0),
+        ("1", 2, 1, 1100.0, 1300.0, 0.0, 0.0),
+        ("1", 5, 2, 900.0, 1030.0, None, 0.0),
+        ("1", 1, 2, 800.0, None, 0.0, 0.0),
+        ("1", 2, 4, None, 1200.0, 0.0, 0.0),
+        ("1", 2, 2, 1100.0, 1000.0, 0.0, 0.0),
+        ("?", 2, 3, 1100.0, 1200.0, 0.0, 0.0),
+    ]
+    given = spark.createDataFrame(rows, "dofm string, org_id long, dest_id long, crsdeptime double, crsarrtime double, arrdelay double, depdelaymins double")
+    fields = [field.split() for field in FLIGHT_SCHEMA.split(", ")]
+    given.selectExpr(*[f"cast({name if name in given.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in fields]).write.parquet(f"{scratch}/flights.parquet")
+    found = missed_connections(spark, scratch)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("REPARTITION_BY_NUM") == 1
+    assert [tuple(r) for r in found.collect()] == [(2, 3, 2)]
+
+
 def test_document_keywords_move_words_twice(spark, scratch):
     """Words move once to meet their rarity and once to their document; rows of a repeated id add up."""
     from sparkworks.plans.documents import document_keywords
